@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import audit, calendar, kpis, pricing, reports
+from salesmart.operators import audit, calendar, kpis, pricing, quality, reports
 from salesmart.operators.star import Star
 from salesmart.sources.raw import read_raw
 from salesmart.sources.sinks import OutputStore
@@ -112,3 +112,48 @@ def regional_performance(spark: SparkSession, source: str) -> DataFrame:
 
 def recent_trend(spark: SparkSession, source: str) -> DataFrame:
     return reports.recent_trend(reports.monthly_trend(_star(spark, source)))
+
+
+# -- data quality -----------------------------------------------------------------------------
+
+def validate_star(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """Run the check suite over the cleaned star, write the check report and return it."""
+    store = OutputStore(spark, "check_reports", root)
+    store.begin("validate")
+    store.write("check_report", quality.validate_star(_star(spark, source)))
+    store.publish()
+    return store.read("check_report")
+
+
+def dq_gate(spark: SparkSession, source: str) -> DataFrame:
+    return quality.dq_gate(quality.validate_star(_star(spark, source)))
+
+
+def dq_format(spark: SparkSession, source: str) -> DataFrame:
+    return quality.dq_format(_star(spark, source))
+
+
+def dq_null_rate(spark: SparkSession, source: str) -> DataFrame:
+    return quality.dq_null_rate(read_raw(spark, source, "fact_sales"))
+
+
+def dq_derived_consistency(spark: SparkSession, source: str) -> DataFrame:
+    return quality.dq_derived_consistency(_star(spark, source))
+
+
+def dq_row_count(spark: SparkSession, source: str) -> DataFrame:
+    star = _star(spark, source, with_catalog=True)
+    return quality.dq_row_count(star, kpis.kpi_scorecard(star, star.catalog), reports.monthly_trend(star))
+
+
+def dq_implication(spark: SparkSession, source: str) -> DataFrame:
+    return quality.dq_implication(_star(spark, source))
+
+
+def dq_aggregate_bounds(spark: SparkSession, source: str) -> DataFrame:
+    star = _star(spark, source)
+    return quality.dq_aggregate_bounds(kpis.kpi_values(star), reports.regional_performance(star))
+
+
+def dq_contract(spark: SparkSession, source: str) -> DataFrame:
+    return quality.dq_contract(_star(spark, source))

@@ -21,12 +21,17 @@ AUDIT_COLUMNS = (
 )
 
 
+def _distinct_keys(key: str) -> F.Column:
+    """Distinct key values, a null key counting as one value as it does when deduplicating."""
+    return F.count_distinct(key) + F.max(F.col(key).isNull().cast("int"))
+
+
 def _audit_row(name: str, read: DataFrame, distinct_key: str | None, written: DataFrame,
                incomplete: F.Column | None = None) -> DataFrame:
     """Counts for a dimension: rows read, versions removed, rows dropped for a missing value."""
     reads = read.agg(
         F.count("*").alias("rows_read"),
-        (F.count("*") - F.count_distinct(distinct_key) if distinct_key else F.lit(0)).alias("duplicates_removed"),
+        (F.count("*") - _distinct_keys(distinct_key) if distinct_key else F.lit(0)).alias("duplicates_removed"),
     )
     kept = written.agg(F.count("*").alias("rows_written"))
     stacked = reads.select(F.lit("read").alias("part"), F.col("rows_read").alias("a"),
@@ -90,7 +95,7 @@ def _with_dates(date_row: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def _fact_audit(star: Star) -> DataFrame:
     raw_counts = star.raw["fact_sales"].agg(
-        F.count("*").alias("rows_read"), F.count_distinct("sales_key").alias("keys")
+        F.count("*").alias("rows_read"), _distinct_keys("sales_key").alias("keys")
     ).select(F.lit("raw").alias("part"), F.col("rows_read").alias("a"), F.col("keys").alias("b"),
              F.lit(0).cast("bigint").alias("c"), F.lit(0).cast("bigint").alias("d"))
     classified = star.classified_lines.agg(
