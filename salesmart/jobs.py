@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import audit, calendar, kpis, pricing, quality, reports
+from salesmart.operators import audit, calendar, dashboards, kpis, pricing, quality, reports, semantic
 from salesmart.operators.star import Star
 from salesmart.sources.raw import read_raw
 from salesmart.sources.sinks import OutputStore
@@ -157,3 +157,73 @@ def dq_aggregate_bounds(spark: SparkSession, source: str) -> DataFrame:
 
 def dq_contract(spark: SparkSession, source: str) -> DataFrame:
     return quality.dq_contract(_star(spark, source))
+
+
+# -- semantic model and dashboards -------------------------------------------------------------
+
+def measures_by_dimension(spark: SparkSession, source: str) -> DataFrame:
+    return semantic.measures_by_dimension(_star(spark, source))
+
+
+def measure_mom_growth(spark: SparkSession, source: str) -> DataFrame:
+    return semantic.measure_mom_growth(_star(spark, source))
+
+
+def rollup_date(spark: SparkSession, source: str) -> DataFrame:
+    return semantic.rollup_hierarchy(_star(spark, source), "date")
+
+
+def rollup_product(spark: SparkSession, source: str) -> DataFrame:
+    return semantic.rollup_hierarchy(_star(spark, source), "product")
+
+
+def rollup_customer(spark: SparkSession, source: str) -> DataFrame:
+    return semantic.rollup_hierarchy(_star(spark, source), "customer")
+
+
+def rollup_region(spark: SparkSession, source: str) -> DataFrame:
+    return semantic.rollup_hierarchy(_star(spark, source), "region")
+
+
+def rollup_employee(spark: SparkSession, source: str) -> DataFrame:
+    return semantic.rollup_hierarchy(_star(spark, source), "employee")
+
+
+def drill_down(spark: SparkSession, source: str, category: str = "Compute") -> DataFrame:
+    return semantic.drill_down(_star(spark, source), category)
+
+
+def filter_date_range(spark: SparkSession, source: str) -> DataFrame:
+    return semantic.filter_date_range(_star(spark, source))
+
+
+def filter_multi_select(spark: SparkSession, source: str) -> DataFrame:
+    return semantic.filter_multi_select(_star(spark, source))
+
+
+def _widget(name: str):
+    def run(spark: SparkSession, source: str) -> DataFrame:
+        return getattr(dashboards.Dashboard(_star(spark, source)), name)()
+
+    run.__name__ = name
+    run.__doc__ = f"The {name.replace('_', ' ')} dashboard dataset over the raw folder ``source``."
+    return run
+
+
+tile_revenue = _widget("tile_revenue")
+tile_gross_margin = _widget("tile_gross_margin")
+tile_target_attainment = _widget("tile_target_attainment")
+tile_avg_order_value = _widget("tile_avg_order_value")
+revenue_trend_with_average = _widget("revenue_trend_with_average")
+revenue_by_category = _widget("revenue_by_category")
+revenue_by_country = _widget("revenue_by_country")
+revenue_by_segment = _widget("revenue_by_segment")
+revenue_mom_combo = _widget("revenue_mom_combo")
+revenue_yoy_waterfall = _widget("revenue_yoy_waterfall")
+gross_margin_trend = _widget("gross_margin_trend")
+revenue_by_channel_monthly = _widget("revenue_by_channel_monthly")
+region_kpi_table = _widget("region_kpi_table")
+region_vs_target = _widget("region_vs_target")
+top_product_names = _widget("top_product_names")
+product_margin_scatter = _widget("product_margin_scatter")
+category_treemap = _widget("category_treemap")

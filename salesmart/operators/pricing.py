@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.star import Star
 
-HALF = F.lit(Decimal("0.5"))
-ONE = F.lit(Decimal("1"))
+HALF = Decimal("0.5")
+ONE = Decimal("1")
 
 
 def price_order_lines(star: Star) -> DataFrame:
@@ -24,10 +24,11 @@ def price_order_lines(star: Star) -> DataFrame:
     prices = star.dim_product.select("product_key", "list_price", "unit_cost")
     lines = star.fact_sales.select("sales_key", "product_key", "quantity", "discount_pct", "sales_amount", "cogs")
     d = F.col("discount_pct")
+    half, one = F.lit(HALF), F.lit(ONE)
     q = F.col("quantity").cast("decimal(20,0)")
-    unit = F.round(F.col("list_price") * (ONE - d * HALF), 2).cast("decimal(10,2)")
+    unit = F.round(F.col("list_price") * (one - d * half), 2).cast("decimal(10,2)")
     priced = lines.join(prices, "product_key", "inner").withColumn("expected_unit_price", unit)
-    amount = F.round(q * F.col("expected_unit_price") * (ONE - d), 2).cast("decimal(14,2)")
+    amount = F.round(q * F.col("expected_unit_price") * (one - d), 2).cast("decimal(14,2)")
     priced = priced.withColumns(
         {"expected_sales_amount": amount, "expected_cogs": (q * F.col("unit_cost")).cast("decimal(14,2)")}
     )

@@ -7,78 +7,210 @@ column name against these schemas, which is also how a missing column is caught.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+LONG, INT, STRING, DOUBLE = LongType(), IntegerType(), StringType(), DoubleType()
+DATE, BOOL, TS_NTZ = DateType(), BooleanType(), TimestampNTZType()
+
+
+def _struct(fields: list[tuple[str, DataType]]) -> StructType:
+    return StructType([StructField(name, dtype, True) for name, dtype in fields])
+
+
+_RULE = _struct([("operator", STRING), ("value", DOUBLE)])
+THRESHOLDS = _struct([("excellent", _RULE), ("good", _RULE), ("warning", _RULE), ("critical", _RULE)])
 
 STAR_TABLES = ["dim_date", "dim_product", "dim_customer", "dim_employee", "dim_region", "fact_sales"]
 DIMENSIONS = ["dim_date", "dim_product", "dim_customer", "dim_employee", "dim_region"]
 
 RAW_SCHEMAS: dict[str, StructType] = {
-    "fact_sales": StructType.fromDDL(
-        "sales_key bigint, order_id string, line_number int, date_key int, product_key bigint, "
-        "customer_key bigint, region_key bigint, employee_key bigint, quantity string, unit_price string, "
-        "discount_pct string, sales_amount string, cogs string, gross_margin string, target_amount string, "
-        "order_status string, channel string, created_at timestamp_ntz, updated_at timestamp_ntz, "
-        "ingested_at timestamp_ntz"
-    ),
-    "dim_product": StructType.fromDDL(
-        "product_key bigint, product_id string, product_name string, category string, sub_category string, "
-        "brand string, unit_cost string, list_price string, is_active string, launch_date string, "
-        "extracted_at timestamp_ntz"
-    ),
-    "dim_customer": StructType.fromDDL(
-        "customer_key bigint, customer_id string, customer_name string, segment string, industry string, "
-        "email string, acquisition_date string, is_active string, extracted_at timestamp_ntz"
-    ),
-    "dim_employee": StructType.fromDDL(
-        "employee_key bigint, employee_id string, full_name string, department string, job_title string, "
-        "manager_id string, hire_date string, region_key bigint, is_active string"
-    ),
-    "dim_region": StructType.fromDDL(
-        "region_key bigint, country string, region string, sub_region string, city string, currency string"
-    ),
-    "dim_date": StructType.fromDDL(
-        "date_key int, full_date string, day_of_week string, day_of_month int, week_number int, "
-        "month_number int, month_name string, quarter string, year int, is_weekend string, is_holiday string, "
-        "fiscal_period string, extracted_at timestamp_ntz"
-    ),
-    "kpi_definitions": StructType.fromDDL(
-        "kpi_id string, kpi_name string, category string, description string, formula string, unit string, "
-        "aggregation string, thresholds struct<excellent: struct<operator: string, value: double>, "
-        "good: struct<operator: string, value: double>, warning: struct<operator: string, value: double>, "
-        "critical: struct<operator: string, value: double>>, trend_direction string"
-    ),
+    "fact_sales": _struct([
+        ("sales_key", LONG),
+        ("order_id", STRING),
+        ("line_number", INT),
+        ("date_key", INT),
+        ("product_key", LONG),
+        ("customer_key", LONG),
+        ("region_key", LONG),
+        ("employee_key", LONG),
+        ("quantity", STRING),
+        ("unit_price", STRING),
+        ("discount_pct", STRING),
+        ("sales_amount", STRING),
+        ("cogs", STRING),
+        ("gross_margin", STRING),
+        ("target_amount", STRING),
+        ("order_status", STRING),
+        ("channel", STRING),
+        ("created_at", TS_NTZ),
+        ("updated_at", TS_NTZ),
+        ("ingested_at", TS_NTZ),
+    ]),
+    "dim_product": _struct([
+        ("product_key", LONG),
+        ("product_id", STRING),
+        ("product_name", STRING),
+        ("category", STRING),
+        ("sub_category", STRING),
+        ("brand", STRING),
+        ("unit_cost", STRING),
+        ("list_price", STRING),
+        ("is_active", STRING),
+        ("launch_date", STRING),
+        ("extracted_at", TS_NTZ),
+    ]),
+    "dim_customer": _struct([
+        ("customer_key", LONG),
+        ("customer_id", STRING),
+        ("customer_name", STRING),
+        ("segment", STRING),
+        ("industry", STRING),
+        ("email", STRING),
+        ("acquisition_date", STRING),
+        ("is_active", STRING),
+        ("extracted_at", TS_NTZ),
+    ]),
+    "dim_employee": _struct([
+        ("employee_key", LONG),
+        ("employee_id", STRING),
+        ("full_name", STRING),
+        ("department", STRING),
+        ("job_title", STRING),
+        ("manager_id", STRING),
+        ("hire_date", STRING),
+        ("region_key", LONG),
+        ("is_active", STRING),
+    ]),
+    "dim_region": _struct([
+        ("region_key", LONG),
+        ("country", STRING),
+        ("region", STRING),
+        ("sub_region", STRING),
+        ("city", STRING),
+        ("currency", STRING),
+    ]),
+    "dim_date": _struct([
+        ("date_key", INT),
+        ("full_date", STRING),
+        ("day_of_week", STRING),
+        ("day_of_month", INT),
+        ("week_number", INT),
+        ("month_number", INT),
+        ("month_name", STRING),
+        ("quarter", STRING),
+        ("year", INT),
+        ("is_weekend", STRING),
+        ("is_holiday", STRING),
+        ("fiscal_period", STRING),
+        ("extracted_at", TS_NTZ),
+    ]),
+    "kpi_definitions": _struct([
+        ("kpi_id", STRING),
+        ("kpi_name", STRING),
+        ("category", STRING),
+        ("description", STRING),
+        ("formula", STRING),
+        ("unit", STRING),
+        ("aggregation", STRING),
+        ("thresholds", THRESHOLDS),
+        ("trend_direction", STRING),
+    ]),
 }
 
 CLEAN_SCHEMAS: dict[str, StructType] = {
-    "dim_date": StructType.fromDDL(
-        "date_key int, full_date date, day_of_week string, day_of_month int, week_number int, "
-        "month_number int, month_name string, quarter string, year int, is_weekend boolean, "
-        "is_holiday boolean, fiscal_period string"
-    ),
-    "dim_product": StructType.fromDDL(
-        "product_key bigint, product_id string, product_name string, category string, sub_category string, "
-        "brand string, unit_cost decimal(10,2), list_price decimal(10,2), is_active boolean, "
-        "launch_date date, margin_band string"
-    ),
-    "dim_customer": StructType.fromDDL(
-        "customer_key bigint, customer_id string, customer_name string, segment string, industry string, "
-        "email string, acquisition_date date, is_active boolean"
-    ),
-    "dim_employee": StructType.fromDDL(
-        "employee_key bigint, employee_id string, full_name string, department string, job_title string, "
-        "manager_id string, hire_date date, region_key bigint, is_active boolean"
-    ),
-    "dim_region": StructType.fromDDL(
-        "region_key bigint, country string, region string, sub_region string, city string, currency string"
-    ),
-    "fact_sales": StructType.fromDDL(
-        "sales_key bigint, order_id string, line_number int, date_key int, product_key bigint, "
-        "customer_key bigint, region_key bigint, employee_key bigint, quantity bigint, "
-        "unit_price decimal(10,2), discount_pct decimal(5,2), sales_amount decimal(14,2), "
-        "cogs decimal(14,2), gross_margin decimal(14,2), target_amount decimal(14,2), order_status string, "
-        "channel string, created_at timestamp_ntz, updated_at timestamp_ntz, gross_margin_pct double, "
-        "target_attainment_pct double, discount_impact decimal(14,2), is_revenue_eligible boolean"
-    ),
+    "dim_date": _struct([
+        ("date_key", INT),
+        ("full_date", DATE),
+        ("day_of_week", STRING),
+        ("day_of_month", INT),
+        ("week_number", INT),
+        ("month_number", INT),
+        ("month_name", STRING),
+        ("quarter", STRING),
+        ("year", INT),
+        ("is_weekend", BOOL),
+        ("is_holiday", BOOL),
+        ("fiscal_period", STRING),
+    ]),
+    "dim_product": _struct([
+        ("product_key", LONG),
+        ("product_id", STRING),
+        ("product_name", STRING),
+        ("category", STRING),
+        ("sub_category", STRING),
+        ("brand", STRING),
+        ("unit_cost", DecimalType(10, 2)),
+        ("list_price", DecimalType(10, 2)),
+        ("is_active", BOOL),
+        ("launch_date", DATE),
+        ("margin_band", STRING),
+    ]),
+    "dim_customer": _struct([
+        ("customer_key", LONG),
+        ("customer_id", STRING),
+        ("customer_name", STRING),
+        ("segment", STRING),
+        ("industry", STRING),
+        ("email", STRING),
+        ("acquisition_date", DATE),
+        ("is_active", BOOL),
+    ]),
+    "dim_employee": _struct([
+        ("employee_key", LONG),
+        ("employee_id", STRING),
+        ("full_name", STRING),
+        ("department", STRING),
+        ("job_title", STRING),
+        ("manager_id", STRING),
+        ("hire_date", DATE),
+        ("region_key", LONG),
+        ("is_active", BOOL),
+    ]),
+    "dim_region": _struct([
+        ("region_key", LONG),
+        ("country", STRING),
+        ("region", STRING),
+        ("sub_region", STRING),
+        ("city", STRING),
+        ("currency", STRING),
+    ]),
+    "fact_sales": _struct([
+        ("sales_key", LONG),
+        ("order_id", STRING),
+        ("line_number", INT),
+        ("date_key", INT),
+        ("product_key", LONG),
+        ("customer_key", LONG),
+        ("region_key", LONG),
+        ("employee_key", LONG),
+        ("quantity", LONG),
+        ("unit_price", DecimalType(10, 2)),
+        ("discount_pct", DecimalType(5, 2)),
+        ("sales_amount", DecimalType(14, 2)),
+        ("cogs", DecimalType(14, 2)),
+        ("gross_margin", DecimalType(14, 2)),
+        ("target_amount", DecimalType(14, 2)),
+        ("order_status", STRING),
+        ("channel", STRING),
+        ("created_at", TS_NTZ),
+        ("updated_at", TS_NTZ),
+        ("gross_margin_pct", DOUBLE),
+        ("target_attainment_pct", DOUBLE),
+        ("discount_impact", DecimalType(14, 2)),
+        ("is_revenue_eligible", BOOL),
+    ]),
 }
 
 PRIMARY_KEYS = {
