@@ -10,10 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import audit, calendar, dashboards, kpis, pricing, quality, reports, semantic
+from salesmart.operators import (
+    audit,
+    calendar,
+    dashboards,
+    hierarchy,
+    kpis,
+    pricing,
+    quality,
+    reports,
+    semantic,
+    sketches,
+)
 from salesmart.operators.star import Star
+from salesmart.plans import publish, refresh, upsert
 from salesmart.sources.raw import read_raw
-from salesmart.sources.sinks import OutputStore
+from salesmart.sources.sinks import OutputStore, source_tag, work_root
+from salesmart.streaming import ingest
 
 
 def _star(spark: SparkSession, source: str, with_catalog: bool = False) -> Star:
@@ -227,3 +240,67 @@ region_vs_target = _widget("region_vs_target")
 top_product_names = _widget("top_product_names")
 product_margin_scatter = _widget("product_margin_scatter")
 category_treemap = _widget("category_treemap")
+
+
+def approx_monthly_distinct_counts(spark: SparkSession, source: str) -> DataFrame:
+    return sketches.approx_monthly_distinct_counts(_star(spark, source))
+
+
+def manager_team_revenue(spark: SparkSession, source: str) -> DataFrame:
+    work_root(spark)  # the expansion checkpoints each level
+    return hierarchy.manager_team_revenue(_star(spark, source))
+
+
+# -- publishing, exports and upserts ----------------------------------------------------------
+
+def clean_star_load(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    return publish.clean_star_load(spark, _star(spark, source), root)
+
+
+def gated_publish(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    result = publish.gated_publish(spark, _star(spark, source), root)
+    return publish.gate_frame(spark, result)
+
+
+def daily_refresh(spark: SparkSession, source: str, run_date: str | None = None, root: str | None = None) -> DataFrame:
+    star = _star(spark, source, with_catalog=True)
+    rows, _ = refresh.daily_refresh(spark, star, star.catalog, run_date, root)
+    return rows
+
+
+def kpi_reports_export(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    star = _star(spark, source, with_catalog=True)
+    return publish.kpi_reports_export(spark, star, star.catalog, root)
+
+
+def dashboard_refresh(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    return publish.dashboard_refresh(spark, _star(spark, source), root)
+
+
+def fact_partitioned_write(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    return publish.fact_partitioned_write(spark, _star(spark, source), root)
+
+
+def fact_sales_upsert(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    return upsert.fact_sales_upsert(spark, read_raw(spark, source, "fact_sales"), root,
+                                    area=f"fact_sales_current/{source_tag(source)}")
+
+
+def dim_customer_upsert(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    return upsert.dimension_upsert(spark, read_raw(spark, source, "dim_customer"), "customer_key",
+                                   f"dim_customer_current/{source_tag(source)}", root)
+
+
+def dim_product_upsert(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    return upsert.dimension_upsert(spark, read_raw(spark, source, "dim_product"), "product_key",
+                                   f"dim_product_current/{source_tag(source)}", root)
+
+
+# -- streaming --------------------------------------------------------------------------------
+
+def fact_stream_ingest(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    return ingest.fact_stream_ingest(spark, source, root)
+
+
+def streaming_daily_revenue(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    return ingest.streaming_daily_revenue(spark, source, root)

@@ -51,7 +51,8 @@ def star_join(star: Star, lines: DataFrame, attrs: list[str]) -> DataFrame:
     out = lines
     needed: dict[str, list[str]] = {}
     for a in attrs:
-        needed.setdefault(_owner(a), []).append(a)
+        if a not in lines.columns:
+            needed.setdefault(_owner(a), []).append(a)
     for dim, cols in needed.items():
         key, _ = ATTRIBUTES[dim]
         side = star.table(dim).select(key, *cols)

@@ -41,6 +41,13 @@ def work_root(spark: SparkSession, root: str | None = None) -> str:
     return (sc.getCheckpointDir() or folder).rstrip("/")
 
 
+def source_tag(source: str) -> str:
+    """A short stable name for a source folder, so state of different sources never mixes."""
+    import hashlib
+
+    return hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 class _FS:
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
