@@ -123,10 +123,13 @@ def kpi_scorecard(star: Star, catalog: DataFrame, calculated_at: datetime | Colu
     """One row per catalog KPI with a computed value, its RAG status and the catalog labels.
 
     ``calculated_at`` stamps the rows; by default it is the landing time of the
-    newest raw line, so a rerun over the same data gives the same scorecard.
+    newest raw line (or the newest change of a clean line when only the clean
+    star is at hand), so a rerun over the same data gives the same scorecard.
     """
-    if calculated_at is None:
+    if calculated_at is None and "fact_sales" in star.raw:
         stamp = star.raw["fact_sales"].select(F.max("ingested_at").cast("timestamp")).scalar()
+    elif calculated_at is None:
+        stamp = star.fact_sales.select(F.max("updated_at").cast("timestamp")).scalar()
     elif isinstance(calculated_at, datetime):
         stamp = F.lit(calculated_at).cast("timestamp")
     else:

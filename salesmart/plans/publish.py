@@ -99,12 +99,12 @@ REPORT_DATASETS = ["kpi_results", "kpi_monthly_trend", "top_products", "top_cust
 
 
 def kpi_reports_export(spark: SparkSession, star: Star, catalog: DataFrame, root: str | None = None,
-                       area: str = "kpi_reports", top_n: int = 20) -> DataFrame:
+                       area: str = "kpi_reports", top_n: int = 20, calculated_at=None) -> DataFrame:
     """Write the scorecard and the four reports as one published set of datasets."""
     store = OutputStore(spark, area, root)
     store.begin("kpis")
     monthly = reports.monthly_trend(star)
-    store.write("kpi_results", kpis.kpi_scorecard(star, catalog))
+    store.write("kpi_results", kpis.kpi_scorecard(star, catalog, calculated_at))
     store.write("kpi_monthly_trend", monthly)
     store.write("top_products", reports.top_products(star, top_n))
     store.write("top_customers", reports.top_customers(star, top_n))

@@ -7,6 +7,9 @@ leaves exactly one clean set of outputs and no partial ones in view.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from salesmart.schemas import STAR_TABLES
 from salesmart.sources.sinks import OutputStore
 
 STAGES = ["publish", "kpis"]
+log = logging.getLogger(__name__)
 
 
 def default_run_date(star: Star) -> str:
@@ -35,10 +39,13 @@ def daily_refresh(spark: SparkSession, star: Star, catalog: DataFrame, run_date:
     if status["publish"] == "ok":
         published = OutputStore(spark, f"{area}/published", root)
         clean = Star.from_clean({t: published.read(t) for t in STAR_TABLES}, catalog)
+        stamp = dt.datetime.fromisoformat(run_date) if run_date[:1].isdigit() else None
         try:
-            kpi_reports_export(spark, clean, catalog, root, area=f"{area}/kpis")
+            kpi_reports_export(spark, clean, catalog, root, area=f"{area}/kpis", calculated_at=stamp)
             status["kpis"] = "ok"
-        except Exception:  # the stage failed; its run folder stays unpublished
+        except Exception:
+            # The stage failed: its run folder stays unpublished and the refresh reports it.
+            log.exception("kpis stage failed for run date %s", run_date)
             status["kpis"] = "failed"
     else:
         status["kpis"] = "skipped"
