@@ -107,6 +107,10 @@ def kpi_revenue_per_headcount(spark: SparkSession, source: str) -> DataFrame:
     return kpis.kpi_revenue_per_headcount(_star(spark, source))
 
 
+def revenue_per_head_by_region(spark: SparkSession, source: str) -> DataFrame:
+    return kpis.revenue_per_head_by_region(_star(spark, source))
+
+
 def monthly_trend(spark: SparkSession, source: str) -> DataFrame:
     return reports.monthly_trend(_star(spark, source))
 

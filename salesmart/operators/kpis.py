@@ -190,3 +190,24 @@ def kpi_revenue_per_headcount(star: Star) -> DataFrame:
         F.col("headcount").cast("bigint").alias("headcount"),
         guarded(F.try_divide(F.col("revenue"), F.col("headcount")), F.col("headcount")).alias("revenue_per_headcount"),
     )
+
+
+def revenue_per_head_by_region(star: Star) -> DataFrame:
+    """Per macro region: eligible revenue sold by its reps over its active reps.
+
+    Reps belong to the region of their own ``region_key``; a rep whose region is
+    unknown falls in the null region.  Revenue is aggregated per rep first, so the
+    lines are reduced before the (small) rep and region lookups.
+    """
+    regions = F.broadcast(star.dim_region.select("region_key", "region"))
+    reps = star.dim_employee.select("employee_key", "region_key", "is_active").join(regions, "region_key", "left")
+    sold = star.eligible.groupBy("employee_key").agg(F.sum("sales_amount").alias("rev"))
+    per_rep = reps.join(sold, "employee_key", "left")
+    out = per_rep.groupBy("region").agg(
+        F.coalesce(as_double(F.sum("rev")), F.lit(0.0)).alias("revenue"),
+        F.count_if(F.col("is_active")).alias("headcount"),
+    )
+    return out.withColumn(
+        "revenue_per_head",
+        guarded(F.try_divide(F.col("revenue"), F.col("headcount").cast("double")), F.col("headcount")),
+    )

@@ -83,3 +83,13 @@ SELECT r AS revenue, h AS headcount, CASE WHEN h > 0 THEN r / h ELSE 0.0 END AS
 FROM (SELECT coalesce(CAST(sum(sales_amount) AS DOUBLE), 0.0) AS r FROM c_eligible),
      (SELECT count(*) FILTER (WHERE is_active) AS h FROM c_dim_employee)
 """)
+
+REVENUE_PER_HEAD_BY_REGION_SQL = with_clean_star("""
+, sold AS (SELECT employee_key, sum(sales_amount) AS rev FROM c_eligible GROUP BY employee_key)
+SELECT r.region, coalesce(CAST(sum(s.rev) AS DOUBLE), 0.0) AS revenue, count(*) FILTER (WHERE e.is_active) AS headcount,
+       CASE WHEN count(*) FILTER (WHERE e.is_active) > 0
+            THEN coalesce(CAST(sum(s.rev) AS DOUBLE), 0.0) / count(*) FILTER (WHERE e.is_active) ELSE 0.0 END
+         AS revenue_per_head
+FROM c_dim_employee e LEFT JOIN c_dim_region r USING (region_key) LEFT JOIN sold s USING (employee_key)
+GROUP BY r.region
+""")

@@ -32,6 +32,7 @@ REFERENCE = {
     "kpi_display_values": kpis_sql.KPI_DISPLAY_VALUES_SQL,
     "kpi_customer_acquisition_rate": kpis_sql.KPI_CUSTOMER_ACQUISITION_RATE_SQL,
     "kpi_revenue_per_headcount": kpis_sql.KPI_REVENUE_PER_HEADCOUNT_SQL,
+    "revenue_per_head_by_region": kpis_sql.REVENUE_PER_HEAD_BY_REGION_SQL,
     "monthly_trend": reports_sql.MONTHLY_TREND_SQL,
     "top_products": reports_sql.TOP_PRODUCTS_SQL,
     "top_customers": reports_sql.TOP_CUSTOMERS_SQL,
