@@ -40,14 +40,16 @@ def counts_of(store: OutputStore, names: list[str], label: str, run_dir: str | N
     return out
 
 
-def write_clean_star(star: Star, store: OutputStore) -> Star:
+def write_clean_star(star: Star, store: OutputStore, prefix: str = "") -> Star:
     """Write the five cleaned dimensions, then the fact cleaned against the written ones."""
-    for name in DIMENSIONS:
-        store.write(name, star.table(name))
-    written_dims = {name: store.read_unpublished(name) for name in DIMENSIONS}
+    store.write_all({prefix + name: star.table(name) for name in DIMENSIONS})
+    written_dims = {name: store.read_unpublished(prefix + name) for name in DIMENSIONS}
     fact = clean_fact_sales(star.raw["fact_sales"], written_dims, star.broadcastable)
-    store.write("fact_sales", fact)
-    return Star.from_clean({**written_dims, "fact_sales": store.read_unpublished("fact_sales")}, star.catalog)
+    store.write(prefix + "fact_sales", fact)
+    clean = Star.from_clean({**written_dims, "fact_sales": store.read_unpublished(prefix + "fact_sales")},
+                            star.catalog)
+    clean.raw = star.raw
+    return clean
 
 
 def clean_star_load(spark: SparkSession, star: Star, root: str | None = None) -> DataFrame:
@@ -99,20 +101,43 @@ REPORT_DATASETS = ["kpi_results", "kpi_monthly_trend", "top_products", "top_cust
 
 
 def kpi_reports_export(spark: SparkSession, star: Star, catalog: DataFrame, root: str | None = None,
-                       area: str = "kpi_reports", top_n: int = 20, calculated_at=None) -> DataFrame:
-    """Write the scorecard and the four reports as one published set of datasets."""
+                       area: str = "kpi_reports", top_n: int = 20, calculated_at=None,
+                       fmt: str = "parquet") -> DataFrame:
+    """Write the scorecard and the four reports as one published set of datasets (Parquet or CSV).
+
+    A star still holding raw tables is cleaned once into the run folder first, so
+    the five reports read the clean tables instead of each repeating the cleaning.
+    """
     store = OutputStore(spark, area, root)
     store.begin("kpis")
-    monthly = reports.monthly_trend(star)
-    store.write("kpi_results", kpis.kpi_scorecard(star, catalog, calculated_at))
-    store.write("kpi_monthly_trend", monthly)
-    store.write("top_products", reports.top_products(star, top_n))
-    store.write("top_customers", reports.top_customers(star, top_n))
-    store.write("regional_performance", reports.regional_performance(star))
-    store.publish({"stage": "kpis"})
+    if star.raw:
+        star = write_clean_star(star, store, prefix="_clean_")
+    outputs = {
+        "kpi_results": kpis.kpi_scorecard(star, catalog, calculated_at),
+        "kpi_monthly_trend": reports.monthly_trend(star),
+        "top_products": reports.top_products(star, top_n),
+        "top_customers": reports.top_customers(star, top_n),
+        "regional_performance": reports.regional_performance(star),
+    }
+    store.write_all(outputs, fmt=fmt)
+    store.publish({"stage": "kpis", "format": fmt})
+    if fmt == "csv":
+        return counts_of_csv(store, REPORT_DATASETS, "dataset")
     return counts_of(store, REPORT_DATASETS, "dataset")
 
 
+def counts_of_csv(store: OutputStore, names: list[str], label: str) -> DataFrame:
+    parts = [
+        store.spark.read.option("header", True).option("multiLine", True).csv(f"{store.run_dir}/{n}")
+        .agg(F.count("*").alias("rows_written")).select(F.lit(n).alias(label), "rows_written")
+        for n in names
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # Attributes the widgets look up, attached once to the eligible lines.
 WIDGET_ATTRIBUTES = ["category", "sub_category", "product_name", "country", "region", "segment"]
 
@@ -129,8 +154,7 @@ def dashboard_refresh(spark: SparkSession, star: Star, root: str | None = None,
         latest = lines.agg(F.max("date_key").alias("d")).first()["d"]
         as_of = None if latest is None else f"{str(latest)[:4]}-{str(latest)[4:6]}-{str(latest)[6:]}"
     board = Dashboard(star, as_of=as_of, lines=lines)
-    for name in WIDGETS:
-        store.write(name, getattr(board, name)())
+    store.write_all({name: getattr(board, name)() for name in WIDGETS})
     store.publish({"stage": "dashboards", "as_of": as_of})
     return counts_of(store, WIDGETS, "dataset")
 

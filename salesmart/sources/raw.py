@@ -46,7 +46,8 @@ def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet")
     schema = RAW_SCHEMAS[name]
     path = table_path(spark, folder, name, fmt)
     if fmt == "csv":
-        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        # Quoted fields may hold line breaks (padded names), hence multi-line parsing.
+        df = spark.read.option("header", True).option("inferSchema", False).option("multiLine", True).csv(path)
     else:
         try:
             df = spark.read.parquet(path)
@@ -74,3 +75,24 @@ def read_raw_star(spark: SparkSession, folder: str, fmt: str = "parquet") -> dic
 
 def read_kpi_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return read_raw(spark, folder, "kpi_definitions")
+
+
+# Layout of a KPI catalog document: {"kpi_catalog": {"kpis": [{"id": ..., "name": ..., ...}]}}.
+_CATALOG_DOCUMENT = (
+    "kpi_catalog struct<kpis: array<struct<id: string, name: string, category: string, description: string, "
+    "formula: string, unit: string, aggregation: string, thresholds: struct<"
+    "excellent: struct<operator: string, value: double>, good: struct<operator: string, value: double>, "
+    "warning: struct<operator: string, value: double>, critical: struct<operator: string, value: double>>, "
+    "trend_direction: string>>>"
+)
+
+
+def read_kpi_catalog_json(spark: SparkSession, path: str) -> DataFrame:
+    """Read a KPI catalog document (one JSON object) into the catalog table layout."""
+    doc = spark.read.schema(_CATALOG_DOCUMENT).option("multiLine", True).json(path)
+    kpis = doc.select(F.explode("kpi_catalog.kpis").alias("k")).select("k.*")
+    return kpis.select(
+        F.col("id").alias("kpi_id"), F.col("name").alias("kpi_name"), "category", "description", "formula", "unit",
+        "aggregation", F.col("thresholds").cast(RAW_SCHEMAS["kpi_definitions"]["thresholds"].dataType),
+        "trend_direction",
+    )

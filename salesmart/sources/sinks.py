@@ -14,6 +14,7 @@ import json
 import tempfile
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -125,7 +126,7 @@ class OutputStore:
         return self.run_dir
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
-              sort_within: list[str] | None = None) -> str:
+              sort_within: list[str] | None = None, fmt: str = "parquet") -> str:
         if self.run_dir is None:
             self.begin()
         path = f"{self.run_dir}/{name}"
@@ -134,10 +135,25 @@ class OutputStore:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        if fmt == "csv":
+            # Headed text for BI imports; quoted fields keep embedded line breaks.
+            writer.option("header", True).csv(path)
+        else:
+            writer.parquet(path)
         self.datasets.append(name)
         return path
 
+    def write_all(self, datasets: dict[str, DataFrame], parallelism: int = 4, fmt: str = "parquet") -> None:
+        """Write independent datasets as concurrent Spark jobs, so small jobs overlap on the cluster."""
+        if self.run_dir is None:
+            self.begin()
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            futures = [pool.submit(self.write, name, df, None, None, fmt) for name, df in datasets.items()]
+            for f in futures:
+                f.result()
+        # Keep the dataset list in the caller's order, not completion order.
+        self.datasets = [n for n in self.datasets if n not in datasets] + list(datasets)
+
     def publish(self, extra: dict | None = None) -> str:
         if self.run_dir is None:
             raise RuntimeError("nothing to publish")
