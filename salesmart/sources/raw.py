@@ -26,6 +26,17 @@ class MissingColumnError(RuntimeError):
     """A raw table lacks a column its declared schema requires."""
 
 
+# Raw tables whose columns were already checked, by path and modification time.
+_VERIFIED: set[tuple[str, int]] = set()
+
+
+def _modification_time(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(hpath).getModificationTime())
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -49,6 +60,10 @@ def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet")
         # Quoted fields may hold line breaks (padded names), hence multi-line parsing.
         df = spark.read.option("header", True).option("inferSchema", False).option("multiLine", True).csv(path)
     else:
+        version = (path, _modification_time(spark, path))
+        if version in _VERIFIED:
+            # Columns already checked for this version of the files: skip reading the footers again.
+            return spark.read.schema(schema).parquet(path)
         try:
             df = spark.read.parquet(path)
         except AnalysisException as exc:
@@ -57,6 +72,8 @@ def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet")
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise MissingColumnError(f"raw table {name!r} lacks columns {missing}")
+    if fmt != "csv" and all(df.schema[f.name].dataType == f.dataType for f in schema.fields):
+        _VERIFIED.add(version)
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
