@@ -159,7 +159,7 @@ def dq_derived_consistency(spark: SparkSession, source: str) -> DataFrame:
 
 
 def dq_row_count(spark: SparkSession, source: str) -> DataFrame:
-    star = _star(spark, source, with_catalog=True)
+    star = _star(spark, source, with_catalog=True).with_materialized_fact()
     return quality.dq_row_count(star, kpis.kpi_scorecard(star, star.catalog), reports.monthly_trend(star))
 
 
@@ -168,7 +168,7 @@ def dq_implication(spark: SparkSession, source: str) -> DataFrame:
 
 
 def dq_aggregate_bounds(spark: SparkSession, source: str) -> DataFrame:
-    star = _star(spark, source)
+    star = _star(spark, source).with_materialized_fact()
     return quality.dq_aggregate_bounds(kpis.kpi_values(star), reports.regional_performance(star))
 
 

@@ -43,7 +43,10 @@ class Dashboard:
 
     def __init__(self, star: Star, as_of: str | None = None, months: int = 12, lines: DataFrame | None = None):
         self.star = star
-        self.lines = star.eligible if lines is None else lines
+        if lines is None:
+            # The as-of day and the widget both read the lines: materialise them once.
+            lines = star.reusable(star.eligible.select(*WIDGET_LINE_COLUMNS))
+        self.lines = lines
         self.bounds = date_range(star, as_of, months, self.lines)
 
     def in_range(self) -> DataFrame:
@@ -225,6 +228,10 @@ class Dashboard:
         return {name: getattr(self, name)() for name in WIDGETS}
 
 
+# Columns of eligible lines the widgets read.
+WIDGET_LINE_COLUMNS = ["sales_key", "date_key", "product_key", "customer_key", "region_key", "order_id", "channel",
+                       "sales_amount", "gross_margin", "target_amount"]
+
 WIDGETS = [
     "tile_revenue", "tile_gross_margin", "tile_target_attainment", "tile_avg_order_value",
     "revenue_trend_with_average", "revenue_by_category", "revenue_by_country", "revenue_by_segment",

@@ -23,9 +23,17 @@ KPI_IDS = [f"KPI-{i:03d}" for i in range(1, 11)]
 OPERATORS = [">=", "<=", ">", "<", "="]
 
 
+# Columns of eligible lines the scorecard reads.
+SCORECARD_COLUMNS = ["date_key", "product_key", "customer_key", "employee_key", "order_id", "sales_amount",
+                     "gross_margin", "target_amount", "discount_pct"]
+
+
 def _parts(star: Star) -> DataFrame:
-    """Stacked (part, value) rows: the base sums, the two last months, the top-ten revenue."""
-    lines = star.eligible
+    """Stacked (part, value) rows: the base sums, the two last months, the top-ten revenue.
+
+    The three aggregates read one materialised projection of the eligible lines.
+    """
+    lines = star.reusable(star.eligible.select(*SCORECARD_COLUMNS))
     base = lines.agg(
         F.coalesce(as_double(F.sum("sales_amount")), F.lit(0.0)).alias("revenue"),
         F.coalesce(as_double(F.sum("gross_margin")), F.lit(0.0)).alias("gross_margin"),

@@ -27,6 +27,7 @@ class Star:
     raw: dict[str, DataFrame]
     catalog: DataFrame | None = None
     broadcastable: set[str] = field(default_factory=lambda: set(BOUNDED_DIMENSIONS))
+    materialized: bool = False
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, fmt: str = "parquet", with_catalog: bool = False) -> "Star":
@@ -84,9 +85,35 @@ class Star:
         """Clean lines that count as revenue (not cancelled)."""
         return self.fact_sales.filter(F.col("is_revenue_eligible"))
 
+    def with_materialized_fact(self) -> "Star":
+        """The same star with its clean fact checkpointed once, for jobs that aggregate it several times."""
+        if not self.raw or self.materialized:
+            return self
+        star = Star(self.raw, self.catalog, set(self.broadcastable), materialized=True)
+        for name, df in self.dimensions().items():
+            star.__dict__[name] = df
+        star.__dict__["fact_sales"] = self.reusable(self.fact_sales)
+        return star
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def reusable(self, df: DataFrame) -> DataFrame:
+        """``df`` ready to feed several aggregations.
+
+        Lines derived from raw tables are expensive to recompute (a shuffle of the
+        raw fact to pick current versions, plus the dimension lookups), so they are
+        checkpointed once to the session's checkpoint folder, which also cuts the
+        lineage.  A star read from published tables is returned as is, because
+        scanning its Parquet files again is cheap.
+        """
+        if not self.raw or self.materialized:
+            return df
+        from salesmart.sources.sinks import work_root
+
+        work_root(df.sparkSession)  # a local session without a checkpoint folder gets one
+        return df.checkpoint(eager=True)
+
     def calendar_lookup(self, *cols: str) -> DataFrame:
         """Calendar attributes by ``date_key``, marked for broadcast (one row per day)."""
         return F.broadcast(self.dim_date.select("date_key", *cols))
