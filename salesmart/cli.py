@@ -23,9 +23,14 @@ def main(argv: list[str] | None = None) -> int:
     r = sub.add_parser("refresh", help="publish, then compute the KPI reports")
     r.add_argument("source")
     r.add_argument("--run-date")
+    for command in (p, r):
+        command.add_argument("--master", help="Spark master when not started by spark-submit, e.g. local[8]")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"salesmart-{args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"salesmart-{args.command}")
+    if args.master:
+        builder = builder.master(args.master)
+    spark = builder.getOrCreate()
     if args.command == "publish":
         result = publish.gated_publish(spark, Star.from_folder(spark, args.source))
         print(f"published={result.published} errors={result.error_checks_failed} "

@@ -94,30 +94,30 @@ def _with_dates(date_row: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def _fact_audit(star: Star) -> DataFrame:
-    raw_counts = star.raw["fact_sales"].agg(
-        F.count("*").alias("rows_read"), _distinct_keys("sales_key").alias("keys")
-    ).select(F.lit("raw").alias("part"), F.col("rows_read").alias("a"), F.col("keys").alias("b"),
-             F.lit(0).cast("bigint").alias("c"), F.lit(0).cast("bigint").alias("d"))
+    """Counts for the fact; the current lines hold one row per distinct key, so no separate distinct count."""
+    raw_counts = star.raw["fact_sales"].agg(F.count("*").alias("rows_read")).select(
+        F.lit("raw").alias("part"), F.col("rows_read").alias("a"), *[F.lit(0).cast("bigint").alias(c) for c in "bcde"])
     classified = star.classified_lines.agg(
+        F.count("*").alias("keys"),
         F.count_if(F.col("reject_reason") == "orphan").alias("orphans"),
         F.count_if(F.col("reject_reason") == "incomplete").alias("incomplete"),
         F.count_if(F.col("reject_reason").isNull()).alias("written"),
         F.count_if(F.col("reject_reason").isNull() & ~(F.col("order_status") == "Cancelled").eqNullSafe(True)).alias(
             "eligible"
         ),
-    ).select(F.lit("lines").alias("part"), F.col("orphans").alias("a"), F.col("incomplete").alias("b"),
-             F.col("written").alias("c"), F.col("eligible").alias("d"))
+    ).select(F.lit("lines").alias("part"), F.col("keys").alias("a"), F.col("orphans").alias("b"),
+             F.col("incomplete").alias("c"), F.col("written").alias("d"), F.col("eligible").alias("e"))
     folded = raw_counts.unionByName(classified).agg(
-        *[F.max(F.when(F.col("part") == p, F.col(c))).alias(f"{p}_{c}") for p in ["raw", "lines"] for c in "abcd"]
+        *[F.max(F.when(F.col("part") == p, F.col(c))).alias(f"{p}_{c}") for p in ["raw", "lines"] for c in "abcde"]
     )
     return folded.select(
         F.lit("fact_sales").alias("table_name"),
         F.col("raw_a").alias("rows_read"),
-        (F.col("raw_a") - F.col("raw_b")).alias("duplicates_removed"),
-        F.col("lines_a").alias("orphans_dropped"),
-        F.col("lines_b").alias("incomplete_dropped"),
-        F.col("lines_c").alias("rows_written"),
-        F.col("lines_d").alias("eligible_rows"),
+        (F.col("raw_a") - F.col("lines_a")).alias("duplicates_removed"),
+        F.col("lines_b").alias("orphans_dropped"),
+        F.col("lines_c").alias("incomplete_dropped"),
+        F.col("lines_d").alias("rows_written"),
+        F.col("lines_e").alias("eligible_rows"),
         F.lit(None).cast("date").alias("min_date"),
         F.lit(None).cast("date").alias("max_date"),
     )

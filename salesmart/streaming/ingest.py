@@ -23,7 +23,11 @@ from salesmart.sources.sinks import OutputStore, source_tag, work_root
 
 
 def landing_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """The raw order lines of ``source`` as a stream, one file per micro-batch by default."""
+    """The raw order lines of ``source`` as a stream, at most ``files_per_trigger`` files per micro-batch.
+
+    Every micro-batch commits a new version of the current-line table, so larger
+    batches amortise that commit; the order of arrival does not change the result.
+    """
     path = table_path(spark, source, "fact_sales")
     reader = spark.readStream.schema(RAW_SCHEMAS["fact_sales"]).option("maxFilesPerTrigger", files_per_trigger)
     if path.endswith(".parquet") and not _is_dir(spark, path):
@@ -46,7 +50,7 @@ def current_lines_table(spark: SparkSession, area: str, root: str | None) -> Ver
 
 
 def run_ingest(spark: SparkSession, source: str, star: Star, area: str, root: str | None = None,
-               on_commit=None) -> VersionedTable:
+               on_commit=None, files_per_trigger: int = 1) -> VersionedTable:
     """Drain the landing stream into the current-version table; ``on_commit(star)`` runs after each batch."""
     table = current_lines_table(spark, f"{area}/current", root)
     checkpoint = f"{work_root(spark, root)}/{area}/_stream_checkpoint"
@@ -60,7 +64,7 @@ def run_ingest(spark: SparkSession, source: str, star: Star, area: str, root: st
             on_commit(Star({**star.raw, "fact_sales": table.current()}, star.catalog))
 
     query = (
-        landing_stream(spark, source).writeStream.foreachBatch(merge_batch)
+        landing_stream(spark, source, files_per_trigger).writeStream.foreachBatch(merge_batch)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()

@@ -7,7 +7,8 @@ from decimal import Decimal
 from salesmart.operators.hierarchy import manager_team_revenue
 from tests.builders import line, small_star
 
-# employee_key: manager employee_id (None: top of a tree; EMP-99 names nobody).
+# A made-up org chart. employee_key: manager employee_id (None: top of a tree; EMP-99 names nobody;
+# 7 and 8 manage each other, a cycle).
 ORG = {1: None, 2: "EMP-1", 3: "EMP-1", 4: "EMP-2", 5: "EMP-4", 6: "EMP-99", 7: "EMP-8", 8: "EMP-7", 9: "EMP-7",
        10: "EMP-9"}
 SALES = {1: "10.00", 2: "20.00", 4: "40.00", 5: "50.00", 6: "60.00", 7: "70.00", 9: "90.00", 10: "100.00"}
