@@ -49,22 +49,23 @@ def manager_team_revenue(star: Star) -> DataFrame:
         F.col("member").alias("employee_key")).unionByName(on_cycle.select(F.col("cyclic").alias("employee_key"))
                                                             ).distinct().withColumn("__rootless", F.lit(True))
     revenue = star.eligible.groupBy("employee_key").agg(F.sum("sales_amount").alias("own"))
-    strict = pairs.filter(F.col("member") != F.col("ancestor"))
-    team = strict.join(revenue.withColumnRenamed("employee_key", "member"), "member", "left").groupBy("ancestor").agg(
-        F.count("*").alias("reports"), F.sum("own").alias("below")
+    # Each rep is in its own team once: the (rep, rep) pair is added unless a cycle already made it.
+    selves = employees.select(F.col("employee_key").alias("member"), F.col("employee_key").alias("ancestor"))
+    teams = pairs.unionByName(selves).distinct()
+    team = teams.join(revenue.withColumnRenamed("employee_key", "member"), "member", "left").groupBy("ancestor").agg(
+        F.count_if(F.col("member") != F.col("ancestor")).alias("reports"), F.sum("own").alias("team")
     ).withColumnRenamed("ancestor", "employee_key")
+    strict = pairs.filter(F.col("member") != F.col("ancestor"))
     depth = strict.groupBy(F.col("member").alias("employee_key")).agg(F.count("*").alias("ancestors"))
     out = (
         employees.select("employee_key")
         .join(team, "employee_key", "left")
         .join(depth, "employee_key", "left")
-        .join(revenue, "employee_key", "left")
         .join(rootless, "employee_key", "left")
     )
     return out.select(
         "employee_key",
         F.coalesce(F.col("reports"), F.lit(0)).cast("bigint").alias("reports"),
         F.when(F.col("__rootless").isNull(), F.coalesce(F.col("ancestors"), F.lit(0))).cast("int").alias("depth"),
-        F.coalesce((F.coalesce(F.col("own"), F.lit(0)) + F.coalesce(F.col("below"), F.lit(0))).cast("double"),
-                   F.lit(0.0)).alias("team_revenue"),
+        F.coalesce(F.col("team").cast("double"), F.lit(0.0)).alias("team_revenue"),
     )

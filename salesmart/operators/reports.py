@@ -25,15 +25,14 @@ def mean_of(col: str) -> F.Column:
     return F.try_divide(as_double(F.sum(col)), as_double(F.count(col)))
 
 
-def lookup_labels(small: DataFrame, dim: DataFrame, key: str, cols: list[str]) -> DataFrame:
-    """Left-join labels from ``dim`` onto a small result.
+def with_labels(per_key: DataFrame, dim: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """Left-join labels onto an aggregate keyed by ``key``.
 
-    The dimension is first reduced to the keys present in ``small`` with a semi
-    join against the broadcast small result, so a large dimension is scanned once
-    and never shuffled whole.
+    The aggregate is already hash-partitioned by ``key``, so the join shuffles only
+    the dimension (or broadcasts it when adaptive execution finds it small); the
+    lines are never joined to the dimension.
     """
-    needed = dim.select(key, *cols).join(F.broadcast(small.select(key)), on=key, how="left_semi")
-    return small.join(needed, on=key, how="left")
+    return per_key.join(dim.select(key, *cols), on=key, how="left")
 
 
 def monthly_trend(star: Star) -> DataFrame:
@@ -92,8 +91,8 @@ def top_products(star: Star, n: int = 10) -> DataFrame:
         F.count_distinct("order_id").alias("orders"),
         F.sum("quantity").alias("quantity"),
     )
-    top = _ranked_top(per_product, n, "revenue_d", "product_key")
-    labelled = lookup_labels(top, star.dim_product, "product_key", ["product_name", "category"])
+    labelled = _ranked_top(with_labels(per_product, star.dim_product, "product_key", ["product_name", "category"]),
+                           n, "revenue_d", "product_key")
     return labelled.select(
         F.col("rank").cast("int").alias("rank"),
         "product_key",
@@ -113,8 +112,8 @@ def top_customers(star: Star, n: int = 10) -> DataFrame:
         money_sum("sales_amount").alias("revenue_d"),
         F.count_distinct("order_id").alias("orders"),
     )
-    top = _ranked_top(per_customer, n, "revenue_d", "customer_key")
-    labelled = lookup_labels(top, star.dim_customer, "customer_key", ["customer_name", "segment"])
+    labelled = _ranked_top(with_labels(per_customer, star.dim_customer, "customer_key", ["customer_name", "segment"]),
+                           n, "revenue_d", "customer_key")
     return labelled.select(
         F.col("rank").cast("int").alias("rank"),
         "customer_key",

@@ -219,9 +219,13 @@ def in_range(bounds: dict, prefix: str = "") -> Column:
 
 
 def filter_date_range(star: Star, as_of: str | None = None, months: int = 12) -> DataFrame:
-    """Eligible lines whose order day lies in the dashboard range."""
-    bounds = date_range(star, as_of, months)
-    return star.eligible.filter(in_range(bounds)).select("sales_key", "date_key")
+    """Eligible lines whose order day lies in the dashboard range.
+
+    The lines are materialised once: the default as-of day and the filter both read them.
+    """
+    lines = star.reusable(star.eligible.select("sales_key", "date_key"))
+    bounds = date_range(star, as_of, months, lines)
+    return lines.filter(in_range(bounds))
 
 
 def filter_multi_select(star: Star, regions: list[str] | None = None, segments: list[str] | None = None) -> DataFrame:
