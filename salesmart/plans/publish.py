@@ -172,8 +172,8 @@ def fact_partitioned_write(spark: SparkSession, star: Star, root: str | None = N
         "year_month", F.concat_ws("-", F.substring(F.col("date_key").cast("string"), 1, 4),
                                   F.substring(F.col("date_key").cast("string"), 5, 2))
     )
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = fact.repartitionByRange(n, "date_key", "product_key", "customer_key")
+    # No fixed partition count: adaptive execution sizes the range partitions from the data.
+    laid_out = fact.repartitionByRange("date_key", "product_key", "customer_key")
     store.write("fact_sales", laid_out, partition_by=["year_month"],
                 sort_within=["date_key", "product_key", "customer_key"])
     store.publish({"stage": "layout"})
