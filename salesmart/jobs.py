@@ -29,8 +29,14 @@ from salesmart.sources.sinks import OutputStore, source_tag, work_root
 from salesmart.streaming import ingest
 
 
+# Session setting naming the dimensions too large to broadcast, comma-separated,
+# e.g. "dim_product,dim_customer,dim_employee"; their key checks use orphan key sets.
+LARGE_DIMENSIONS_CONF = "salesmart.large_dimensions"
+
+
 def _star(spark: SparkSession, source: str, with_catalog: bool = False) -> Star:
-    return Star.from_folder(spark, source, with_catalog=with_catalog)
+    large = {d.strip() for d in (spark.conf.get(LARGE_DIMENSIONS_CONF, "") or "").split(",") if d.strip()}
+    return Star.from_folder(spark, source, with_catalog=with_catalog, large_dimensions=large)
 
 
 # -- cleaning ---------------------------------------------------------------------------------

@@ -159,7 +159,8 @@ def fk_orphans(star: Star) -> DataFrame:
 
 def quarantined_lines(star: Star) -> DataFrame:
     """Current raw lines that cleaning drops: raw columns as landed, reason and first failed key."""
-    lines = cleaning.classify_lines(star.raw["fact_sales"], star.dimensions(), star.broadcastable, keep_raw=True)
+    lines = cleaning.classify_lines(star.raw["fact_sales"], star.dimensions(), star.broadcastable, keep_raw=True,
+                                    orphan_keys=star.orphan_keys)
     raw_cols = [
         F.col(f"__raw.{f.name}").alias(f.name) if f.name in cleaning.MEASURES else F.col(f.name)
         for f in RAW_SCHEMAS["fact_sales"].fields

@@ -133,22 +133,48 @@ def type_lines(current: DataFrame, keep_raw: bool = False) -> DataFrame:
     )
 
 
-def key_match_flags(lines: DataFrame, dims: dict[str, DataFrame], broadcastable: set[str]) -> DataFrame:
+def key_match_flags(lines: DataFrame, dims: dict[str, DataFrame], broadcastable: set[str],
+                    orphan_keys: dict[str, DataFrame] | None = None) -> DataFrame:
     """Add ``__ok_<key>`` per fact key: true when the key is non-null and found in its dimension.
 
     Dimension keys are unique after cleaning, so the left joins never multiply lines.
     Dimensions in ``broadcastable`` have a size bound independent of the data volume
-    (the calendar, the fixed city list) and are broadcast; the others are left to
-    adaptive execution, which broadcasts them only when their measured size is small.
+    (the calendar, the fixed city list) and are broadcast.  For a key in
+    ``orphan_keys`` the lines are joined to that (usually tiny) set of unmatched key
+    values instead of to the dimension; the other keys are left to adaptive
+    execution, which broadcasts a dimension only when its measured size is small.
     """
+    orphan_keys = orphan_keys or {}
     out = lines
     for key, dim in FACT_FOREIGN_KEYS:
-        keys = dims[dim].select(F.col(key).alias(key), F.lit(True).alias(f"__ok_{key}"))
+        flag = f"__ok_{key}"
+        if key in orphan_keys:
+            out = out.join(orphan_keys[key].select(key, F.lit(False).alias(flag)), on=key, how="left")
+            out = out.withColumn(flag, F.col(key).isNotNull() & F.coalesce(F.col(flag), F.lit(True)))
+            continue
+        keys = dims[dim].select(F.col(key).alias(key), F.lit(True).alias(flag))
         if dim in broadcastable:
             keys = F.broadcast(keys)
-        out = out.join(keys, on=key, how="left").withColumn(
-            f"__ok_{key}", F.coalesce(F.col(f"__ok_{key}"), F.lit(False))
-        )
+        out = out.join(keys, on=key, how="left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return out
+
+
+def orphan_key_sets(raw_fact: DataFrame, dims: dict[str, DataFrame], keys: list[str],
+                    broadcast_rows: int = 1_000_000) -> dict[str, DataFrame]:
+    """Per fact key, the distinct non-null values that match no row of the cleaned dimension.
+
+    Whether a key value matches depends only on the value, so the set is taken
+    from the distinct keys of all raw lines: a key-only shuffle with map-side
+    de-duplication instead of a shuffle of whole lines.  Each set is checkpointed
+    and counted; a set within ``broadcast_rows`` is marked for broadcast, a larger
+    one is joined with a shuffle.
+    """
+    out = {}
+    dim_of = dict(FACT_FOREIGN_KEYS)
+    for key in keys:
+        values = raw_fact.select(key).filter(F.col(key).isNotNull()).distinct()
+        orphans = values.join(dims[dim_of[key]].select(key), on=key, how="left_anti").checkpoint(eager=True)
+        out[key] = F.broadcast(orphans) if orphans.count() <= broadcast_rows else orphans
     return out
 
 
@@ -183,13 +209,15 @@ def derive_line_metrics(lines: DataFrame) -> DataFrame:
 
 
 def classify_lines(raw_fact: DataFrame, dims: dict[str, DataFrame], broadcastable: set[str],
-                   keep_raw: bool = False) -> DataFrame:
+                   keep_raw: bool = False, orphan_keys: dict[str, DataFrame] | None = None) -> DataFrame:
     """Current, typed order lines with their reject reason (null when kept)."""
     typed = type_lines(latest_line_version(raw_fact), keep_raw)
-    return reject_columns(key_match_flags(typed, dims, broadcastable))
+    return reject_columns(key_match_flags(typed, dims, broadcastable, orphan_keys))
 
 
-def clean_fact_sales(raw_fact: DataFrame, dims: dict[str, DataFrame], broadcastable: set[str]) -> DataFrame:
+def clean_fact_sales(raw_fact: DataFrame, dims: dict[str, DataFrame], broadcastable: set[str],
+                     orphan_keys: dict[str, DataFrame] | None = None) -> DataFrame:
     """Current order lines that match all five cleaned dimensions and carry amount, cost and quantity."""
-    kept = classify_lines(raw_fact, dims, broadcastable).filter(F.col("reject_reason").isNull())
+    kept = classify_lines(raw_fact, dims, broadcastable, orphan_keys=orphan_keys).filter(
+        F.col("reject_reason").isNull())
     return _conform(derive_line_metrics(kept), "fact_sales")

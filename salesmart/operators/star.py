@@ -28,11 +28,15 @@ class Star:
     catalog: DataFrame | None = None
     broadcastable: set[str] = field(default_factory=lambda: set(BOUNDED_DIMENSIONS))
     materialized: bool = False
+    # Dimensions too large to broadcast: their key checks go through the set of
+    # orphan key values instead of joining every line to the dimension.
+    large_dimensions: set[str] = field(default_factory=set)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, fmt: str = "parquet", with_catalog: bool = False) -> "Star":
+    def from_folder(cls, spark: SparkSession, folder: str, fmt: str = "parquet", with_catalog: bool = False,
+                    large_dimensions: set[str] | None = None) -> "Star":
         catalog = read_kpi_catalog(spark, folder) if with_catalog else None
-        return cls(read_raw_star(spark, folder, fmt), catalog)
+        return cls(read_raw_star(spark, folder, fmt), catalog, large_dimensions=set(large_dimensions or ()))
 
     @classmethod
     def from_clean(cls, tables: dict[str, DataFrame], catalog: DataFrame | None = None) -> "Star":
@@ -71,14 +75,28 @@ class Star:
             "dim_region": self.dim_region,
         }
 
+    @cached_property
+    def orphan_keys(self) -> dict[str, DataFrame]:
+        """Orphan key sets for the keys of the large dimensions (computed once per star)."""
+        if not self.large_dimensions:
+            return {}
+        from salesmart.schemas import FACT_FOREIGN_KEYS
+        from salesmart.sources.sinks import work_root
+
+        work_root(self.raw["fact_sales"].sparkSession)  # the sets are checkpointed
+        keys = [k for k, d in FACT_FOREIGN_KEYS if d in self.large_dimensions]
+        return cleaning.orphan_key_sets(self.raw["fact_sales"], self.dimensions(), keys)
+
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return cleaning.clean_fact_sales(self.raw["fact_sales"], self.dimensions(), self.broadcastable)
+        return cleaning.clean_fact_sales(self.raw["fact_sales"], self.dimensions(), self.broadcastable,
+                                         self.orphan_keys)
 
     @cached_property
     def classified_lines(self) -> DataFrame:
         """Current typed lines with ``reject_reason`` and ``failed_key``."""
-        return cleaning.classify_lines(self.raw["fact_sales"], self.dimensions(), self.broadcastable)
+        return cleaning.classify_lines(self.raw["fact_sales"], self.dimensions(), self.broadcastable,
+                                       orphan_keys=self.orphan_keys)
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -89,7 +107,8 @@ class Star:
         """The same star with its clean fact checkpointed once, for jobs that aggregate it several times."""
         if not self.raw or self.materialized:
             return self
-        star = Star(self.raw, self.catalog, set(self.broadcastable), materialized=True)
+        star = Star(self.raw, self.catalog, set(self.broadcastable), materialized=True,
+                    large_dimensions=set(self.large_dimensions))
         for name, df in self.dimensions().items():
             star.__dict__[name] = df
         star.__dict__["fact_sales"] = self.reusable(self.fact_sales)

@@ -146,3 +146,20 @@ def test_no_python_udfs_in_plans(spark):
     star = small_star(spark, [line(1, "ORD-1", 20250115, "10.00")])
     plan = star.fact_sales.select(F.count("*"))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_orphan_key_sets_give_the_same_lines_as_dimension_joins(spark):
+    import os
+
+    from salesmart.operators.star import Star
+    from tests.conftest import data_dir
+
+    folder = os.path.join(data_dir(), "odd")
+    large = {"dim_product", "dim_customer", "dim_employee"}
+    joined = Star.from_folder(spark, folder)
+    via_orphans = Star.from_folder(spark, folder, large_dimensions=large)
+    assert sorted(map(tuple, via_orphans.fact_sales.collect())) == sorted(map(tuple, joined.fact_sales.collect()))
+    listing = sorted(map(tuple, audit.quarantine_listing(audit.quarantined_lines(via_orphans)).collect()))
+    assert listing == sorted(map(tuple, audit.quarantine_listing(audit.quarantined_lines(joined)).collect()))
+    plan = via_orphans.fact_sales._jdf.queryExecution().executedPlan().toString()
+    assert "dim_customer.parquet" not in plan  # lines meet only the checkpointed orphan keys
