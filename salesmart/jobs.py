@@ -133,6 +133,14 @@ def regional_performance(spark: SparkSession, source: str) -> DataFrame:
     return reports.regional_performance(_star(spark, source))
 
 
+def revenue_by_margin_band(spark: SparkSession, source: str) -> DataFrame:
+    return reports.revenue_by_margin_band(_star(spark, source))
+
+
+def discount_impact_trend(spark: SparkSession, source: str) -> DataFrame:
+    return reports.discount_impact_trend(_star(spark, source))
+
+
 def recent_trend(spark: SparkSession, source: str) -> DataFrame:
     return reports.recent_trend(reports.monthly_trend(_star(spark, source)))
 

@@ -162,3 +162,36 @@ def recent_trend(monthly: DataFrame, months: int = 12) -> DataFrame:
         .filter(F.col("__recent") <= months)
         .drop("__recent")
     )
+
+
+def revenue_by_margin_band(star: Star) -> DataFrame:
+    """Eligible revenue, margin and line count per catalog margin band of the products sold.
+
+    Lines are aggregated per product first, then joined to the product bands, so
+    only one row per product meets the catalog.
+    """
+    per_product = star.eligible.groupBy("product_key").agg(
+        money_sum("sales_amount").alias("rev"), money_sum("gross_margin").alias("gm"), F.count("*").alias("n"))
+    banded = with_labels(per_product, star.dim_product, "product_key", ["margin_band"])
+    per_band = banded.groupBy("margin_band").agg(
+        F.sum("rev").alias("rev"), F.sum("gm").alias("gm"), F.sum("n").alias("lines"))
+    return per_band.select(
+        "margin_band",
+        as_double("rev").alias("revenue"),
+        as_double("gm").alias("gross_margin"),
+        F.col("lines").cast("bigint").alias("lines"),
+        round_half_even(pct(as_double("gm"), as_double("rev")), 2).alias("gross_margin_pct"),
+    )
+
+
+def discount_impact_trend(star: Star) -> DataFrame:
+    """Per month: revenue, the amount given away as line discounts, and that amount as a share of revenue."""
+    lines = star.eligible.join(star.calendar_lookup("year", "month_number"), "date_key")
+    monthly = lines.groupBy("year", "month_number").agg(
+        money_sum("sales_amount").alias("rev"), money_sum("discount_impact").alias("disc"))
+    return monthly.select(
+        "year", "month_number",
+        as_double("rev").alias("revenue"),
+        F.coalesce(as_double("disc"), F.lit(0.0)).alias("discount_impact"),
+        round_half_even(pct(as_double("disc"), as_double("rev")), 2).alias("discount_impact_pct"),
+    )

@@ -71,3 +71,23 @@ SELECT g.region_key, CAST(rev AS DOUBLE) AS revenue, CAST(gm AS DOUBLE) AS gross
 FROM g LEFT JOIN c_dim_region r USING (region_key)
 """)
 
+
+REVENUE_BY_MARGIN_BAND_SQL = with_clean_star(f"""
+, g AS (
+  SELECT p.margin_band, sum(f.sales_amount) AS rev, sum(f.gross_margin) AS gm, count(*) AS lines
+  FROM c_eligible f LEFT JOIN c_dim_product p USING (product_key) GROUP BY p.margin_band
+)
+SELECT margin_band, CAST(rev AS DOUBLE) AS revenue, CAST(gm AS DOUBLE) AS gross_margin, lines,
+       {_r2('CAST(gm AS DOUBLE) / NULLIF(CAST(rev AS DOUBLE), 0) * 100')} AS gross_margin_pct
+FROM g
+""")
+
+DISCOUNT_IMPACT_TREND_SQL = with_clean_star(f"""
+, g AS (
+  SELECT d.year, d.month_number, sum(f.sales_amount) AS rev, sum(f.discount_impact) AS disc
+  FROM c_eligible f JOIN c_dim_date d USING (date_key) GROUP BY ALL
+)
+SELECT year, month_number, CAST(rev AS DOUBLE) AS revenue, coalesce(CAST(disc AS DOUBLE), 0.0) AS discount_impact,
+       {_r2('CAST(disc AS DOUBLE) / NULLIF(CAST(rev AS DOUBLE), 0) * 100')} AS discount_impact_pct
+FROM g
+""")

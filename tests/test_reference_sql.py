@@ -38,6 +38,8 @@ REFERENCE = {
     "top_customers": reports_sql.TOP_CUSTOMERS_SQL,
     "regional_performance": reports_sql.REGIONAL_PERFORMANCE_SQL,
     "recent_trend": reports_sql.RECENT_TREND_SQL,
+    "revenue_by_margin_band": reports_sql.REVENUE_BY_MARGIN_BAND_SQL,
+    "discount_impact_trend": reports_sql.DISCOUNT_IMPACT_TREND_SQL,
     "validate_star": quality_sql.VALIDATE_STAR_SQL,
     "dq_gate": quality_sql.DQ_GATE_SQL,
     "dq_format": quality_sql.DQ_FORMAT_SQL,
