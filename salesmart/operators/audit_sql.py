@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for load accounting, repricing and the calendar, used to test them."""
+"""SQL restatement (DuckDB dialect) of load accounting, repricing and the calendar, used to test them."""
 
 from salesmart.operators.cleaning_sql import with_clean_star
 

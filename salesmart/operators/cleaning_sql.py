@@ -1,8 +1,8 @@
-"""Reference SQL (DuckDB dialect) for the cleaning jobs, used to test them.
+"""SQL restatement (DuckDB dialect) of the cleaning jobs, used to test them.
 
 The statements read the raw tables as views named after them and restate each
 cleaning rule independently of the Spark code.  ``CLEAN_STAR_CTES`` defines the
-cleaned star as common table expressions that the other reference queries build
+cleaned star as common table expressions that the other restatements build
 on: ``c_dim_date``, ``c_dim_product``, ``c_dim_customer``, ``c_dim_employee``,
 ``c_dim_region``, ``f_class`` (current typed lines with reject reason) and
 ``c_fact_sales``; ``c_eligible`` holds the revenue-eligible clean lines.

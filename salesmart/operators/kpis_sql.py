@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the KPI jobs, used to test them."""
+"""SQL restatement (DuckDB dialect) of the KPI jobs, used to test them."""
 
 from salesmart.operators.cleaning_sql import with_clean_star
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality checks, used to test them."""
+"""SQL restatement (DuckDB dialect) of the data-quality checks, used to test them."""
 
 from salesmart.operators.cleaning_sql import _dec, _int, with_clean_star
 from salesmart.operators.kpis_sql import _KPI_VALUES_CTES

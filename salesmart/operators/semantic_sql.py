@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the semantic model and dashboard datasets, used to test them."""
+"""SQL restatement (DuckDB dialect) of the semantic model and dashboard datasets, used to test them."""
 
 from salesmart.operators.cleaning_sql import with_clean_star
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for what the writing jobs report, used to test them."""
+"""SQL restatement (DuckDB dialect) of what the writing jobs report, used to test them."""
 
 from salesmart.operators.cleaning_sql import CLEAN_STAR_CTES, with_clean_star
 from salesmart.operators.quality_sql import VALIDATE_STAR_SELECT

@@ -50,8 +50,14 @@ def current_lines_table(spark: SparkSession, area: str, root: str | None) -> Ver
 
 
 def run_ingest(spark: SparkSession, source: str, star: Star, area: str, root: str | None = None,
-               on_commit=None, files_per_trigger: int = 1) -> VersionedTable:
-    """Drain the landing stream into the current-version table; ``on_commit(star)`` runs after each batch."""
+               on_commit=None, files_per_trigger: int = 1, every_seconds: int | None = None,
+               timeout_seconds: int | None = None) -> VersionedTable:
+    """Ingest the landing stream into the current-version table; ``on_commit(star)`` runs after each batch.
+
+    By default the stream drains what has landed and stops (a scheduled run);
+    with ``every_seconds`` it keeps running with a processing-time trigger until
+    ``timeout_seconds`` pass or it is stopped.
+    """
     table = current_lines_table(spark, f"{area}/current", root)
     checkpoint = f"{work_root(spark, root)}/{area}/_stream_checkpoint"
 
@@ -63,11 +69,15 @@ def run_ingest(spark: SparkSession, source: str, star: Star, area: str, root: st
         if on_commit is not None:
             on_commit(Star({**star.raw, "fact_sales": table.current()}, star.catalog))
 
-    query = (
-        landing_stream(spark, source, files_per_trigger).writeStream.foreachBatch(merge_batch)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+    writer = landing_stream(spark, source, files_per_trigger).writeStream.foreachBatch(merge_batch).option(
+        "checkpointLocation", checkpoint)
+    if every_seconds:
+        query = writer.trigger(processingTime=f"{every_seconds} seconds").start()
+        query.awaitTermination(timeout_seconds)
+        query.stop()
+    else:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
     return table
 
 

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over a folder of tables and compare with a Spark result."""
+"""Run an SQL restatement in DuckDB over a folder of tables and compare with a Spark result."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ def _key(row):
 
 
 def compare(spark_df, sql: str, folder: str, exact: bool = False) -> list[str]:
-    """Differences between a Spark DataFrame and the reference SQL, as readable lines."""
+    """Differences between a Spark DataFrame and its SQL restatement, as readable lines."""
     cols, expected = run_sql(sql, folder)
     problems = []
     if list(spark_df.columns) != cols:

@@ -79,3 +79,12 @@ def test_display_values(spark):
          (0.125, "percentage"), (2.5, "ratio"), (None, "currency")], "v double, u string")
     got = [r[0] for r in df.select(display_value("v", "u")).collect()]
     assert got == ["$1,234.50", "$-1,234.50", "12.35%", "1,234", "0.12%", "2.5000", None]
+
+
+def test_business_ids_keep_every_digit(spark):
+    from salesmart.functions.keys import business_id, id_matches_key
+
+    df = spark.createDataFrame([(42, "PRD-0000042"), (123456789, "PRD-123456789"), (7, "prd-0000007"), (None, None)],
+                               "k bigint, i string")
+    got = [tuple(r) for r in df.select(business_id("k", "PRD-", 7), id_matches_key("i", "k", "product_id")).collect()]
+    assert got == [("PRD-0000042", True), ("PRD-123456789", True), ("PRD-0000007", False), (None, None)]

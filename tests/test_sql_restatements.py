@@ -1,4 +1,4 @@
-"""Every job against its reference SQL, run by DuckDB over the same tables.
+"""Every job against its SQL restatement, run by DuckDB over the same tables.
 
 The comparison is exact: same column names and the same multiset of rows.
 """
@@ -15,7 +15,7 @@ from salesmart.plans import plans_sql
 from tests.conftest import data_dir
 from tests.oracle import compare
 
-REFERENCE = {
+RESTATED = {
     "clean_dim_date": cleaning_sql.CLEAN_DIM_DATE_SQL,
     "clean_dim_product": cleaning_sql.CLEAN_DIM_PRODUCT_SQL,
     "clean_dim_customer": cleaning_sql.CLEAN_DIM_CUSTOMER_SQL,
@@ -68,15 +68,15 @@ ODD_SET = ["clean_dim_date", "clean_dim_product", "clean_dim_customer", "clean_d
            "region_kpi_table", "fact_sales_upsert", "manager_team_revenue"]
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_job_matches_reference_sql(spark, name):
+@pytest.mark.parametrize("name", sorted(RESTATED))
+def test_job_matches_its_sql_restatement(spark, name):
     folder = os.path.join(data_dir(), "sf0.001")
-    problems = compare(getattr(jobs, name)(spark, folder), REFERENCE[name], folder, exact=True)
+    problems = compare(getattr(jobs, name)(spark, folder), RESTATED[name], folder, exact=True)
     assert not problems, "\n".join(problems)
 
 
 @pytest.mark.parametrize("name", ODD_SET)
-def test_job_matches_reference_sql_on_odd_rows(spark, name):
+def test_job_matches_its_sql_restatement_on_odd_rows(spark, name):
     folder = os.path.join(data_dir(), "odd")
-    problems = compare(getattr(jobs, name)(spark, folder), REFERENCE[name], folder, exact=True)
+    problems = compare(getattr(jobs, name)(spark, folder), RESTATED[name], folder, exact=True)
     assert not problems, "\n".join(problems)
