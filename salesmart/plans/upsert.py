@@ -1,9 +1,9 @@
 """Merge batches of new row versions into a stored table that holds the current version per key.
 
-The stored table is a series of snapshots; a pointer names the newest committed
-snapshot and the last batch it contains.  A merge writes a new snapshot and then
-adds a pointer, so a stop at any moment leaves the last committed snapshot
-intact, and a restart resumes after the last committed batch.  The merge keeps,
+The stored table is a base folder plus delta folders; a pointer names the newest
+committed set and the last batch it contains.  A merge writes its folder and then
+adds a pointer, so a stop at any moment leaves the last committed state intact,
+and a restart resumes after the last committed batch.  The merge keeps,
 per key, the version that sorts first under the ordering -- an associative and
 idempotent choice, so applying a batch twice or several batches at once gives
 the same table as applying them one by one.
@@ -21,13 +21,22 @@ from salesmart.sources.sinks import OutputStore
 
 
 class VersionedTable:
-    """Current version per key, merged batch by batch with restartable commits."""
+    """Current version per key, merged batch by batch with restartable commits.
+
+    A commit writes its batch as a new delta folder, so its cost follows the batch,
+    not the table; reading takes the first version per key (under ``order``)
+    across the base and the deltas.  Every ``compact_every`` commits the base and
+    deltas are folded into a new base, which bounds the work of a read.  Folders
+    are never rewritten: each commit publishes a new manifest naming its base and
+    deltas.
+    """
 
     def __init__(self, spark: SparkSession, area: str, key: str, order: Callable[[], list[Column]],
-                 root: str | None = None):
+                 root: str | None = None, compact_every: int = 8):
         self.spark = spark
         self.key = key
         self.order = order
+        self.compact_every = compact_every
         self.store = OutputStore(spark, area, root)
 
     def state(self) -> dict | None:
@@ -37,18 +46,31 @@ class VersionedTable:
         state = self.state()
         return None if state is None else state.get("last_batch")
 
+    def _read(self, base: str | None, deltas: list[str]) -> DataFrame | None:
+        paths = ([base] if base else []) + list(deltas)
+        if not paths:
+            return None
+        df = self.spark.read.parquet(*paths)
+        return first_per_key(df, [self.key], self.order()) if deltas else df
+
     def current(self) -> DataFrame | None:
         state = self.state()
-        return None if state is None else self.spark.read.parquet(f"{state['run_dir']}/table")
+        return None if state is None else self._read(state.get("base"), state.get("deltas", []))
 
     def merge(self, updates: DataFrame, last_batch) -> None:
         """Merge ``updates`` and commit them as containing batches up to ``last_batch``."""
-        current = self.current()
-        combined = updates if current is None else current.unionByName(updates)
-        merged = first_per_key(combined, [self.key], self.order())
-        self.store.begin("merge")
-        self.store.write("table", merged)
-        self.store.publish({"last_batch": last_batch})
+        state = self.state() or {}
+        base, deltas = state.get("base"), list(state.get("deltas", []))
+        run = self.store.begin("merge")
+        if base is None or len(deltas) + 1 >= self.compact_every:
+            current = self._read(base, deltas)
+            combined = updates if current is None else current.unionByName(updates)
+            self.store.write("base", first_per_key(combined, [self.key], self.order()))
+            base, deltas = f"{run}/base", []
+        else:
+            self.store.write("delta", first_per_key(updates, [self.key], self.order()))
+            deltas.append(f"{run}/delta")
+        self.store.publish({"last_batch": last_batch, "base": base, "deltas": deltas})
 
 
 def apply_batches(table: VersionedTable, rows: DataFrame, batch_of: Column, batches_per_commit: int | None = None,

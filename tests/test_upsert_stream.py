@@ -91,3 +91,22 @@ def test_stream_ingest_equals_batch_cleaning_and_survives_a_rerun(spark, tmp_pat
     again = ingest.streaming_daily_revenue(spark, str(landing), root)
     assert [tuple(r) for r in again.collect()] == [tuple(r) for r in daily.collect()]
     assert os.path.isdir(root)
+
+
+def test_deltas_and_compaction_give_the_same_table(spark):
+    from pyspark.sql import functions as F
+
+    def order():
+        return [F.col("updated_at").desc_nulls_last(), F.col("ingested_at").desc_nulls_last()]
+
+    table = upsert.VersionedTable(spark, "t", "sales_key", order, tempfile.mkdtemp(prefix="run-"), compact_every=3)
+    rows = versions(spark)
+    days = sorted({r["ingested_at"] for r in rows.select("ingested_at").collect()})
+    deltas = []
+    for i, d in enumerate(days):
+        table.merge(rows.filter(rows.ingested_at == d), i)
+        deltas.append(len(table.state()["deltas"]))
+        so_far = upsert.first_per_key(rows.filter(rows.ingested_at <= d), ["sales_key"], order())
+        assert current(table.current()) == current(so_far)
+    assert deltas == [0, 1, 2, 0, 1, 2]  # at most two deltas before they are folded into a new base
+    assert current(table.current()) == EXPECTED
