@@ -53,6 +53,14 @@ class VersionedTable:
         df = self.spark.read.parquet(*paths)
         return first_per_key(df, [self.key], self.order()) if deltas else df
 
+    def versions(self) -> DataFrame | None:
+        """Every stored version (base and deltas), before picking the current one per key."""
+        state = self.state()
+        if state is None:
+            return None
+        paths = ([state["base"]] if state.get("base") else []) + list(state.get("deltas", []))
+        return self.spark.read.parquet(*paths) if paths else None
+
     def current(self) -> DataFrame | None:
         state = self.state()
         return None if state is None else self._read(state.get("base"), state.get("deltas", []))

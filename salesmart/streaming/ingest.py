@@ -51,12 +51,13 @@ def current_lines_table(spark: SparkSession, area: str, root: str | None) -> Ver
 
 def run_ingest(spark: SparkSession, source: str, star: Star, area: str, root: str | None = None,
                on_commit=None, files_per_trigger: int = 1, every_seconds: int | None = None,
-               timeout_seconds: int | None = None) -> VersionedTable:
+               timeout_seconds: int | None = None, before_merge=None) -> VersionedTable:
     """Ingest the landing stream into the current-version table; ``on_commit(star)`` runs after each batch.
 
-    By default the stream drains what has landed and stops (a scheduled run);
-    with ``every_seconds`` it keeps running with a processing-time trigger until
-    ``timeout_seconds`` pass or it is stopped.
+    ``before_merge(batch, table)`` sees each batch before it is merged and returns
+    what ``on_commit`` needs as a second argument.  By default the stream drains
+    what has landed and stops (a scheduled run); with ``every_seconds`` it keeps
+    running with a processing-time trigger until ``timeout_seconds`` pass.
     """
     table = current_lines_table(spark, f"{area}/current", root)
     checkpoint = f"{work_root(spark, root)}/{area}/_stream_checkpoint"
@@ -65,9 +66,11 @@ def run_ingest(spark: SparkSession, source: str, star: Star, area: str, root: st
         done = table.last_batch()
         if done is not None and batch_id <= done:
             return  # already committed before a restart
+        context = before_merge(batch, table) if before_merge is not None else None
         table.merge(batch, batch_id)
         if on_commit is not None:
-            on_commit(Star({**star.raw, "fact_sales": table.current()}, star.catalog))
+            current = Star({**star.raw, "fact_sales": table.current()}, star.catalog)
+            on_commit(current, context) if before_merge is not None else on_commit(current)
 
     writer = landing_stream(spark, source, files_per_trigger).writeStream.foreachBatch(merge_batch).option(
         "checkpointLocation", checkpoint)
@@ -106,16 +109,50 @@ def daily_revenue(star: Star) -> DataFrame:
     )
 
 
+def touched_days(batch: DataFrame, table: VersionedTable) -> DataFrame:
+    """Order days a batch can change: its own days and the days of the versions it replaces.
+
+    One row per day, so the set is bounded by the calendar and safe to broadcast.
+    """
+    days = batch.select("date_key")
+    before = table.current()
+    if before is not None:
+        replaced = before.join(batch.select("sales_key").distinct(), "sales_key", "left_semi").select("date_key")
+        days = days.unionByName(replaced)
+    return days.distinct().checkpoint(eager=True)
+
+
+def revenue_of_days(star: Star, table: VersionedTable, days: DataFrame) -> DataFrame:
+    """Daily revenue recomputed for ``days`` only, from the lines that have a version on one of them."""
+    on_days = F.broadcast(days)
+    versions = table.versions()
+    keys = versions.join(on_days, "date_key", "left_semi").select("sales_key").distinct()
+    candidates = versions.join(keys, "sales_key", "left_semi")
+    current = Star({**star.raw, "fact_sales": candidates}, star.catalog)
+    return daily_revenue(current).join(on_days, "date_key", "left_semi")
+
+
 def streaming_daily_revenue(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
-    """Daily eligible revenue maintained from the landing stream and republished after each batch."""
+    """Daily eligible revenue maintained from the landing stream.
+
+    Each micro-batch recomputes only the days it touches (its own days and those
+    of the line versions it replaces) and publishes the per-day table with the
+    other days carried over, so a batch costs in proportion to the days it
+    changes, not to the whole history.
+    """
     star = Star.from_folder(spark, source)
     area = f"stream_daily_revenue/{source_tag(source)}"
     out = OutputStore(spark, f"{area}/daily", root)
 
-    def publish_daily(current: Star) -> None:
+    def publish_daily(current: Star, days: DataFrame) -> None:
+        table = current_lines_table(spark, f"{area}/current", root)
+        fresh = revenue_of_days(star, table, days)
+        if out.published() is not None:
+            kept = out.read("daily_revenue").join(F.broadcast(days), "date_key", "left_anti")
+            fresh = kept.unionByName(fresh)
         out.begin("batch")
-        out.write("daily_revenue", daily_revenue(current))
+        out.write("daily_revenue", fresh)
         out.publish()
 
-    run_ingest(spark, source, star, area, root, publish_daily)
+    run_ingest(spark, source, star, area, root, publish_daily, before_merge=touched_days)
     return out.read("daily_revenue")

@@ -110,3 +110,22 @@ def test_deltas_and_compaction_give_the_same_table(spark):
         assert current(table.current()) == current(so_far)
     assert deltas == [0, 1, 2, 0, 1, 2]  # at most two deltas before they are folded into a new base
     assert current(table.current()) == EXPECTED
+
+
+def test_daily_revenue_follows_lines_that_move_days_or_get_cancelled(spark, tmp_path):
+    landing = tmp_path / "landing"
+    first = [line(1, "O1", 20250115, "10.00", ingested=day(0)), line(2, "O2", 20250115, "20.00", ingested=day(0)),
+             line(3, "O3", 20250116, "30.00", ingested=day(0)), line(4, "O3", 20250116, "5.00", ingested=day(0))]
+    second = [line(1, "O1", 20250117, "11.00", updated=day(2), ingested=day(2)),  # moves to another day
+              line(2, "O2", 20250115, "20.00", status="Cancelled", updated=day(2), ingested=day(2)),
+              line(3, "O3", 20250116, "30.00", ingested=day(0)),  # a late re-delivery of a landed row
+              line(5, "O5", 20250116, "abc", ingested=day(2))]  # incomplete, never counted
+    star = small_star(spark, first + second)
+    for name in ["dim_date", "dim_product", "dim_customer", "dim_employee", "dim_region"]:
+        star.raw[name].write.parquet(str(landing / f"{name}.parquet"))
+    raw(spark, "fact_sales", first).coalesce(1).write.parquet(str(landing / "fact_sales"))
+    raw(spark, "fact_sales", second).coalesce(1).write.mode("append").parquet(str(landing / "fact_sales"))
+    got = ingest.streaming_daily_revenue(spark, str(landing), tempfile.mkdtemp(prefix="run-"))
+    assert sorted(tuple(r) for r in got.collect()) == [(20250116, 35.0, 2, 1), (20250117, 11.0, 1, 1)]
+    expected = ingest.daily_revenue(star)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
