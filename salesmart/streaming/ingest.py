@@ -84,20 +84,35 @@ def run_ingest(spark: SparkSession, source: str, star: Star, area: str, root: st
     return table
 
 
+def touched_keys(batch: DataFrame, table: VersionedTable) -> DataFrame:
+    """The line keys of a batch, checkpointed so they are computed once per batch."""
+    return batch.select("sales_key").distinct().checkpoint(eager=True)
+
+
 def fact_stream_ingest(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
-    """Clean fact after streaming every landed line; rejected lines are quarantined per batch."""
+    """Clean fact after streaming every landed line, with rejected lines quarantined per batch.
+
+    A line's reject reason changes only when a new version of it lands (the
+    dimensions are fixed for the run), so each batch re-classifies just the lines
+    it touches and carries the other quarantined rows over.
+    """
     star = Star.from_folder(spark, source)
     area = f"stream_ingest/{source_tag(source)}"
     quarantine = OutputStore(spark, f"{area}/quarantine", root)
 
-    def publish_quarantine(current: Star) -> None:
+    def publish_quarantine(current: Star, keys: DataFrame) -> None:
+        table = current_lines_table(spark, f"{area}/current", root)
+        touched = table.versions().join(keys, "sales_key", "left_semi")
+        rejected = audit.quarantined_lines(Star({**star.raw, "fact_sales": touched}, star.catalog))
+        if quarantine.published() is not None:
+            kept = quarantine.read("fact_sales").join(keys, "sales_key", "left_anti")
+            rejected = kept.unionByName(rejected)
         quarantine.begin("batch")
-        quarantine.write("fact_sales", audit.quarantined_lines(current))
+        quarantine.write("fact_sales", rejected)
         quarantine.publish()
 
-    table = run_ingest(spark, source, star, area, root, publish_quarantine)
-    current = table.current()
-    return cleaning.clean_fact_sales(current, star.dimensions(), star.broadcastable)
+    table = run_ingest(spark, source, star, area, root, publish_quarantine, before_merge=touched_keys)
+    return cleaning.clean_fact_sales(table.current(), star.dimensions(), star.broadcastable)
 
 
 def daily_revenue(star: Star) -> DataFrame:

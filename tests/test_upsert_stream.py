@@ -6,9 +6,9 @@ import datetime as dt
 import os
 import tempfile
 
-from salesmart.operators import cleaning
+from salesmart.operators import audit, cleaning
 from salesmart.plans import upsert
-from salesmart.sources.sinks import source_tag
+from salesmart.sources.sinks import OutputStore, source_tag
 from salesmart.streaming import ingest
 from tests.builders import T0, line, raw, small_star
 
@@ -74,7 +74,13 @@ def test_stream_ingest_equals_batch_cleaning_and_survives_a_rerun(spark, tmp_pat
     star = small_star(spark, [line(9, "O9", 20250115, "1.00")])
     for name in ["dim_date", "dim_product", "dim_customer", "dim_employee", "dim_region"]:
         star.raw[name].write.parquet(str(landing / f"{name}.parquet"))
-    rows = versions(spark)
+    rows = versions(spark).unionByName(raw(spark, "fact_sales", [
+        line(6, "O6", 20250115, "abc", ingested=day(0)),  # incomplete, then fixed
+        line(6, "O6", 20250115, "6.00", updated=day(2), ingested=day(2)),
+        line(7, "O7", 20250115, "3.00", ingested=day(0)),  # valid, then corrected to an unknown product
+        line(7, "O7", 20250115, "3.00", product=-1, updated=day(3), ingested=day(3)),
+        line(8, "O8", 20250115, "4.00", customer=None, ingested=day(1)),  # orphan throughout
+    ]))
     # Two landing files: the second holds the corrections and late rows.
     rows.filter(rows.ingested_at < day(2)).coalesce(1).write.parquet(str(landing / "fact_sales"))
     rows.filter(rows.ingested_at >= day(2)).coalesce(1).write.mode("append").parquet(str(landing / "fact_sales"))
@@ -84,9 +90,13 @@ def test_stream_ingest_equals_batch_cleaning_and_survives_a_rerun(spark, tmp_pat
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     table = ingest.current_lines_table(spark, f"stream_ingest/{source_tag(str(landing))}/current", root)
     assert table.last_batch() == 1  # one micro-batch per landing file
+    quarantined = OutputStore(spark, f"stream_ingest/{source_tag(str(landing))}/quarantine", root).read("fact_sales")
+    expected_rejects = audit.quarantined_lines(star.__class__({**star.raw, "fact_sales": rows}))
+    assert sorted(map(tuple, quarantined.collect())) == sorted(map(tuple, expected_rejects.collect()))
+    assert sorted(r["sales_key"] for r in quarantined.collect()) == [7, 8]
     daily = ingest.streaming_daily_revenue(spark, str(landing), root)
     assert [(r["date_key"], r["revenue"], r["lines"], r["orders"]) for r in daily.collect()] == [
-        (20250115, 25.0, 4, 4)]
+        (20250115, 31.0, 5, 5)]
     # A rerun finds nothing new in the checkpoint and changes nothing.
     again = ingest.streaming_daily_revenue(spark, str(landing), root)
     assert [tuple(r) for r in again.collect()] == [tuple(r) for r in daily.collect()]
