@@ -101,6 +101,11 @@ def kpi_scorecard(spark: SparkSession, source: str) -> DataFrame:
     return kpis.kpi_scorecard(star, star.catalog)
 
 
+def kpi_scorecard_history(spark: SparkSession, source: str) -> DataFrame:
+    star = _star(spark, source, with_catalog=True)
+    return kpis.kpi_scorecard_history(star, star.catalog)
+
+
 def kpi_display_values(spark: SparkSession, source: str) -> DataFrame:
     return kpis.kpi_display_values(kpi_scorecard(spark, source))
 

@@ -219,3 +219,56 @@ def revenue_per_head_by_region(star: Star) -> DataFrame:
         "revenue_per_head",
         guarded(F.try_divide(F.col("revenue"), F.col("headcount").cast("double")), F.col("headcount")),
     )
+
+
+def kpi_scorecard_history(star: Star, catalog: DataFrame) -> DataFrame:
+    """Each catalog KPI computed within every month that has eligible lines, with its RAG status.
+
+    Month-on-month growth compares with the previous month present; the top-ten
+    share ranks products within the month.  Per-month sums come from one pass
+    over the lines; the product ranking runs over per-(month, product) totals
+    partitioned by month.
+    """
+    lines = star.reusable(star.eligible.select(*SCORECARD_COLUMNS)).withColumn(
+        "ym", (F.col("date_key") / 100).cast("int")).filter(F.col("ym").isNotNull())
+    monthly = lines.groupBy("ym").agg(
+        F.coalesce(as_double(F.sum("sales_amount")), F.lit(0.0)).alias("revenue"),
+        F.coalesce(as_double(F.sum("gross_margin")), F.lit(0.0)).alias("gross_margin"),
+        F.coalesce(as_double(F.sum("target_amount")), F.lit(0.0)).alias("target"),
+        as_double(F.count_distinct("order_id")).alias("orders"),
+        as_double(F.count_distinct("employee_key")).alias("reps"),
+        as_double(F.count_distinct("customer_key")).alias("customers"),
+        as_double(F.sum("discount_pct")).alias("discount_sum"),
+        as_double(F.count("discount_pct")).alias("discount_n"),
+    )
+    per_product = lines.groupBy("ym", "product_key").agg(F.sum("sales_amount").alias("rev"))
+    in_month = Window.partitionBy("ym").orderBy(F.col("rev").desc(), F.col("product_key").asc())
+    top10 = per_product.withColumn("pos", F.row_number().over(in_month)).filter(F.col("pos") <= 10).groupBy(
+        "ym").agg(as_double(F.sum("rev")).alias("top10_revenue"))
+    # One row per month: the growth window is bounded by the calendar.
+    prev = F.lag("revenue", 1).over(Window.orderBy("ym"))
+    months = monthly.join(top10, "ym", "left").withColumn("prev", prev)
+    r = F.col("revenue")
+    values = {
+        "KPI-001": r,
+        "KPI-002": guarded(F.try_divide(F.col("gross_margin"), r) * 100.0, r),
+        "KPI-003": guarded(F.try_divide(r - F.col("prev"), F.col("prev")) * 100.0, F.coalesce(F.col("prev"), F.lit(0.0))),
+        "KPI-004": guarded(F.try_divide(r, F.col("orders")), F.col("orders")),
+        "KPI-005": guarded(F.try_divide(r, F.col("target")) * 100.0, F.col("target")),
+        "KPI-006": F.col("orders"),
+        "KPI-007": F.try_divide(F.col("discount_sum"), F.col("discount_n")) * 100.0,
+        "KPI-008": guarded(F.try_divide(r, F.col("reps")), F.col("reps")),
+        "KPI-009": F.col("customers"),
+        "KPI-010": guarded(F.try_divide(F.coalesce(F.col("top10_revenue"), F.lit(0.0)), r) * 100.0, r),
+    }
+    long = months.select(
+        (F.col("ym") / 100).cast("int").alias("year"), (F.col("ym") % 100).cast("int").alias("month_number"),
+        F.explode(F.array(*[F.struct(F.lit(k).alias("kpi_id"), v.cast("double").alias("value"))
+                            for k, v in values.items()])).alias("k"),
+    ).select("year", "month_number", "k.*")
+    # The catalog has one row per KPI definition: a fixed, small table.
+    return long.join(F.broadcast(catalog.select("kpi_id", "kpi_name", "thresholds")), "kpi_id", "inner").select(
+        "year", "month_number", "kpi_id", "kpi_name",
+        round_half_even(F.col("value"), 4).alias("value"),
+        rag_status(F.col("value"), F.col("thresholds")).alias("rag_status"),
+    )

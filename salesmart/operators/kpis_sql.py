@@ -93,3 +93,42 @@ SELECT r.region, coalesce(CAST(sum(s.rev) AS DOUBLE), 0.0) AS revenue, count(*)
 FROM c_dim_employee e LEFT JOIN c_dim_region r USING (region_key) LEFT JOIN sold s USING (employee_key)
 GROUP BY r.region
 """)
+
+KPI_SCORECARD_HISTORY_SQL = with_clean_star("""
+, l AS (SELECT *, date_key // 100 AS ym FROM c_eligible WHERE date_key IS NOT NULL),
+m AS (
+  SELECT ym, coalesce(CAST(sum(sales_amount) AS DOUBLE), 0.0) AS r,
+         coalesce(CAST(sum(gross_margin) AS DOUBLE), 0.0) AS gm,
+         coalesce(CAST(sum(target_amount) AS DOUBLE), 0.0) AS tgt,
+         CAST(count(DISTINCT order_id) AS DOUBLE) AS orders, CAST(count(DISTINCT employee_key) AS DOUBLE) AS reps,
+         CAST(count(DISTINCT customer_key) AS DOUBLE) AS customers,
+         CAST(sum(discount_pct) AS DOUBLE) AS dsum, CAST(count(discount_pct) AS DOUBLE) AS dn
+  FROM l GROUP BY ym
+), t AS (
+  SELECT ym, CAST(sum(rev) AS DOUBLE) AS t FROM (
+    SELECT ym, product_key, sum(sales_amount) AS rev,
+           row_number() OVER (PARTITION BY ym ORDER BY sum(sales_amount) DESC, product_key) AS pos
+    FROM l GROUP BY ym, product_key) WHERE pos <= 10 GROUP BY ym
+), mv AS (SELECT m.*, t.t, lag(r) OVER (ORDER BY m.ym) AS p FROM m LEFT JOIN t USING (ym)),
+kv AS (
+  SELECT ym, 'KPI-001' AS kpi_id, r AS value FROM mv
+  UNION ALL SELECT ym, 'KPI-002', CASE WHEN r > 0 THEN gm / r * 100 ELSE 0.0 END FROM mv
+  UNION ALL SELECT ym, 'KPI-003', CASE WHEN coalesce(p, 0) > 0 THEN (r - p) / p * 100 ELSE 0.0 END FROM mv
+  UNION ALL SELECT ym, 'KPI-004', CASE WHEN orders > 0 THEN r / orders ELSE 0.0 END FROM mv
+  UNION ALL SELECT ym, 'KPI-005', CASE WHEN tgt > 0 THEN r / tgt * 100 ELSE 0.0 END FROM mv
+  UNION ALL SELECT ym, 'KPI-006', orders FROM mv
+  UNION ALL SELECT ym, 'KPI-007', dsum / NULLIF(dn, 0) * 100 FROM mv
+  UNION ALL SELECT ym, 'KPI-008', CASE WHEN reps > 0 THEN r / reps ELSE 0.0 END FROM mv
+  UNION ALL SELECT ym, 'KPI-009', customers FROM mv
+  UNION ALL SELECT ym, 'KPI-010', CASE WHEN r > 0 THEN coalesce(t, 0.0) / r * 100 ELSE 0.0 END FROM mv
+)
+SELECT CAST(ym // 100 AS INTEGER) AS year, CAST(ym % 100 AS INTEGER) AS month_number, kv.kpi_id, k.kpi_name,
+       round_even(kv.value * 10000, 0) / 10000 AS value,
+       CASE WHEN k.thresholds IS NULL THEN 'INFO'
+            WHEN v IS NULL THEN 'RED'
+            WHEN """ + _holds("k.thresholds.excellent") + " OR " + _holds("k.thresholds.good") + """ THEN 'GREEN'
+            WHEN """ + _holds("k.thresholds.warning") + """ THEN 'AMBER'
+            ELSE 'RED' END AS rag_status
+FROM (SELECT *, CASE WHEN NOT isnan(value) THEN value END AS v FROM kv) kv
+JOIN kpi_definitions k USING (kpi_id)
+""")

@@ -95,3 +95,17 @@ def test_acquisition_rate_counts_running_totals(spark):
     got = [(r["year"], r["month_number"], r["new_customers"], r["total_customers"], r["acquisition_rate_pct"])
            for r in kpis.kpi_customer_acquisition_rate(star).orderBy("year", "month_number").collect()]
     assert got == [(2024, 5, 2, 2, 100.0), (2024, 7, 1, 3, 33.33)]
+
+
+def test_monthly_scorecard_adds_up_to_the_overall_one(spark):
+    star = small_star(spark, [line(1, "O1", 20250115, "100.00", product=1), line(2, "O2", 20250210, "50.00"),
+                              line(3, "O3", 20250211, "70.00", status="Cancelled"),
+                              line(4, "O4", 20250301, "150.00")])
+    history = kpis.kpi_scorecard_history(star, catalog(spark)).collect()
+    overall = {r["kpi_id"]: r for r in kpis.kpi_scorecard(star, catalog(spark)).collect()}
+    revenue = {(r["year"], r["month_number"]): r["value"] for r in history if r["kpi_id"] == "KPI-001"}
+    assert revenue == {(2025, 1): 100.0, (2025, 2): 50.0, (2025, 3): 150.0}
+    assert sum(revenue.values()) == overall["KPI-001"]["value"]
+    growth = {(r["year"], r["month_number"]): r["value"] for r in history if r["kpi_id"] == "KPI-003"}
+    assert growth[(2025, 1)] == 0.0 and growth[(2025, 3)] == overall["KPI-003"]["value"] == 200.0
+    assert {r["rag_status"] for r in history if r["kpi_id"] == "KPI-010"} == {"INFO"}

@@ -30,6 +30,7 @@ RESTATED = {
     "load_summary": audit_sql.LOAD_SUMMARY_SQL,
     "kpi_scorecard": kpis_sql.KPI_SCORECARD_SQL,
     "kpi_display_values": kpis_sql.KPI_DISPLAY_VALUES_SQL,
+    "kpi_scorecard_history": kpis_sql.KPI_SCORECARD_HISTORY_SQL,
     "kpi_customer_acquisition_rate": kpis_sql.KPI_CUSTOMER_ACQUISITION_RATE_SQL,
     "kpi_revenue_per_headcount": kpis_sql.KPI_REVENUE_PER_HEADCOUNT_SQL,
     "revenue_per_head_by_region": kpis_sql.REVENUE_PER_HEAD_BY_REGION_SQL,
