@@ -72,7 +72,8 @@ def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet")
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise MissingColumnError(f"raw table {name!r} lacks columns {missing}")
-    if fmt != "csv" and all(df.schema[f.name].dataType == f.dataType for f in schema.fields):
+    # Object stores report no modification time for folders (0); those are checked on every read.
+    if fmt != "csv" and version[1] > 0 and all(df.schema[f.name].dataType == f.dataType for f in schema.fields):
         _VERIFIED.add(version)
     cols = []
     for f in schema.fields:
