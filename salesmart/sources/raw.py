@@ -26,15 +26,21 @@ class MissingColumnError(RuntimeError):
     """A raw table lacks a column its declared schema requires."""
 
 
-# Raw tables whose columns were already checked, by path and modification time.
-_VERIFIED: set[tuple[str, int]] = set()
+# Raw tables whose columns were already checked, by path and file version.
+_VERIFIED: set[tuple] = set()
 
 
-def _modification_time(spark: SparkSession, path: str) -> int:
+def _file_version(spark: SparkSession, path: str) -> tuple:
+    """Modification time, total bytes and file count of a table's files.
+
+    Object stores report no time for folders, so the byte and file counts carry
+    the change detection there.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getFileStatus(hpath).getModificationTime())
+    summary = fs.getContentSummary(hpath)
+    return (int(fs.getFileStatus(hpath).getModificationTime()), int(summary.getLength()), int(summary.getFileCount()))
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -60,7 +66,7 @@ def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet")
         # Quoted fields may hold line breaks (padded names), hence multi-line parsing.
         df = spark.read.option("header", True).option("inferSchema", False).option("multiLine", True).csv(path)
     else:
-        version = (path, _modification_time(spark, path))
+        version = (path, *_file_version(spark, path))
         if version in _VERIFIED:
             # Columns already checked for this version of the files: skip reading the footers again.
             return spark.read.schema(schema).parquet(path)
@@ -72,8 +78,7 @@ def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet")
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise MissingColumnError(f"raw table {name!r} lacks columns {missing}")
-    # Object stores report no modification time for folders (0); those are checked on every read.
-    if fmt != "csv" and version[1] > 0 and all(df.schema[f.name].dataType == f.dataType for f in schema.fields):
+    if fmt != "csv" and all(df.schema[f.name].dataType == f.dataType for f in schema.fields):
         _VERIFIED.add(version)
     cols = []
     for f in schema.fields:
