@@ -84,8 +84,13 @@ def run_ingest(spark: SparkSession, source: str, star: Star, area: str, root: st
     return table
 
 
-def touched_keys(batch: DataFrame, table: VersionedTable) -> DataFrame:
-    """The line keys of a batch, checkpointed so they are computed once per batch."""
+def touched_keys(batch: DataFrame, table: VersionedTable) -> DataFrame | None:
+    """The line keys of a batch, checkpointed so they are computed once per batch.
+
+    None for the first batch: with nothing stored yet, every line is new.
+    """
+    if table.state() is None:
+        return None
     return batch.select("sales_key").distinct().checkpoint(eager=True)
 
 
@@ -100,7 +105,13 @@ def fact_stream_ingest(spark: SparkSession, source: str, root: str | None = None
     area = f"stream_ingest/{source_tag(source)}"
     quarantine = OutputStore(spark, f"{area}/quarantine", root)
 
-    def publish_quarantine(current: Star, keys: DataFrame) -> None:
+    def publish_quarantine(current: Star, keys: DataFrame | None) -> None:
+        if keys is None or quarantine.published() is None:
+            rejected = audit.quarantined_lines(current)
+            quarantine.begin("batch")
+            quarantine.write("fact_sales", rejected)
+            quarantine.publish()
+            return
         table = current_lines_table(spark, f"{area}/current", root)
         touched = table.versions().join(keys, "sales_key", "left_semi")
         rejected = audit.quarantined_lines(Star({**star.raw, "fact_sales": touched}, star.catalog))
@@ -124,17 +135,17 @@ def daily_revenue(star: Star) -> DataFrame:
     )
 
 
-def touched_days(batch: DataFrame, table: VersionedTable) -> DataFrame:
+def touched_days(batch: DataFrame, table: VersionedTable) -> DataFrame | None:
     """Order days a batch can change: its own days and the days of the versions it replaces.
 
     One row per day, so the set is bounded by the calendar and safe to broadcast.
+    None for the first batch, when every day is new.
     """
-    days = batch.select("date_key")
     before = table.current()
-    if before is not None:
-        replaced = before.join(batch.select("sales_key").distinct(), "sales_key", "left_semi").select("date_key")
-        days = days.unionByName(replaced)
-    return days.distinct().checkpoint(eager=True)
+    if before is None:
+        return None
+    replaced = before.join(batch.select("sales_key").distinct(), "sales_key", "left_semi").select("date_key")
+    return batch.select("date_key").unionByName(replaced).distinct().checkpoint(eager=True)
 
 
 def revenue_of_days(star: Star, table: VersionedTable, days: DataFrame) -> DataFrame:
@@ -159,7 +170,12 @@ def streaming_daily_revenue(spark: SparkSession, source: str, root: str | None =
     area = f"stream_daily_revenue/{source_tag(source)}"
     out = OutputStore(spark, f"{area}/daily", root)
 
-    def publish_daily(current: Star, days: DataFrame) -> None:
+    def publish_daily(current: Star, days: DataFrame | None) -> None:
+        if days is None or out.published() is None:
+            out.begin("batch")
+            out.write("daily_revenue", daily_revenue(current))
+            out.publish()
+            return
         table = current_lines_table(spark, f"{area}/current", root)
         fresh = revenue_of_days(star, table, days)
         if out.published() is not None:
