@@ -25,21 +25,28 @@ COMPLETE = "_RUN_COMPLETE"
 def work_root(spark: SparkSession, root: str | None = None) -> str:
     """The shared folder for outputs and lineage cuts.
 
-    Uses ``root`` when given, else ``spark.checkpoint.dir`` / the context's
-    checkpoint folder.  Only a local-mode session without one gets a fresh
-    temporary folder, which is then also set as its checkpoint folder.
+    Uses ``root`` when given, else the configured ``spark.checkpoint.dir`` -- the
+    configured folder itself, not the per-application subfolder Spark checkpoints
+    into, so stored state survives into the next application and a restarted job
+    resumes.  Only a local-mode session without one gets a fresh temporary folder,
+    which is then also set as its checkpoint folder.
     """
     if root:
         return root.rstrip("/")
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
     folder = tempfile.mkdtemp(prefix="salesmart-")
     sc.setCheckpointDir(folder)
-    return (sc.getCheckpointDir() or folder).rstrip("/")
+    return folder
 
 
 def source_tag(source: str) -> str:
