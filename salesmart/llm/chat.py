@@ -137,8 +137,10 @@ def read_loss_text(formatted: Column, spans: Column) -> Column:
 def threads(turns: DataFrame) -> DataFrame:
     """Plain conversations (``conv_id, turn, role, text``) as reply trees of one branch each.
 
-    Rows are ordered by turn (null first), then role and text, and each answers the one before.
+    Rows are ordered by turn (null first), then role and text, and each answers the one before;
+    repeated rows are turns of their own.  Rows without ``conv_id`` are left out.
     """
+    turns = turns.filter("conv_id is not null")
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     place = F.row_number().over(order).cast("long")
     return turns.select(F.col("conv_id").alias("tree_id"), place.alias("message_id"), "role", "text").select(

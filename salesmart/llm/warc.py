@@ -55,12 +55,12 @@ FILE_ROWS = 50_000
 def revisits(pages: DataFrame, min_bytes: int = REVISIT_BYTES) -> DataFrame:
     """``page_id, url, html, payload_bytes, payload_digest, refers_to`` for each page.
 
-    Null html counts as empty.  Of pages with equal html of at least ``min_bytes`` bytes, the
+    Null html counts as empty; rows without ``page_id`` are left out.  Of pages with equal html of at least ``min_bytes`` bytes, the
     one with the largest id is stored and the others refer to it; for all else ``refers_to``
     is null.
     """
     body = F.coalesce("html", F.lit(""))
-    pages = pages.select("page_id", "url", body.alias("html"))
+    pages = pages.filter("page_id is not null").select("page_id", "url", body.alias("html"))
     digests = stored(pages.select("page_id", F.octet_length("html").cast("long").alias("payload_bytes"),
                                   F.sha1(F.col("html").cast("binary")).alias("payload_digest"),
                                   F.sha2(F.col("html").cast("binary"), 256).alias("content")), "payload-digests")
