@@ -12,13 +12,14 @@ import hashlib
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from salesmart.llm.storage import stored
 
 DIGEST_COLUMNS = "digest binary, keep_id bigint"
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def text_digest(text: pd.Series) -> pd.Series:
     """SHA-256 of each text in UTF-8 after lower-casing A-Z only; null counts as empty."""
     return text.map(lambda x: hashlib.sha256((x or "").encode("utf-8").lower()).digest())
