@@ -17,18 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from salesmart.llm.vocabulary import Vocabulary
-from salesmart.llm.words import blocks, exact_hash, text_bytes
+from salesmart.llm.words import blocks, exact_hash, spread, text_bytes
 
 #: Text whose distinct pieces are encoded together.
 GROUP_BYTES = 48 << 20
 
 
-def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The indexes ``start, start + 1, ...`` of all ranges, one range after another."""
-    before = np.cumsum(lengths) - lengths
-    return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
-
-
 class PairEncoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary

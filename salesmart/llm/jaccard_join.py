@@ -14,6 +14,7 @@ full shingle sets decide.  Documents with equal sets are one throughout.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,17 +24,17 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.components import components
 from salesmart.llm.storage import stored
-from salesmart.llm.words import blocks, mix, shingles, text_bytes, word_hashes
+from salesmart.llm.words import blocks, mix, shingles, spread, text_bytes, word_hashes
 
-GROUPS = 64
+GROUPS = 256
 KEYS = 16
 #: Points in a node of the R-tree.
 FANOUT = 16
 #: Documents, and shingles, that one task's group holds; larger groups are split into pairs of parts.
 GROUP_DOCS = 4_000
 GROUP_SHINGLES = 8_000_000
-#: A group count that stands for any number from here on.
-MANY = 65_535
+#: Group counts are stored up to this; what is above is known from the number of shingles.
+MOST = 255
 
 
 def similar(overlap: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -50,7 +51,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = [np.append(np.uint64(0), np.cumsum(mix(found + np.uint64(salt)), dtype=np.uint64)) for salt in (1, 2)]
             text = np.repeat(np.arange(len(part)), sizes)
             counts = np.bincount(text * GROUPS + (found >> np.uint64(32)).astype(np.int64) % GROUPS, minlength=len(part) * GROUPS)
-            counts = np.minimum(counts, MANY).astype(np.uint16).reshape(len(part), GROUPS)
+            counts = np.minimum(counts, MOST).astype(np.uint8).reshape(len(part), GROUPS)
             kept = np.arange(len(found)) - bounds[:-1][text] < KEYS
             keys = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.minimum(sizes, KEYS))).astype(np.int32)),
                                             pa.array(found[kept].view(np.int64)))
@@ -62,24 +63,29 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             done += len(part)
 
 
+def shared_at_most(a: np.ndarray, a_above: np.ndarray, b: np.ndarray, b_above: np.ndarray) -> np.ndarray:
+    """Upper bound of the overlap by group counts, and by what these leave out of each set."""
+    return np.minimum(a, b).sum(axis=1, dtype=np.int64) + np.minimum(a_above, b_above)
+
+
 class CountTree:
     """R-tree over count vectors, packed from the leaves up."""
 
-    def __init__(self, counts: np.ndarray, sizes: np.ndarray):
+    def __init__(self, counts: np.ndarray, above: np.ndarray, sizes: np.ndarray):
         # Near copies get close places in this order, and so share nodes.
-        self.order = np.argsort(counts @ np.sqrt(np.arange(1, GROUPS + 1)), kind="stable")
-        self.levels = [(counts[self.order], sizes[self.order])]
+        self.order = np.argsort(counts @ np.sqrt(np.arange(1, GROUPS + 1, dtype=np.float32)), kind="stable")
+        self.levels = [(counts[self.order], above[self.order], sizes[self.order])]
         while len(self.levels[-1][0]) > FANOUT:
-            upper, least = self.levels[-1]
+            upper, most, least = self.levels[-1]
             starts = np.arange(0, len(upper), FANOUT)
-            self.levels.append((np.maximum.reduceat(upper, starts), np.minimum.reduceat(least, starts)))
+            self.levels.append((np.maximum.reduceat(upper, starts), np.maximum.reduceat(most, starts), np.minimum.reduceat(least, starts)))
 
-    def search(self, counts: np.ndarray, size: int) -> np.ndarray:
+    def search(self, counts: np.ndarray, above: int, size: int) -> np.ndarray:
         """The points that may share enough with one of these counts and this size."""
         at = np.arange(len(self.levels[-1][0]))
         for level in range(len(self.levels) - 1, -1, -1):
-            upper, least = self.levels[level]
-            at = at[similar(np.minimum(upper[at], counts).sum(axis=1), least[at] + size)]
+            upper, most, least = self.levels[level]
+            at = at[similar(shared_at_most(upper[at], most[at], counts, above), least[at] + size)]
             if level:
                 at = (at[:, None] * FANOUT + np.arange(FANOUT)).ravel()
                 at = at[at < len(self.levels[level - 1][0])]
@@ -87,17 +93,22 @@ class CountTree:
 
 
 def span(n: int, neighbours: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Edges of a spanning forest; ``neighbours`` finds those of a node among the nodes not yet reached."""
+    """Edges of a spanning forest; ``neighbours`` finds those of a node among the nodes not yet reached.
+
+    Lower numbers go first.  When these are the most central nodes, a large group of copies is
+    reached in a few steps and its other members need no search of their own.
+    """
     open_ = np.ones(n, bool)
     for first in range(n):
         if not open_[first]:
             continue
         open_[first], queue = False, [first]
         while queue and open_.any():
-            node = queue.pop()
+            node = heapq.heappop(queue)
             found = neighbours(node, open_)
             open_[found] = False
-            queue.extend(found.tolist())
+            for other in found.tolist():
+                heapq.heappush(queue, other)
             yield from ((node, other) for other in found.tolist())
 
 
@@ -142,23 +153,25 @@ def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, sizes = table["doc_id"].to_numpy(), table["n_shingles"].to_numpy()
         many = np.repeat(np.diff(starts), np.diff(starts))
         rows = np.flatnonzero(many > 1)
-        counts = np.frombuffer(b"".join(table["counts"].take(pa.array(rows)).to_pylist()), np.uint16)
-        counts = counts.reshape(-1, GROUPS).astype(np.float32)
-        counts[counts == MANY] = np.inf
-        ids, sizes, many = ids[rows], sizes[rows], many[rows]
+        counts = np.frombuffer(b"".join(table["counts"].take(pa.array(rows)).to_pylist()), np.uint8)
+        counts, ids, sizes, many = counts.reshape(-1, GROUPS), ids[rows], sizes[rows], many[rows]
+        above = sizes - counts.sum(axis=1, dtype=np.int64)
         group = np.repeat(np.arange(len(starts) - 1), np.diff(starts))[rows]
         for away in range(1, FANOUT):  # groups that fill no more than one node
             at = np.flatnonzero((group[away:] == group[:-away]) & (many[away:] <= FANOUT))
-            for part in np.array_split(at, len(at) // 100_000 + 1):
-                part = part[similar(np.minimum(counts[part], counts[part + away]).sum(axis=1), sizes[part] + sizes[part + away])]
-                yield _pairs(ids[part], ids[part + away])
+            other = at + away
+            shared = shared_at_most(counts[at], above[at], counts[other], above[other])
+            close = similar(shared, sizes[at] + sizes[other])
+            yield _pairs(ids[at[close]], ids[other[close]])
         large = np.flatnonzero(many > FANOUT)
         for own in np.split(large, np.flatnonzero(np.diff(group[large])) + 1):
             if len(own):
-                points, tree = counts[own], CountTree(counts[own], sizes[own])
+                central = np.minimum(counts[own], counts[own].mean(axis=0).astype(np.uint8) + 1).sum(axis=1) / sizes[own]
+                own = own[np.argsort(-central, kind="stable")]
+                points, tree = counts[own], CountTree(counts[own], above[own], sizes[own])
 
                 def allowed(node: int, open_: np.ndarray) -> np.ndarray:
-                    found = tree.search(points[node], sizes[own[node]])
+                    found = tree.search(points[node], above[own[node]], sizes[own[node]])
                     return found[open_[found]]
 
                 edges = np.array(list(span(len(own), allowed)), np.int64).reshape(-1, 2)
@@ -173,20 +186,20 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = rows["doc_id"].to_numpy()
             parts = [shingles(*word_hashes(*text_bytes(p))) for chunk in rows["text"].chunks for p in blocks(chunk)]
             sizes = np.concatenate([np.diff(bounds) for _, bounds in parts])
-            names, sets = np.unique(np.concatenate([found for found, _ in parts]), return_inverse=True)
-            ends, marked = np.cumsum(sizes), np.zeros(len(names), bool)
-            begins = ends - sizes
+            sets = np.unique(np.concatenate([found for found, _ in parts]), return_inverse=True)[1]
+            begins = np.cumsum(sizes) - sizes
+            central = np.argsort(-np.add.reduceat(np.bincount(sets)[sets], begins) / sizes, kind="stable")
+            sets, ids, sizes = sets[spread(begins[central], sizes[central])], ids[central], sizes[central]
+            begins = np.cumsum(sizes) - sizes
+            # For each shingle the documents that have it.
+            owners = np.repeat(np.arange(len(ids)), sizes)[np.argsort(sets, kind="stable")]
+            many = np.bincount(sets)
+            firsts = np.cumsum(many) - many
 
             def linked(node: int, open_: np.ndarray) -> np.ndarray:
-                own = sets[begins[node]:ends[node]]
-                marked[own] = True
-                at = np.flatnonzero(open_ & (5 * sizes >= 4 * sizes[node]) & (4 * sizes <= 5 * sizes[node]))
-                if len(at) > len(ids) // 4:
-                    overlap = np.add.reduceat(marked[sets].astype(np.int32), begins)[at]
-                else:
-                    overlap = np.array([np.count_nonzero(marked[sets[begins[i]:ends[i]]]) for i in at.tolist()], np.int64)
-                marked[own] = False
-                return at[similar(overlap, sizes[at] + sizes[node])]
+                own = sets[begins[node]:begins[node] + sizes[node]]
+                overlap = np.bincount(owners[spread(firsts[own], many[own])], minlength=len(ids))
+                return np.flatnonzero(open_ & similar(overlap, sizes + sizes[node]))
 
             edges = np.array(list(span(len(ids), linked)), np.int64).reshape(-1, 2)
             yield _pairs(ids[edges[:, 0]], ids[edges[:, 1]])
