@@ -23,7 +23,7 @@ from salesmart.operators import (
     sketches,
 )
 from salesmart.operators.star import Star
-from salesmart.plans import publish, refresh, upsert
+from salesmart.plans import publish, refresh, stages, upsert
 from salesmart.sources.raw import read_raw
 from salesmart.sources.sinks import OutputStore, source_tag, work_root
 from salesmart.streaming import ingest
@@ -195,6 +195,10 @@ def dq_contract(spark: SparkSession, source: str) -> DataFrame:
     return quality.dq_contract(_star(spark, source))
 
 
+def business_key_check(spark: SparkSession, source: str) -> DataFrame:
+    return quality.business_key_check(_star(spark, source))
+
+
 # -- semantic model and dashboards -------------------------------------------------------------
 
 def measures_by_dimension(spark: SparkSession, source: str) -> DataFrame:
@@ -291,6 +295,10 @@ def daily_refresh(spark: SparkSession, source: str, run_date: str | None = None,
     return rows
 
 
+def stage_runs(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    return stages.stage_runs(spark, _star(spark, source, with_catalog=True), f"stages/{source_tag(source)}", root)
+
+
 def kpi_reports_export(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     star = _star(spark, source, with_catalog=True)
     return publish.kpi_reports_export(spark, star, star.catalog, root)

@@ -23,13 +23,13 @@ def reporting_links(employees: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def ancestor_pairs(links: DataFrame, max_iterations: int = 10_000) -> DataFrame:
+def ancestor_pairs(links: DataFrame) -> DataFrame:
     """Every (member, ancestor) pair reachable by following manager links upward."""
     pairs = links.select(F.col("employee_key").alias("member"), F.col("manager_key").alias("ancestor"))
     pairs = pairs.checkpoint()
     frontier = pairs
     up = links.select(F.col("employee_key").alias("ancestor"), F.col("manager_key").alias("next"))
-    for _ in range(max_iterations):
+    while True:
         step = frontier.join(up, "ancestor").select("member", F.col("next").alias("ancestor")).distinct()
         fresh = step.join(pairs, ["member", "ancestor"], "left_anti").checkpoint()
         if fresh.isEmpty():

@@ -20,17 +20,20 @@ ONE = Decimal("1")
 
 
 def price_order_lines(star: Star) -> DataFrame:
-    """Recorded against expected unit price, amount, cost and margin for every clean line."""
+    """Recorded against expected unit price, amount, cost and margin for every clean line.
+
+    Amounts too large for their type are null.
+    """
     prices = star.dim_product.select("product_key", "list_price", "unit_cost")
     lines = star.fact_sales.select("sales_key", "product_key", "quantity", "discount_pct", "sales_amount", "cogs")
     d = F.col("discount_pct")
     half, one = F.lit(HALF), F.lit(ONE)
     q = F.col("quantity").cast("decimal(20,0)")
-    unit = F.round(F.col("list_price") * (one - d * half), 2).cast("decimal(10,2)")
+    unit = F.round(F.col("list_price") * (one - d * half), 2).try_cast("decimal(10,2)")
     priced = lines.join(prices, "product_key", "inner").withColumn("expected_unit_price", unit)
-    amount = F.round(q * F.col("expected_unit_price") * (one - d), 2).cast("decimal(14,2)")
+    amount = F.round(q * F.col("expected_unit_price") * (one - d), 2).try_cast("decimal(14,2)")
     priced = priced.withColumns(
-        {"expected_sales_amount": amount, "expected_cogs": (q * F.col("unit_cost")).cast("decimal(14,2)")}
+        {"expected_sales_amount": amount, "expected_cogs": (q * F.col("unit_cost")).try_cast("decimal(14,2)")}
     )
     return priced.select(
         "sales_key",
@@ -39,6 +42,6 @@ def price_order_lines(star: Star) -> DataFrame:
         "expected_unit_price",
         "expected_sales_amount",
         "expected_cogs",
-        (F.col("expected_sales_amount") - F.col("expected_cogs")).cast("decimal(14,2)").alias("expected_gross_margin"),
+        (F.col("expected_sales_amount") - F.col("expected_cogs")).try_cast("decimal(14,2)").alias("expected_gross_margin"),
         (F.col("sales_amount") == F.col("expected_sales_amount")).alias("price_matches"),
     )

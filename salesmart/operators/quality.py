@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import as_double
+from salesmart.functions.keys import ID_FORMATS, business_id
 from salesmart.functions.parse import parse_decimal, parse_integer
 from salesmart.operators.cleaning import key_match_flags
 from salesmart.operators.star import Star
@@ -25,27 +26,24 @@ REPORT_SCHEMA = "check_name string, table_name string, passed boolean, message s
 
 @dataclass(frozen=True)
 class Check:
-    """One rule: an aggregate counting failures and the message shown when it fails.
+    """One rule: an aggregate counting failures.
 
-    ``message`` is a format with one ``%d`` for the failing count; ``detail`` is an
-    optional extra aggregate that replaces the formatted message.
+    The report names the rule and the count when it fails.
     """
 
     name: str
     failing: Column
-    message: str
     severity: str = "ERROR"
-    detail: Column | None = None
 
 
 def not_null(col: str) -> Check:
-    return Check(f"no_nulls.{col}", F.count_if(F.col(col).isNull()), f"%d null values in column '{col}'")
+    return Check(f"no_nulls.{col}", F.count_if(F.col(col).isNull()))
 
 
 def unique_key(col: str) -> Check:
     # Repeated values beyond the first; repeated nulls are duplicates too.
     dups = F.count("*") - F.count_distinct(col) - F.max(F.col(col).isNull().cast("int"))
-    return Check(f"no_duplicate_pk.{col}", F.coalesce(dups, F.lit(0)), f"%d duplicate values in PK '{col}'")
+    return Check(f"no_duplicate_pk.{col}", F.coalesce(dups, F.lit(0)))
 
 
 def _label(v) -> str:
@@ -60,32 +58,28 @@ def value_range(col: str, lo=None, hi=None, severity: str = "ERROR") -> Check:
         bad = bad | (c < F.lit(lo))
     if hi is not None:
         bad = bad | (c > F.lit(hi))
-    return Check(f"range.{col} in {label}", F.count_if(bad), f"%d values outside range {label}", severity)
+    return Check(f"range.{col} in {label}", F.count_if(bad), severity)
 
 
 def foreign_key(col: str, ref_table: str) -> Check:
-    return Check(f"fk.{col} → {ref_table}.{col}", F.count_if(~F.col(f"__ok_{col}")),
-                 f"%d orphan FK values (no match in {ref_table}.{col})")
+    return Check(f"fk.{col} → {ref_table}.{col}", F.count_if(~F.col(f"__ok_{col}")))
 
 
-def allowed_rows(name: str, col: str, values: list[str], what: str, severity: str = "ERROR") -> Check:
+def allowed_rows(name: str, col: str, values: list[str], severity: str = "ERROR") -> Check:
     c = F.col(col)
-    return Check(name, F.count_if(c.isNull() | ~c.isin(values)), f"%d rows with invalid {what}", severity)
+    return Check(name, F.count_if(c.isNull() | ~c.isin(values)), severity)
 
 
-def compare(name: str, failing: Column, message: str, severity: str = "WARNING") -> Check:
-    return Check(name, F.count_if(failing), message, severity)
+def compare(name: str, failing: Column, severity: str = "WARNING") -> Check:
+    return Check(name, F.count_if(failing), severity)
 
 
 def _quarter_check() -> Check:
     bad = F.when(~F.col("quarter").isin(QUARTERS), F.col("quarter"))
-    values = F.array_sort(F.collect_set(bad))
-    listed = F.concat(F.lit("Invalid quarter values: ["),
-                      F.array_join(F.transform(values, lambda v: F.concat(F.lit("'"), v, F.lit("'"))), ", "),
-                      F.lit("]"))
+    values = F.collect_set(bad)
     # Distinct invalid values; the calendar is small, so the set is bounded.
-    count = F.size(values) + F.max(F.col("quarter").isNull().cast("int"))
-    return Check("valid_quarter_values", count, "", detail=listed)
+    count = F.size(values) + F.coalesce(F.max(F.col("quarter").isNull().cast("int")), F.lit(0))
+    return Check("valid_quarter_values", count)
 
 
 def star_checks() -> dict[str, list[Check]]:
@@ -104,13 +98,12 @@ def star_checks() -> dict[str, list[Check]]:
             unique_key("product_key"),
             value_range("unit_cost", 0, None),
             value_range("list_price", 0, None),
-            compare("list_price >= unit_cost", F.col("list_price") < F.col("unit_cost"),
-                    "%d products where list_price < unit_cost"),
+            compare("list_price >= unit_cost", F.col("list_price") < F.col("unit_cost")),
         ],
         "dim_customer": [
             *[not_null(c) for c in ["customer_key", "customer_id", "customer_name", "segment"]],
             unique_key("customer_key"),
-            allowed_rows("valid_segment_values", "segment", SEGMENTS, "segment values", "WARNING"),
+            allowed_rows("valid_segment_values", "segment", SEGMENTS, "WARNING"),
         ],
         "dim_employee": [
             *[not_null(c) for c in ["employee_key", "employee_id", "full_name", "department"]],
@@ -130,9 +123,8 @@ def star_checks() -> dict[str, list[Check]]:
             value_range("discount_pct", 0, 1.0),
             value_range("sales_amount", 0, None),
             value_range("cogs", 0, None),
-            compare("gross_margin <= sales_amount", F.col("gross_margin") > F.col("sales_amount"),
-                    "%d rows where gross_margin > sales_amount"),
-            allowed_rows("valid_order_status", "order_status", ORDER_STATUSES, "order_status"),
+            compare("gross_margin <= sales_amount", F.col("gross_margin") > F.col("sales_amount")),
+            allowed_rows("valid_order_status", "order_status", ORDER_STATUSES),
         ],
     }
 
@@ -142,18 +134,15 @@ def run_checks(df: DataFrame, table: str, checks: list[Check]) -> DataFrame:
     aggs = []
     for i, c in enumerate(checks):
         aggs.append(c.failing.cast("bigint").alias(f"c{i}"))
-        if c.detail is not None:
-            aggs.append(c.detail.alias(f"d{i}"))
     counts = df.agg(*aggs)
     entries = []
     for i, c in enumerate(checks):
         n = F.col(f"c{i}")
-        failed_text = F.col(f"d{i}") if c.detail is not None else F.format_string(c.message, n)
         entries.append(F.struct(
             F.lit(c.name).alias("check_name"),
             F.lit(table).alias("table_name"),
             (n == 0).alias("passed"),
-            F.when(n == 0, F.lit("OK")).otherwise(failed_text).alias("message"),
+            F.when(n == 0, F.lit("OK")).otherwise(F.concat(n.cast("string"), F.lit(f" failing: {c.name}"))).alias("message"),
             F.lit(c.severity).alias("severity"),
             n.alias("row_count"),
         ))
@@ -348,7 +337,7 @@ def dq_contract(star: Star) -> DataFrame:
         pk = PRIMARY_KEYS[table]
         if pk in usable[table]:
             checks.append(("unique", f"unique.{pk}",
-                           F.count("*") - F.count_distinct(pk) - F.max(F.col(pk).isNull().cast("int"))))
+                           F.count("*") - F.count_distinct(pk) - F.coalesce(F.max(F.col(pk).isNull().cast("int")), F.lit(0))))
         for col, lo, hi in CONTRACT_RANGES.get(table, []):
             if col in usable[table]:
                 bad = F.lit(False)
@@ -379,3 +368,28 @@ def dq_contract(star: Star) -> DataFrame:
             F.lit(table).alias("table_name"), "e.rule", "e.check_name",
             (F.col("e.failing_rows") == 0).alias("passed"), "e.failing_rows"))
     return _rows(*parts)
+
+
+def business_key_check(star: Star) -> DataFrame:
+    """Cleaned records whose business id is not the standard form of their key.
+
+    An order line's key is its order's number times 100 plus the line number, so the line
+    number is checked too.  Null ids and line numbers count as different.
+    """
+    key = F.col("sales_key")
+    parts = [
+        star.table(table).select(
+            F.lit(table).alias("table_name"), F.col(key_col).alias("record_key"), F.col(id_col).alias("found_id"),
+            business_id(key_col, *ID_FORMATS[id_col]).alias("expected_id"),
+            F.lit(None).cast("int").alias("found_line"), F.lit(None).cast("int").alias("expected_line"))
+        for table, key_col, id_col in (("dim_product", "product_key", "product_id"), ("dim_customer", "customer_key", "customer_id"),
+                                       ("dim_employee", "employee_key", "employee_id"))
+    ]
+    parts.append(star.fact_sales.select(
+        F.lit("fact_sales").alias("table_name"), key.alias("record_key"), F.col("order_id").alias("found_id"),
+        business_id(F.expr("sales_key div 100"), *ID_FORMATS["order_id"]).alias("expected_id"),
+        F.col("line_number").cast("int").alias("found_line"), (key % 100).cast("int").alias("expected_line")))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows.filter(~F.col("found_id").eqNullSafe(F.col("expected_id")) | ~F.col("found_line").eqNullSafe(F.col("expected_line")))

@@ -5,23 +5,20 @@ from salesmart.operators.kpis_sql import _KPI_VALUES_CTES
 from salesmart.operators.reports_sql import REGIONAL_PERFORMANCE_SQL, _MONTHLY_CTES
 
 
-def _check(table: str, name: str, count_sql: str, message: str, severity: str = "ERROR") -> str:
+def _check(table: str, name: str, count_sql: str, severity: str = "ERROR") -> str:
     name_sql = name.replace("'", "''")
-    msg = message.replace("'", "''")
     return (f"SELECT '{name_sql}' AS check_name, '{table}' AS table_name, n = 0 AS passed, "
-            f"CASE WHEN n = 0 THEN 'OK' ELSE replace('{msg}', '%d', CAST(n AS VARCHAR)) END AS message, "
+            f"CASE WHEN n = 0 THEN 'OK' ELSE n || ' failing: {name_sql}' END AS message, "
             f"'{severity}' AS severity, n AS row_count FROM (SELECT CAST(({count_sql}) AS BIGINT) AS n)")
 
 
 def _nn(table: str, src: str, col: str) -> str:
-    return _check(table, f"no_nulls.{col}", f"SELECT count(*) FROM {src} WHERE {col} IS NULL",
-                  f"%d null values in column '{col}'")
+    return _check(table, f"no_nulls.{col}", f"SELECT count(*) FROM {src} WHERE {col} IS NULL")
 
 
 def _pk(table: str, src: str, col: str) -> str:
     return _check(table, f"no_duplicate_pk.{col}",
-                  f"SELECT count(*) - count(DISTINCT {col}) - max(CASE WHEN {col} IS NULL THEN 1 ELSE 0 END) FROM {src}",
-                  f"%d duplicate values in PK '{col}'")
+                  f"SELECT count(*) - count(DISTINCT {col}) - max(CASE WHEN {col} IS NULL THEN 1 ELSE 0 END) FROM {src}")
 
 
 def _rng(table: str, src: str, col: str, lo, hi) -> str:
@@ -31,21 +28,16 @@ def _rng(table: str, src: str, col: str, lo, hi) -> str:
         conds.append(f"{col} < {lo}")
     if hi is not None:
         conds.append(f"{col} > {hi}")
-    return _check(table, f"range.{col} in {label}", f"SELECT count(*) FROM {src} WHERE {' OR '.join(conds)}",
-                  f"%d values outside range {label}")
+    return _check(table, f"range.{col} in {label}", f"SELECT count(*) FROM {src} WHERE {' OR '.join(conds)}")
 
 
 def _fk(col: str, dim: str) -> str:
     return _check("fact_sales", f"fk.{col} → {dim}.{col}",
-                  f"SELECT count(*) FROM c_fact_sales WHERE {col} IS NULL OR {col} NOT IN (SELECT {col} FROM c_{dim})",
-                  f"%d orphan FK values (no match in {dim}.{col})")
+                  f"SELECT count(*) FROM c_fact_sales WHERE {col} IS NULL OR {col} NOT IN (SELECT {col} FROM c_{dim})")
 
 
-_QUARTER = """SELECT 'valid_quarter_values', 'dim_date', n = 0, CASE WHEN n = 0 THEN 'OK' ELSE
-  'Invalid quarter values: [' || array_to_string(list_transform(vals, lambda v: '''' || v || ''''), ', ') || ']' END,
-  'ERROR', n
-FROM (SELECT CAST(count(DISTINCT quarter) AS BIGINT) AS n, list_sort(list(DISTINCT quarter)) AS vals
-      FROM c_dim_date WHERE quarter NOT IN ('Q1', 'Q2', 'Q3', 'Q4'))"""
+_QUARTER = _check("dim_date", "valid_quarter_values", "SELECT count(DISTINCT quarter) FROM c_dim_date "
+                  "WHERE quarter NOT IN ('Q1', 'Q2', 'Q3', 'Q4')")
 
 VALIDATE_STAR_SELECT = "\nUNION ALL\n".join(
     [_nn("dim_date", "c_dim_date", c) for c in ["date_key", "full_date", "year", "month_number"]]
@@ -60,14 +52,12 @@ VALIDATE_STAR_SELECT = "\nUNION ALL\n".join(
        _rng("dim_product", "c_dim_product", "unit_cost", 0, None),
        _rng("dim_product", "c_dim_product", "list_price", 0, None),
        _check("dim_product", "list_price >= unit_cost",
-              "SELECT count(*) FROM c_dim_product WHERE list_price < unit_cost",
-              "%d products where list_price < unit_cost", "WARNING")]
+              "SELECT count(*) FROM c_dim_product WHERE list_price < unit_cost", "WARNING")]
     + [_nn("dim_customer", "c_dim_customer", c) for c in ["customer_key", "customer_id", "customer_name", "segment"]]
     + [_pk("dim_customer", "c_dim_customer", "customer_key"),
        _check("dim_customer", "valid_segment_values",
               "SELECT count(*) FROM c_dim_customer WHERE segment IS NULL OR segment NOT IN "
-              "('Enterprise', 'Mid-Market', 'SMB', 'Startup')",
-              "%d rows with invalid segment values", "WARNING")]
+              "('Enterprise', 'Mid-Market', 'SMB', 'Startup')", "WARNING")]
     + [_nn("dim_employee", "c_dim_employee", c) for c in ["employee_key", "employee_id", "full_name", "department"]]
     + [_pk("dim_employee", "c_dim_employee", "employee_key")]
     + [_nn("dim_region", "c_dim_region", c) for c in ["region_key", "country", "region", "city", "currency"]]
@@ -85,12 +75,10 @@ VALIDATE_STAR_SELECT = "\nUNION ALL\n".join(
        _rng("fact_sales", "c_fact_sales", "sales_amount", 0, None),
        _rng("fact_sales", "c_fact_sales", "cogs", 0, None),
        _check("fact_sales", "gross_margin <= sales_amount",
-              "SELECT count(*) FROM c_fact_sales WHERE gross_margin > sales_amount",
-              "%d rows where gross_margin > sales_amount", "WARNING"),
+              "SELECT count(*) FROM c_fact_sales WHERE gross_margin > sales_amount", "WARNING"),
        _check("fact_sales", "valid_order_status",
               "SELECT count(*) FROM c_fact_sales WHERE order_status IS NULL OR order_status NOT IN "
-              "('Open', 'Confirmed', 'Shipped', 'Delivered', 'Cancelled')",
-              "%d rows with invalid order_status")]
+              "('Open', 'Confirmed', 'Shipped', 'Delivered', 'Cancelled')")]
 )
 
 VALIDATE_STAR_SQL = with_clean_star(VALIDATE_STAR_SELECT)

@@ -22,10 +22,6 @@ from salesmart.schemas import DIMENSIONS, STAR_TABLES
 from salesmart.sources.sinks import OutputStore
 
 
-class GateClosed(RuntimeError):
-    """Raised by callers that must stop when an ERROR-severity check failed."""
-
-
 def counts_of(store: OutputStore, names: list[str], label: str, run_dir: str | None = None) -> DataFrame:
     """``(label, rows_written)`` per dataset, counted from the written files."""
     base = run_dir or store.run_dir
@@ -49,6 +45,7 @@ def write_clean_star(star: Star, store: OutputStore, prefix: str = "") -> Star:
     clean = Star.from_clean({**written_dims, "fact_sales": store.read_unpublished(prefix + "fact_sales")},
                             star.catalog)
     clean.raw = star.raw
+    clean.materialized = True
     return clean
 
 
@@ -175,7 +172,8 @@ def fact_partitioned_write(spark: SparkSession, star: Star, root: str | None = N
     # No fixed partition count: adaptive execution sizes the range partitions from the data.
     laid_out = fact.repartitionByRange("date_key", "product_key", "customer_key")
     store.write("fact_sales", laid_out, partition_by=["year_month"],
-                sort_within=["date_key", "product_key", "customer_key"])
+                # The partition column comes first, else the writer sorts by it alone and loses the order.
+                sort_within=["year_month", "date_key", "product_key", "customer_key"])
     store.publish({"stage": "layout"})
     written = store.read("fact_sales")
     return written.groupBy("year_month").agg(F.count("*").alias("line_count"))

@@ -65,8 +65,11 @@ class VersionedTable:
         state = self.state()
         return None if state is None else self._read(state.get("base"), state.get("deltas", []))
 
-    def merge(self, updates: DataFrame, last_batch) -> None:
-        """Merge ``updates`` and commit them as containing batches up to ``last_batch``."""
+    def merge(self, updates: DataFrame, last_batch, applied: dict[str, int] | None = None) -> None:
+        """Merge ``updates`` and commit them as containing batches up to ``last_batch``.
+
+        ``applied`` is stored with the commit: the number of rows of each batch merged so far.
+        """
         state = self.state() or {}
         base, deltas = state.get("base"), list(state.get("deltas", []))
         run = self.store.begin("merge")
@@ -78,25 +81,29 @@ class VersionedTable:
         else:
             self.store.write("delta", first_per_key(updates, [self.key], self.order()))
             deltas.append(f"{run}/delta")
-        self.store.publish({"last_batch": last_batch, "base": base, "deltas": deltas})
+        self.store.publish({"last_batch": last_batch, "base": base, "deltas": deltas,
+                            "applied": state.get("applied", {}) if applied is None else applied})
 
 
 def apply_batches(table: VersionedTable, rows: DataFrame, batch_of: Column, batches_per_commit: int | None = None,
                   ) -> DataFrame:
-    """Apply the batches of ``rows`` (labelled by ``batch_of``) after the last committed one, in order.
+    """Apply the batches of ``rows`` (labelled by ``batch_of``) that are new or have grown, in order.
 
-    Batch labels are read to the driver to plan the commits; they are calendar
-    days, so their number is bounded by the days covered, not by the row count.
+    A commit stores how many rows of each batch it contains.  So rows that land later on a
+    committed day, or are dated before it, are merged by the next run; merging the rest of
+    their day again changes nothing.  The labels and counts read to the driver are one per
+    calendar day.
     """
-    labelled = rows.withColumn("__batch", batch_of)
-    done = table.last_batch()
-    pending = labelled if done is None else labelled.filter(F.col("__batch") > F.lit(done))
-    labels = sorted(r["__batch"] for r in pending.select("__batch").distinct().collect())
+    labelled = rows.withColumn("__batch", F.coalesce(batch_of, F.lit("")))
+    applied = dict((table.state() or {}).get("applied", {}))
+    landed = {r["__batch"]: r["count"] for r in labelled.groupBy("__batch").count().collect()}
+    labels = sorted(b for b, n in landed.items() if applied.get(b) != n)
     step = batches_per_commit or max(len(labels), 1)
     for i in range(0, len(labels), step):
         chunk = labels[i:i + step]
-        batch = pending.filter(F.col("__batch").isin(chunk)).drop("__batch")
-        table.merge(batch, chunk[-1])
+        batch = labelled.filter(F.col("__batch").isin(chunk)).drop("__batch")
+        applied |= {b: landed[b] for b in chunk}
+        table.merge(batch, max(applied), applied)
     out = table.current()
     return out if out is not None else rows.limit(0)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from salesmart.operators import audit, cleaning
 from salesmart.operators.star import Star
 from salesmart.plans.upsert import VersionedTable
-from salesmart.schemas import RAW_SCHEMAS
+from salesmart.schemas import DIMENSIONS, RAW_SCHEMAS
 from salesmart.sources.raw import table_path
 from salesmart.sources.sinks import OutputStore, source_tag, work_root
 
@@ -52,10 +52,10 @@ def current_lines_table(spark: SparkSession, area: str, root: str | None) -> Ver
 def run_ingest(spark: SparkSession, source: str, star: Star, area: str, root: str | None = None,
                on_commit=None, files_per_trigger: int = 1, every_seconds: int | None = None,
                timeout_seconds: int | None = None, before_merge=None) -> VersionedTable:
-    """Ingest the landing stream into the current-version table; ``on_commit(star)`` runs after each batch.
+    """Ingest the landing stream into the current-version table.
 
-    ``before_merge(batch, table)`` sees each batch before it is merged and returns
-    what ``on_commit`` needs as a second argument.  By default the stream drains
+    ``before_merge(batch, table)`` sees each batch before it is merged, and
+    ``on_commit(star, context, batch_id)`` gets its result afterwards.  By default the stream drains
     what has landed and stops (a scheduled run); with ``every_seconds`` it keeps
     running with a processing-time trigger until ``timeout_seconds`` pass.
     """
@@ -69,8 +69,7 @@ def run_ingest(spark: SparkSession, source: str, star: Star, area: str, root: st
         context = before_merge(batch, table) if before_merge is not None else None
         table.merge(batch, batch_id)
         if on_commit is not None:
-            current = Star({**star.raw, "fact_sales": table.current()}, star.catalog)
-            on_commit(current, context) if before_merge is not None else on_commit(current)
+            on_commit(Star({**star.raw, "fact_sales": table.current()}, star.catalog), context, batch_id)
 
     writer = landing_stream(spark, source, files_per_trigger).writeStream.foreachBatch(merge_batch).option(
         "checkpointLocation", checkpoint)
@@ -84,6 +83,46 @@ def run_ingest(spark: SparkSession, source: str, star: Star, area: str, root: st
     return table
 
 
+def dimension_state(star: Star) -> dict[str, str]:
+    """Row count and checksum of each raw dimension, to notice any change between runs."""
+    parts = [star.raw[name].select(F.lit(name).alias("name"), F.xxhash64(*star.raw[name].columns).alias("h"))
+             for name in DIMENSIONS]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    sums = rows.groupBy("name").agg(F.count("*").alias("n"), F.sum(F.col("h").cast("decimal(38,0)")).alias("h"))
+    return {r["name"]: f"{r['n']}:{r['h']}" for r in sums.collect()}
+
+
+class DerivedOutput:
+    """A dataset kept up to date with the current lines, one published version per micro-batch.
+
+    Each version names the last batch it covers and the dimensions it was computed with.  An
+    update in part is only made on a version of the batch just before and of the same
+    dimensions; after a stop between merge and output, or a change of a dimension, everything
+    is computed anew.
+    """
+
+    def __init__(self, spark: SparkSession, area: str, name: str, star: Star, root: str | None):
+        self.store, self.name, self.star = OutputStore(spark, area, root), name, star
+        self.dimensions = dimension_state(star)
+
+    def covers(self, batch_id: int) -> bool:
+        last = self.store.published() or {}
+        return last.get("through") == batch_id and last.get("dimensions") == self.dimensions
+
+    def publish(self, df: DataFrame, batch_id: int) -> None:
+        self.store.begin("batch")
+        self.store.write(self.name, df)
+        self.store.publish({"through": batch_id, "dimensions": self.dimensions})
+
+    def catch_up(self, table: VersionedTable, compute) -> DataFrame:
+        """The dataset for all merged batches, computed whole unless the last version covers them."""
+        if table.state() is not None and not self.covers(table.last_batch()):
+            self.publish(compute(Star({**self.star.raw, "fact_sales": table.current()}, self.star.catalog)), table.last_batch())
+        return self.store.read(self.name)
+
+
 def touched_keys(batch: DataFrame, table: VersionedTable) -> DataFrame | None:
     """The line keys of a batch, checkpointed so they are computed once per batch.
 
@@ -97,32 +136,26 @@ def touched_keys(batch: DataFrame, table: VersionedTable) -> DataFrame | None:
 def fact_stream_ingest(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     """Clean fact after streaming every landed line, with rejected lines quarantined per batch.
 
-    A line's reject reason changes only when a new version of it lands (the
-    dimensions are fixed for the run), so each batch re-classifies just the lines
-    it touches and carries the other quarantined rows over.
+    While the dimensions stay the same, a line's reject reason changes only when a
+    new version of it lands, so each batch re-classifies just the lines it touches
+    and carries the other quarantined rows over.
     """
     star = Star.from_folder(spark, source)
     area = f"stream_ingest/{source_tag(source)}"
-    quarantine = OutputStore(spark, f"{area}/quarantine", root)
-
-    def publish_quarantine(current: Star, keys: DataFrame | None) -> None:
-        if keys is None or quarantine.published() is None:
-            rejected = audit.quarantined_lines(current)
-            quarantine.begin("batch")
-            quarantine.write("fact_sales", rejected)
-            quarantine.publish()
+    quarantine = DerivedOutput(spark, f"{area}/quarantine", "fact_sales", star, root)
+
+    def publish_quarantine(current: Star, keys: DataFrame | None, batch_id: int) -> None:
+        if keys is None or not quarantine.covers(batch_id - 1):
+            quarantine.publish(audit.quarantined_lines(current), batch_id)
             return
         table = current_lines_table(spark, f"{area}/current", root)
         touched = table.versions().join(keys, "sales_key", "left_semi")
         rejected = audit.quarantined_lines(Star({**star.raw, "fact_sales": touched}, star.catalog))
-        if quarantine.published() is not None:
-            kept = quarantine.read("fact_sales").join(keys, "sales_key", "left_anti")
-            rejected = kept.unionByName(rejected)
-        quarantine.begin("batch")
-        quarantine.write("fact_sales", rejected)
-        quarantine.publish()
+        kept = quarantine.store.read("fact_sales").join(keys, "sales_key", "left_anti")
+        quarantine.publish(kept.unionByName(rejected), batch_id)
 
     table = run_ingest(spark, source, star, area, root, publish_quarantine, before_merge=touched_keys)
+    quarantine.catch_up(table, audit.quarantined_lines)
     return cleaning.clean_fact_sales(table.current(), star.dimensions(), star.broadcastable)
 
 
@@ -168,22 +201,16 @@ def streaming_daily_revenue(spark: SparkSession, source: str, root: str | None =
     """
     star = Star.from_folder(spark, source)
     area = f"stream_daily_revenue/{source_tag(source)}"
-    out = OutputStore(spark, f"{area}/daily", root)
+    out = DerivedOutput(spark, f"{area}/daily", "daily_revenue", star, root)
 
-    def publish_daily(current: Star, days: DataFrame | None) -> None:
-        if days is None or out.published() is None:
-            out.begin("batch")
-            out.write("daily_revenue", daily_revenue(current))
-            out.publish()
+    def publish_daily(current: Star, days: DataFrame | None, batch_id: int) -> None:
+        if days is None or not out.covers(batch_id - 1):
+            out.publish(daily_revenue(current), batch_id)
             return
         table = current_lines_table(spark, f"{area}/current", root)
         fresh = revenue_of_days(star, table, days)
-        if out.published() is not None:
-            kept = out.read("daily_revenue").join(F.broadcast(days), "date_key", "left_anti")
-            fresh = kept.unionByName(fresh)
-        out.begin("batch")
-        out.write("daily_revenue", fresh)
-        out.publish()
-
-    run_ingest(spark, source, star, area, root, publish_daily, before_merge=touched_days)
-    return out.read("daily_revenue")
+        kept = out.store.read("daily_revenue").join(F.broadcast(days), "date_key", "left_anti")
+        out.publish(kept.unionByName(fresh), batch_id)
+
+    table = run_ingest(spark, source, star, area, root, publish_daily, before_merge=touched_days)
+    return out.catch_up(table, daily_revenue)

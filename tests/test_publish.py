@@ -95,3 +95,18 @@ def test_pointer_names_sort_in_publish_order(spark):
         store.write("t", spark.range(i + 1))
         runs.append(store.publish({"at": dt.datetime(2025, 1, 1).isoformat()}))
     assert store.published()["run_dir"] == runs[-1] and store.read("t").count() == 3
+
+
+def test_files_of_the_month_layout_are_in_lookup_order(spark):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    root = tempfile.mkdtemp(prefix="run-")
+    days = [f"2025-0{1 + i % 3}-{10 + i % 9}" for i in range(27)]
+    rows = [line(i, f"O{i}", int(days[i * 7 % 27].replace("-", "")), "1.00") for i in range(300)]
+    publish.fact_partitioned_write(spark, small_star(spark, rows, days=sorted(set(days))), root)
+    files = glob.glob(f"{root}/fact_by_month/**/*.parquet", recursive=True)
+    keys = [pq.ParquetFile(f).read(["date_key", "product_key", "customer_key"]).to_pylist() for f in files]
+    assert sum(map(len, keys)) == 300
+    assert all([tuple(r.values()) for r in k] == sorted(tuple(r.values()) for r in k) for k in keys)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from salesmart.operators import quality
+from salesmart.operators.star import Star
 from tests.builders import calendar_rows, line, small_star
 
 
@@ -45,8 +46,8 @@ def test_each_kind_of_check_fails(spark):
         ("fact_sales", "gross_margin <= sales_amount"),
         ("fact_sales", "valid_order_status"),
     }
-    assert rows[("dim_date", "valid_quarter_values")]["message"] == "Invalid quarter values: ['Q5']"
-    assert rows[("fact_sales", "valid_order_status")]["message"] == "1 rows with invalid order_status"
+    assert rows[("dim_date", "valid_quarter_values")]["message"] == "1 failing: valid_quarter_values"
+    assert rows[("fact_sales", "valid_order_status")]["message"] == "1 failing: valid_order_status"
     gate = quality.dq_gate(quality.validate_star(star)).first()
     assert (gate["total_checks"], gate["failed_errors"], gate["failed_warnings"], gate["gate_passed"]) == (
         60, 6, 3, False)
@@ -85,3 +86,10 @@ def test_contract_reports_employee_region_link(spark):
     link = rows[("dim_employee", "fk.region_key -> dim_region.region_key")]
     assert (link["passed"], link["failing_rows"]) == (False, 1)
     assert rows[("fact_sales", "column.sales_key bigint")]["passed"]
+
+
+def test_an_empty_calendar_gives_sixty_defined_results(spark):
+    star = small_star(spark, [])
+    empty = Star({**star.raw, "dim_date": star.raw["dim_date"].limit(0)}, star.catalog)
+    rows = quality.validate_star(empty).collect()
+    assert len(rows) == 60 and all(r["passed"] is not None and r["row_count"] is not None for r in rows)

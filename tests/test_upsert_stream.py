@@ -139,3 +139,48 @@ def test_daily_revenue_follows_lines_that_move_days_or_get_cancelled(spark, tmp_
     assert sorted(tuple(r) for r in got.collect()) == [(20250116, 35.0, 2, 1), (20250117, 11.0, 1, 1)]
     expected = ingest.daily_revenue(star)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_rows_landing_on_or_before_a_committed_day_are_merged(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    first = [line(1, "O1", 20250115, "10.00", ingested=day(3))]
+    later = [line(1, "O1", 20250115, "11.00", updated=day(3), ingested=day(3) + dt.timedelta(hours=5)),
+             line(2, "O2", 20250115, "2.00", ingested=day(3) + dt.timedelta(hours=5)),
+             line(3, "O3", 20250115, "3.00", ingested=day(1))]
+    upsert.fact_sales_upsert(spark, raw(spark, "fact_sales", first), root)
+    out = upsert.fact_sales_upsert(spark, raw(spark, "fact_sales", first + later), root)
+    assert current(out) == {1: "11.00", 2: "2.00", 3: "3.00"}
+
+
+def test_streams_recover_from_a_stop_before_the_output_and_from_late_dimensions(spark, tmp_path, monkeypatch):
+    landing, root = tmp_path / "landing", tempfile.mkdtemp(prefix="run-")
+    lines = [line(1, "O1", 20250115, "10.00", ingested=day(0)), line(2, "O2", 20250116, "20.00", product=2, ingested=day(0))]
+    star = small_star(spark, lines)
+    for name in ["dim_date", "dim_product", "dim_customer", "dim_employee", "dim_region"]:
+        star.raw[name].write.parquet(str(landing / f"{name}.parquet"))
+    raw(spark, "fact_sales", lines).coalesce(1).write.parquet(str(landing / "fact_sales"))
+
+    def stop(*_):
+        raise RuntimeError("stopped between merge and output")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ingest.DerivedOutput, "publish", stop)
+        for job in (ingest.streaming_daily_revenue, ingest.fact_stream_ingest):
+            try:
+                job(spark, str(landing), root)
+            except Exception as error:
+                assert "stopped between" in str(error)
+
+    def revenue():
+        return sorted((r["date_key"], r["revenue"]) for r in ingest.streaming_daily_revenue(spark, str(landing), root).collect())
+
+    def quarantined():
+        ingest.fact_stream_ingest(spark, str(landing), root)
+        store = OutputStore(spark, f"stream_ingest/{source_tag(str(landing))}/quarantine", root)
+        return sorted(r["sales_key"] for r in store.read("fact_sales").collect())
+
+    assert revenue() == [(20250115, 10.0)] and quarantined() == [2]
+    late = star.raw["dim_product"].selectExpr("2L AS product_key", "* EXCEPT (product_key)")
+    late.write.mode("append").parquet(str(landing / "dim_product.parquet"))
+    spark.catalog.refreshByPath(str(landing))
+    assert revenue() == [(20250115, 10.0), (20250116, 20.0)] and quarantined() == []
