@@ -56,16 +56,23 @@ def letter_sequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, len
 
 
 class Table:
-    """A number by 64-bit hash."""
+    """A number by 64-bit hash: sorted hashes, and where those with the same leading bits begin."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         order = np.argsort(keys)
         self.keys = np.append(keys[order], np.uint64(2**64 - 1))
         self.values = np.append(values[order], 0).astype(np.float32)
+        bits = len(self.keys).bit_length()
+        self.shift = np.uint64(64 - bits)
+        self.firsts = np.searchsorted(self.keys, np.arange(2**bits, dtype=np.uint64) << self.shift)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of ``keys`` and whether each is there."""
-        at = np.searchsorted(self.keys, keys)
+        at = self.firsts[keys >> self.shift]
+        short = np.flatnonzero(self.keys[at] < keys)
+        while len(short):
+            at[short] += 1
+            short = short[self.keys[at[short]] < keys[short]]
         return self.values[at], self.keys[at] == keys
 
 
