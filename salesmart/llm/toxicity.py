@@ -2,9 +2,9 @@
 
 The models spell words letter by letter: each byte is predicted from the five before it in its
 word, by the counts of the class.  What these do not know is left to one backoff that both
-classes share: in how many different contexts the shorter sequence occurs.  So a rare
-expression costs both models the same, while an insult gives itself away by its stem even in a
-form that never occurred in training.
+classes share: in how many different contexts the shorter sequence occurs in all documents,
+labelled or not.  So a rare expression costs both models the same, while an insult gives itself
+away by its stem even in a form that never occurred in training.
 
 An expression counts for a text by how much its log-likelihood ratio exceeds ``MARGIN``; their
 sum by the number of words, put through a logistic curve fitted on texts that the counts have
@@ -38,6 +38,8 @@ DISCOUNT = 0.75
 MARGIN = 3.0
 #: One in so many training texts fits the logistic curve instead of the counts.
 CALIBRATION_PART = 5
+#: Texts with this label count for no class, only for the shared backoff.
+UNLABELLED = -1
 
 _WORD_START, _WORD_END, _CONTEXT = np.uint64(0x9FB21C651E98DF25), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(5)
 
@@ -158,10 +160,11 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS,
     labels = labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     share = min(1.0, training_rows / max(1, labels.count()))
     labels = labels.filter(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < int(share * 1_000_000))
-    texts = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
+    texts = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id", "left")
     calibration = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(CALIBRATION_PART)) == 0
+    counted = F.coalesce(F.when(~calibration, F.col("toxic")), F.lit(UNLABELLED))
     found = stored(
-        texts.filter(~calibration).select("text", "toxic")
+        texts.select("text", counted.alias("toxic"))
         .mapInArrow(_count_sequences, "sequence long, context long, shorter long, its_context long, n0 long, n1 long")
         .groupBy("sequence", "context", "shorter", "its_context").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")),
         "toxicity-sequences")
@@ -181,7 +184,7 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS,
         chance = [p + rest[which] * shared for p, rest in zip(own, left)]
         models = ClassModels(Table(known["sequence"].view(np.uint64), np.log(chance[1] / chance[0])),
                              Table(context.view(np.uint64), np.log(left[1] / left[0])))
-    rows = _columns(texts.filter(calibration).select(_evidence(models, docs.sparkSession)("text").alias("x"), "toxic"))
+    rows = _columns(texts.filter(calibration & F.col("toxic").isNotNull()).select(_evidence(models, docs.sparkSession)("text").alias("x"), "toxic"))
     if n0 and n1 and len(set(rows["toxic"].tolist())) == 2:
         models.slope, models.offset = _logistic(_feature(rows["x"]), rows["toxic"])
     else:
