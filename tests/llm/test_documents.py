@@ -137,6 +137,17 @@ def test_toxicity_finds_insults_it_has_not_seen_in_this_form(spark):
     assert scores[1000] == scores[1001] < 0.5
 
 
+def test_unlabelled_texts_add_to_the_shared_backoff_only(spark):
+    """The texts are made up for the test."""
+    rows = [(i, "plain words here " * 5 if i % 2 else "zugwub words there " * 5) for i in range(60)]
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(60)], "doc_id long, toxic int")
+    more = [(100 + i, f"{c}words {c}here {c}there") for i, c in enumerate("abcdefgh")]
+    few, many = (toxicity.fit(spark.createDataFrame(r, "doc_id long, text string"), labels) for r in (rows, rows + more))
+    assert few.sequences.keys.tolist() == many.sequences.keys.tolist()
+    assert few.contexts.values.tolist() == many.contexts.values.tolist()
+    assert few.sequences.values.tolist() != many.sequences.values.tolist()
+
+
 def test_operators_take_empty_tables(spark, docs):
     none = docs.limit(0)
     assert DigestIndex(spark, new_folder(spark, "test-index"), 4).add(none).count() == 0
