@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.storage import stored
+from salesmart.llm.words import mix
 
 #: Vectors that the trees are fitted on, chosen by a hash of their id.
 SAMPLE_ROWS = 50_000
@@ -27,7 +28,7 @@ RECALL = 0.95
 #: Vectors in a leaf, as long as the sample has LEAF_SAMPLE of them for each leaf.
 LEAF_ROWS = 2_000
 LEAF_SAMPLE = 50
-#: Vectors compared in one task's group; larger leaves are split.
+#: About so many vectors and as many queries are compared in one task's group; larger leaves are split by both.
 GROUP_ROWS = 20_000
 
 
@@ -182,27 +183,34 @@ def nearest(df: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id", v
     forest = Forest(sample, norms.agg(F.max("norm")).first()[0] or 0.0, depth, trees)
     visits = forest.visits_needed(sample, k, recall)
     splits = -(-total // (2**depth * GROUP_ROWS)) or 1
+    query_splits = -(-distinct.count() // GROUP_ROWS) or 1
+    at_once = max(1, GROUP_ROWS // (visits * splits))
     shared = df.sparkSession.sparkContext.broadcast(forest)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             if len(rows):
                 for tree, leaf in enumerate(shared.value.leaves(_rows(rows["data"], size))):
-                    yield pd.DataFrame({"tree": tree, "leaf": leaf, "part": rows["id"] % splits, "id": rows["id"], "data": rows["data"]})
+                    for query_part in range(query_splits):
+                        yield pd.DataFrame({"tree": tree, "leaf": leaf, "part": rows["id"] % splits, "query_part": query_part,
+                                            "id": rows["id"], "data": rows["data"]})
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            if len(rows):
+        for batch in batches:
+            for start in range(0, len(batch), at_once):  # each query has a copy for every leaf that it visits
+                rows = batch.iloc[start:start + at_once]
                 found = list(shared.value.visit(_rows(rows["data"], size), visits))
                 at = np.repeat(np.arange(len(rows)), [len(f) * splits for f in found])
                 where = np.array([(tree, leaf, part) for f in found for tree, leaf in f for part in range(splits)])
-                yield pd.DataFrame({"tree": where[:, 0], "leaf": where[:, 1], "part": where[:, 2],
-                                    "query": rows["query"].to_numpy()[at], "data": rows["data"].to_numpy()[at]})
+                query = rows["query"].to_numpy()
+                query_part = (mix(query.astype(np.uint64)) % np.uint64(query_splits)).astype(np.int64)
+                yield pd.DataFrame({"tree": where[:, 0], "leaf": where[:, 1], "part": where[:, 2], "query_part": query_part[at],
+                                    "query": query[at], "data": rows["data"].to_numpy()[at]})
 
-    leaf = "tree long, leaf long, part long"
+    leaf = "tree long, leaf long, part long, query_part long"
     placed = members.select("id", "data").mapInPandas(place, f"{leaf}, id long, data binary")
     reached = distinct.mapInPandas(ask, f"{leaf}, query long, data binary")
-    groups = ["tree", "leaf", "part"]
+    groups = ["tree", "leaf", "part", "query_part"]
     found = stored(
         reached.groupBy(*groups).cogroup(placed.groupBy(*groups)).applyInPandas(_best(k + 1, size), "query long, id long, score double")
         .groupBy("query", "id").agg(F.max("score").alias("score"))

@@ -87,3 +87,23 @@ def test_neighbours_find_nine_in_ten_and_exact_scores(spark):
         hits.append(len(set(best) & {g[1] for g in got}) / 10)
     assert np.mean(hits) >= 0.9
     assert neighbours.nearest(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_neighbours_bound_the_queries_and_vectors_of_a_group(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    df = spark.createDataFrame([(i * 20, [float(x) for x in rng.normal(size=4)]) for i in range(2000)], "vec_id long, embedding array<float>")
+    whole = sorted(map(tuple, neighbours.nearest(df, F.lit(True), k=3).collect()))
+    best = neighbours._best
+
+    def bounded(k, size):
+        run = best(k, size)
+
+        def checked(queries, members):
+            assert len(queries) <= 700, "too many queries in a group"
+            return run(queries, members)
+
+        return checked
+
+    monkeypatch.setattr(neighbours, "GROUP_ROWS", 500)
+    monkeypatch.setattr(neighbours, "_best", bounded)
+    assert len(whole) == 6000 and sorted(map(tuple, neighbours.nearest(df, F.lit(True), k=3).collect())) == whole
