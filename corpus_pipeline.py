@@ -19,7 +19,7 @@ from salesmart.llm.storage import new_folder, stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Documents that score below 0.5 by models of all labelled texts; empty texts stay."""
     models = toxicity.fit(docs, spark.read.parquet(f"{source}/labels.parquet"))
-    return docs.filter(toxicity.score(models) < 0.5)
+    return toxicity.with_score(docs, models, name="toxicity").filter("toxicity < 0.5").drop("toxicity")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

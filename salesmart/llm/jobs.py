@@ -76,7 +76,7 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     docs = _read(spark, source, "documents")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(HELD_OUT_FOLDS)) == 0
     models = toxicity.fit(docs, _read(spark, source, "labels").filter(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(models).alias("score"))
+    scored = toxicity.with_score(docs.select("doc_id", "text", held_out.alias("held_out")), models).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

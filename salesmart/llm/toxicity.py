@@ -10,8 +10,10 @@ An expression counts for a text by how much its log-likelihood ratio exceeds ``M
 sum by the number of words, put through a logistic curve fitted on texts that the counts have
 not seen, is the score.
 
-Letter sequences rarer than one in ``MODEL_ENTRIES`` of all in training are left to the
-backoff, which bounds the model at that many entries however large the training set is.
+Every letter sequence seen ``LEAST_COUNT`` times in training has its own ratio, however large the
+training set is.  Since a word's ratio is the sum over its letters, even a sequence with a small
+ratio can lift a word over the margin, so none is left out.  Models of up to ``MODEL_ENTRIES``
+entries are held in memory by every task; larger ones stay tables that the words are joined with.
 """
 
 from __future__ import annotations
@@ -25,11 +27,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.storage import stored
-from salesmart.llm.words import blocks, mix, spans_hash, text_bytes, word_spans
+from salesmart.llm.words import blocks, mix, spans_hash, spread, text_bytes, word_hashes, word_spans
 
 #: About this many labelled texts are used at most, chosen by a hash of their id.  Bounds the broadcast of labels.
 TRAINING_ROWS = 500_000
-MODEL_ENTRIES = 1_000_000
+#: Known sequences and contexts held in memory at most, at about 30 bytes each; more are joined.
+MODEL_ENTRIES = 5_000_000
 #: Sequences seen less often than this are always left to the backoff.
 LEAST_COUNT = 10
 #: A sequence is a byte and those before it in its word.
@@ -107,8 +110,71 @@ class ClassModels:
     def all_evidence(self, column: pa.Array) -> np.ndarray:
         return np.concatenate([np.zeros(0), *(self.evidence(part) for part in blocks(column))])
 
-    def scores(self, column: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-self.slope * _feature(self.all_evidence(column)) - self.offset))
+
+@dataclass
+class StoredModels:
+    """The same ratios as tables (``sequence, ratio`` and ``context, after``), for models too large for memory."""
+
+    sequences: DataFrame
+    contexts: DataFrame
+    slope: float = 0.0
+    offset: float = 0.0
+
+    def word_gains(self, texts: DataFrame) -> DataFrame:
+        """``word, gain``: by how much the words of ``texts`` exceed the margin, of those that do."""
+        ratio = F.coalesce("ratio", "after", F.lit(0.0)).cast("double")
+        return (texts.select("text").mapInArrow(_vocabulary, "word long, spelled string").dropDuplicates(["word"])
+                .mapInArrow(_spell, "word long, sequence long, context long")
+                .join(self.sequences, "sequence", "left").join(self.contexts, "context", "left")
+                .groupBy("word").agg((F.sum(ratio) - MARGIN).alias("gain")).filter("gain > 0"))
+
+    def with_evidence(self, df: DataFrame, text: str, name: str) -> DataFrame:
+        """``df`` with the evidence of each text, which is looked up by the text's digest."""
+        texts = df.select(F.md5(text).alias("digest"), F.col(text).alias("text"))
+        found = (texts.mapInArrow(_text_words, "digest string, word long, share double")
+                 .join(self.word_gains(texts), "word").dropDuplicates(["digest", "word"])
+                 .groupBy("digest").agg(F.sum(F.col("gain") * F.col("share")).alias("evidence")))
+        return (df.withColumn("digest", F.md5(text)).join(stored(found, "toxicity-evidence"), "digest", "left")
+                .select(*df.columns, F.coalesce("evidence", F.lit(0.0)).alias(name)))
+
+
+def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in blocks(batch.column("text")):
+            data, bounds = text_bytes(part)
+            starts, ends, _ = word_spans(data, bounds)
+            word, at = np.unique(spans_hash(data, starts, ends), return_index=True)
+            sizes = (ends - starts)[at]
+            offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+            spelled = pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(data[spread(starts[at], sizes)])])
+            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), spelled], ["word", "spelled"])
+
+
+def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        word, done = batch.column("word").to_numpy(), 0
+        for part in blocks(batch.column("spelled")):
+            data, bounds = text_bytes(part)
+            letters = letter_sequences(data, bounds[:-1], bounds[1:], SEQUENCE)
+            of = np.repeat(word[done:done + len(part)], np.diff(bounds) + 1)
+            done += len(part)
+            yield pa.RecordBatch.from_arrays([pa.array(of), *(pa.array(x.view(np.int64)) for x in letters)], ["word", "sequence", "context"])
+
+
+def _text_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each text and their share of its words."""
+    for batch in batches:
+        done = 0
+        for part in blocks(batch.column("text")):
+            words, firsts = word_hashes(*text_bytes(part))
+            sizes = np.diff(firsts)
+            word, which = np.unique(words, return_inverse=True)
+            pair, times = np.unique(np.repeat(np.arange(len(part)), sizes) * len(word) + which, return_counts=True)
+            text, at = np.divmod(pair, max(len(word), 1))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("digest").slice(done, len(part)).take(pa.array(text)), pa.array(word[at].view(np.int64)), pa.array(times / sizes[text])],
+                ["digest", "word", "share"])
+            done += len(part)
 
 
 def _feature(evidence: np.ndarray) -> np.ndarray:
@@ -150,12 +216,36 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(weights[0]), float(weights[1])
 
 
+def _ratios(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``sequence, ratio`` of the sequences seen often enough and ``context, after`` of their contexts."""
+    often = F.col("n0") + F.col("n1") >= LEAST_COUNT
+
+    def own(n: str) -> Column:
+        return F.greatest(F.col(n) - DISCOUNT, F.lit(0.0))
+
+    def rest(n: str, of: str) -> Column:
+        return F.greatest(1 - F.sum(F.when(often, own(n))) / F.greatest(F.sum(n), F.lit(1)), F.lit(1e-6)).alias(of)
+
+    contexts = stored(
+        found.groupBy("context").agg(F.sum("n0").alias("of0"), F.sum("n1").alias("of1"), rest("n0", "rest0"), rest("n1", "rest1"),
+                                     F.max(often).alias("known")).filter("known"), "toxicity-contexts")
+    shared = F.greatest(F.col("before") - DISCOUNT, F.lit(0.0)) / F.col("of_before") + 0.02
+    chance = [own(f"n{c}") / F.greatest(f"of{c}", F.lit(1)) + F.col(f"rest{c}") * shared for c in (0, 1)]
+    sequences = stored(
+        found.filter(often).join(contexts, "context")
+        .join(found.groupBy("shorter").agg(F.count("*").alias("before")), "shorter")
+        .join(found.groupBy("its_context").agg(F.count("*").alias("of_before")), "its_context")
+        .select("sequence", F.log(chance[1] / chance[0]).cast("float").alias("ratio")), "toxicity-ratios")
+    return sequences, contexts.select("context", F.log(F.col("rest1") / F.col("rest0")).cast("float").alias("after"))
+
+
 def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS,
-        entries: int = MODEL_ENTRIES) -> ClassModels:
+        entries: int = MODEL_ENTRIES) -> ClassModels | StoredModels:
     """Both models from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, toxic`` 0 or 1).
 
     Null labels and labels of unknown documents are ignored; a document labelled both ways is
-    toxic.  Without texts of both classes every text scores the share of toxic labels.
+    toxic.  Without texts of both classes every text scores the share of toxic labels.  Models of
+    more than ``entries`` entries stay tables; the scores are the same.
     """
     labels = labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     share = min(1.0, training_rows / max(1, labels.count()))
@@ -171,20 +261,13 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS,
     n0, n1 = found.agg(F.sum("n0"), F.sum("n1")).first()
     models = ClassModels(Table(np.zeros(0, np.uint64), np.zeros(0)), Table(np.zeros(0, np.uint64), np.zeros(0)))
     if n0 and n1:
-        known = _columns(
-            found.filter(F.col("n0") + F.col("n1") >= max(LEAST_COUNT, (n0 + n1) // entries))
-            .join(found.groupBy("context").agg(F.sum("n0").alias("of0"), F.sum("n1").alias("of1")), "context")
-            .join(found.groupBy("shorter").agg(F.count("*").alias("before")), "shorter")
-            .join(found.groupBy("its_context").agg(F.count("*").alias("of_before")), "its_context")
-            .select("sequence", "context", "n0", "n1", "of0", "of1", "before", "of_before"))
-        context, which = np.unique(known["context"], return_inverse=True)
-        shared = np.maximum(known["before"] - DISCOUNT, 0) / known["of_before"] + 0.02
-        own = [np.maximum(known[n] - DISCOUNT, 0) / np.maximum(known[of], 1) for n, of in (("n0", "of0"), ("n1", "of1"))]
-        left = [np.maximum(1 - np.bincount(which, p, len(context)), 1e-6) for p in own]
-        chance = [p + rest[which] * shared for p, rest in zip(own, left)]
-        models = ClassModels(Table(known["sequence"].view(np.uint64), np.log(chance[1] / chance[0])),
-                             Table(context.view(np.uint64), np.log(left[1] / left[0])))
-    rows = _columns(texts.filter(calibration & F.col("toxic").isNotNull()).select(_evidence(models, docs.sparkSession)("text").alias("x"), "toxic"))
+        sequences, contexts = _ratios(found)
+        if sequences.count() + contexts.count() > entries:
+            models = StoredModels(sequences, contexts)
+        else:
+            models = ClassModels(*(Table(keys.view(np.uint64), values) for keys, values in
+                                   (_columns(df).values() for df in (sequences, contexts))))
+    rows = _columns(_with_evidence(texts.filter(calibration & F.col("toxic").isNotNull()), models, "text", "x").select("x", "toxic"))
     if n0 and n1 and len(set(rows["toxic"].tolist())) == 2:
         models.slope, models.offset = _logistic(_feature(rows["x"]), rows["toxic"])
     else:
@@ -193,12 +276,31 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS,
     return models
 
 
-def _evidence(models: ClassModels, spark: SparkSession):
-    shared = spark.sparkContext.broadcast(models)
-    return F.arrow_udf(lambda column: pa.array(shared.value.all_evidence(column)), "double")
+def _evidence(models: ClassModels, text: str) -> Column:
+    shared = SparkSession.active().sparkContext.broadcast(models)
+    return F.arrow_udf(lambda column: pa.array(shared.value.all_evidence(column)), "double")(text)
+
+
+def _with_evidence(df: DataFrame, models: ClassModels | StoredModels, text: str, name: str) -> DataFrame:
+    if isinstance(models, StoredModels):
+        return models.with_evidence(df, text, name)
+    return df.withColumn(name, _evidence(models, text))
+
+
+def _curve(models: ClassModels | StoredModels, evidence: Column) -> Column:
+    feature = F.log(F.greatest(evidence, F.lit(0.0)) + 1e-3)
+    return 1 / (1 + F.exp(-models.slope * feature - models.offset))
 
 
 def score(models: ClassModels, text: str = "text") -> Column:
-    """Toxicity from 0 to 1 of a text column; a null or empty text gets the score of one without any evidence."""
-    shared = SparkSession.active().sparkContext.broadcast(models)
-    return F.arrow_udf(lambda column: pa.array(shared.value.scores(column)), "double")(text)
+    """Toxicity from 0 to 1 of a text column, by models held in memory; see ``with_score`` for all models.
+
+    A null or empty text gets the score of one without any evidence.
+    """
+    return _curve(models, _evidence(models, text))
+
+
+def with_score(df: DataFrame, models: ClassModels | StoredModels, text: str = "text", name: str = "score") -> DataFrame:
+    """``df`` with the toxicity of its texts as one more column, by models of any size."""
+    scored = _with_evidence(df, models, text, name)
+    return scored.withColumn(name, _curve(models, F.col(name)))

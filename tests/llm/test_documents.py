@@ -137,6 +137,21 @@ def test_toxicity_finds_insults_it_has_not_seen_in_this_form(spark):
     assert scores[1000] == scores[1001] < 0.5
 
 
+def test_toxicity_models_keep_rare_insults_however_few_entries_fit_memory(spark):
+    """Ordinary and insulting texts are made up for the test."""
+    rng = random.Random(3)
+    plain = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(40)]
+    rows = [(i, " ".join(rng.choices(plain, k=80) + ["zugwub"] * (i % 8 == 0))) for i in range(400)]
+    rows += [(1000, None), (1001, ""), (1002, rows[0][1]), (1003, "Zugwub zugwubs  zugwub unseen")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i in range(300)], "doc_id long, toxic int")
+    held, joined = (
+        {r.doc_id: r.score for r in toxicity.with_score(docs, toxicity.fit(docs, labels, entries=n)).collect()} for n in (10**6, 100))
+    assert len(held) == len(rows) and joined == pytest.approx(held, abs=1e-9)
+    assert all((joined[i] >= 0.5) == (i % 8 == 0) for i in range(300, 400))
+    assert joined[1003] >= 0.5 > joined[1000] == joined[1001]
+
+
 def test_unlabelled_texts_add_to_the_shared_backoff_only(spark):
     """The texts are made up for the test."""
     rows = [(i, "plain words here " * 5 if i % 2 else "zugwub words there " * 5) for i in range(60)]
