@@ -13,17 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.operators import (
     audit,
     calendar,
+    customers,
     dashboards,
+    forecasts,
     hierarchy,
+    history,
     kpis,
+    landing,
     pricing,
+    products,
     quality,
     reports,
     semantic,
     sketches,
 )
 from salesmart.operators.star import Star
-from salesmart.plans import publish, refresh, stages, upsert
+from salesmart.plans import delta, publish, refresh, stages, upsert
 from salesmart.sources.raw import read_raw
 from salesmart.sources.sinks import OutputStore, source_tag, work_root
 from salesmart.streaming import ingest
@@ -195,6 +200,10 @@ def dq_contract(spark: SparkSession, source: str) -> DataFrame:
     return quality.dq_contract(_star(spark, source))
 
 
+def dq_contract_report(spark: SparkSession, source: str) -> DataFrame:
+    return quality.dq_contract_report(_star(spark, source))
+
+
 def business_key_check(spark: SparkSession, source: str) -> DataFrame:
     return quality.business_key_check(_star(spark, source))
 
@@ -278,6 +287,52 @@ def manager_team_revenue(spark: SparkSession, source: str) -> DataFrame:
     return hierarchy.manager_team_revenue(_star(spark, source))
 
 
+# -- history, behaviour and forecasts -----------------------------------------------------------
+
+def fact_as_of_order_day(spark: SparkSession, source: str) -> DataFrame:
+    return history.fact_as_of_order_day(_star(spark, source))
+
+
+def customer_segment_history(spark: SparkSession, source: str) -> DataFrame:
+    return history.customer_segment_history(read_raw(spark, source, "dim_customer"))
+
+
+def revenue_restatement(spark: SparkSession, source: str) -> DataFrame:
+    return landing.revenue_restatement(_star(spark, source))
+
+
+def late_revenue_forecast(spark: SparkSession, source: str, as_of: str | None = None) -> DataFrame:
+    return landing.late_revenue_forecast(_star(spark, source), as_of)
+
+
+def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
+    return products.products_bought_together(_star(spark, source))
+
+
+def price_sensitivity(spark: SparkSession, source: str) -> DataFrame:
+    return products.price_sensitivity(_star(spark, source))
+
+
+def customer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+    return customers.customer_cohort_retention(_star(spark, source))
+
+
+def customer_survival_curve(spark: SparkSession, source: str, idle_days: int = customers.IDLE_DAYS) -> DataFrame:
+    return customers.customer_survival_curve(_star(spark, source), idle_days)
+
+
+def customer_rfm_scores(spark: SparkSession, source: str) -> DataFrame:
+    return customers.customer_rfm_scores(_star(spark, source))
+
+
+def category_revenue_forecast(spark: SparkSession, source: str) -> DataFrame:
+    return forecasts.category_revenue_forecast(_star(spark, source))
+
+
+def unusual_daily_revenue(spark: SparkSession, source: str) -> DataFrame:
+    return forecasts.unusual_daily_revenue(_star(spark, source))
+
+
 # -- publishing, exports and upserts ----------------------------------------------------------
 
 def clean_star_load(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
@@ -299,6 +354,10 @@ def stage_runs(spark: SparkSession, source: str, root: str | None = None) -> Dat
     return stages.stage_runs(spark, _star(spark, source, with_catalog=True), f"stages/{source_tag(source)}", root)
 
 
+def star_delta_export(spark: SparkSession, source: str, since: str = delta.SINCE, root: str | None = None) -> DataFrame:
+    return delta.star_delta_export(spark, _star(spark, source), since, root, area=f"star_delta/{source_tag(source)}")
+
+
 def kpi_reports_export(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
     star = _star(spark, source, with_catalog=True)
     return publish.kpi_reports_export(spark, star, star.catalog, root)

@@ -19,7 +19,7 @@ from salesmart.functions.keys import ID_FORMATS, business_id
 from salesmart.functions.parse import parse_decimal, parse_integer
 from salesmart.operators.cleaning import key_match_flags
 from salesmart.operators.star import Star
-from salesmart.schemas import CLEAN_SCHEMAS, FACT_FOREIGN_KEYS, ORDER_STATUSES, PRIMARY_KEYS, QUARTERS, SEGMENTS
+from salesmart.schemas import CHANNELS, CLEAN_SCHEMAS, FACT_FOREIGN_KEYS, ORDER_STATUSES, PRIMARY_KEYS, QUARTERS, SEGMENTS
 
 REPORT_SCHEMA = "check_name string, table_name string, passed boolean, message string, severity string, row_count bigint"
 
@@ -393,3 +393,67 @@ def business_key_check(star: Star) -> DataFrame:
     for part in parts[1:]:
         rows = rows.unionByName(part)
     return rows.filter(~F.col("found_id").eqNullSafe(F.col("expected_id")) | ~F.col("found_line").eqNullSafe(F.col("expected_line")))
+
+
+# What the processed star declares beyond column types, for the report of kept and broken schemas.
+OPTIONAL_COLUMNS = {"email", "manager_id", "launch_date", "margin_band", "discount_pct", "gross_margin", "target_amount",
+                    "gross_margin_pct", "target_attainment_pct", "discount_impact"}
+DECLARED_RANGES = {"dim_date": {"day_of_month": (1, 31), "week_number": (1, 53), "month_number": (1, 12)}}
+DECLARED_VALUES = {"dim_customer": {"segment": SEGMENTS},
+                   "fact_sales": {"order_status": ORDER_STATUSES, "channel": CHANNELS}}
+DECLARED_LINKS = {"fact_sales": FACT_FOREIGN_KEYS, "dim_employee": [("region_key", "dim_region")]}
+
+
+def _row_checks(table: str, columns: list[str]) -> dict[tuple[str, str], Column]:
+    """Per rule and column, the count of rows that break it, for rules that look at one row at a time."""
+    checks = {("not_null", c): F.count_if(F.col(c).isNull()) for c in columns if c not in OPTIONAL_COLUMNS}
+    for c, (low, high) in DECLARED_RANGES.get(table, {}).items():
+        checks["range", c] = F.count_if(~F.col(c).between(low, high))
+    for c, values in DECLARED_VALUES.get(table, {}).items():
+        checks["values", c] = F.count_if(F.col(c).isNull() | ~F.col(c).isin(values))
+    return {(rule, c): check for (rule, c), check in checks.items() if c in columns}
+
+
+def dq_contract_report(star: Star) -> DataFrame:
+    """One row per table, rule and column of the declared schemas, with the number of rows that break it.
+
+    Row rules are counted per primary key first, which also finds repeated keys without another
+    shuffle.  For links the rows are counted per key value, so only distinct keys meet the other
+    table.  A column that is missing or has another type fails 'column' and all its other rules
+    are left out.
+    """
+    spark = star.dim_date.sparkSession
+    columns, parts = [], []
+    for table, declared in CLEAN_SCHEMAS.items():
+        df, key = star.table(table), PRIMARY_KEYS[table]
+        actual = {f.name: f.dataType for f in df.schema.fields}
+        good = [f.name for f in declared.fields if actual.get(f.name) == f.dataType]
+        columns += [(table, "column", f.name, int(f.name not in good)) for f in declared.fields]
+        checks = _row_checks(table, good)
+        by_key = [key] if key in good else []
+        per_key = df.groupBy(*by_key).agg(*[c.alias(f"n{i}") for i, c in enumerate(checks.values())], F.count("*").alias("rows"))
+        totals = [F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("check_name"), F.sum(f"n{i}").alias("failing_rows"))
+                  for i, (rule, c) in enumerate(checks)]
+        if by_key:
+            totals.append(F.struct(F.lit("unique").alias("rule"), F.lit(key).alias("check_name"), F.sum(F.col("rows") - 1).alias("failing_rows")))
+        parts.append(per_key.agg(F.array(*totals).alias("found")).select(F.lit(table).alias("table_name"), F.inline("found")))
+        links = [(c, to) for c, to in DECLARED_LINKS.get(table, []) if c in good]
+        if links:
+            parts.append(_broken_links(star, table, links))
+    parts.insert(0, spark.createDataFrame(columns, "table_name string, rule string, check_name string, failing_rows bigint"))
+    failing = F.coalesce(F.col("failing_rows"), F.lit(0))
+    return _rows(*parts).select("table_name", "rule", "check_name", (failing == 0).alias("passed"), failing.alias("failing_rows"))
+
+
+def _broken_links(star: Star, table: str, links: list[tuple[str, str]]) -> DataFrame:
+    """Rows of ``table`` per link whose key is null or missing in the other table."""
+    used = star.table(table).select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("check_name"), F.col(c).cast("bigint").alias("key")) for c, _ in links])).alias("link"))
+    used = used.select("link.*").groupBy("check_name", "key").agg(F.count("*").alias("rows"))
+    known = _rows(*[star.table(to).select(F.lit(c).alias("check_name"), F.col(PRIMARY_KEYS[to]).cast("bigint").alias("key"),
+                                          F.lit(True).alias("found")).distinct() for c, to in links])
+    counted = used.join(known, ["check_name", "key"], "left").groupBy("check_name").agg(
+        F.sum(F.when(F.col("found").isNull(), F.col("rows")).otherwise(0)).alias("failing_rows"))
+    every = star.dim_date.sparkSession.createDataFrame([(c,) for c, _ in links], "check_name string")
+    return every.join(counted, "check_name", "left").select(
+        F.lit(table).alias("table_name"), F.lit("foreign_key").alias("rule"), "check_name", "failing_rows")

@@ -3,6 +3,7 @@
 from salesmart.operators.cleaning_sql import _dec, _int, with_clean_star
 from salesmart.operators.kpis_sql import _KPI_VALUES_CTES
 from salesmart.operators.reports_sql import REGIONAL_PERFORMANCE_SQL, _MONTHLY_CTES
+from salesmart.schemas import CLEAN_SCHEMAS
 
 
 def _check(table: str, name: str, count_sql: str, severity: str = "ERROR") -> str:
@@ -162,3 +163,36 @@ SELECT check_name, observed, coalesce(passed, false) AS passed FROM (
     FROM (SELECT CAST(sum(CAST(revenue_share_pct AS DECIMAL(12,2))) AS DOUBLE) AS s FROM regional)
 )
 """)
+
+
+def _contract_report() -> str:
+    """Every rule as its own count over the whole table."""
+    optional = {"email", "manager_id", "launch_date", "margin_band", "discount_pct", "gross_margin", "target_amount",
+                "gross_margin_pct", "target_attainment_pct", "discount_impact"}
+    keys = {"dim_date": "date_key", "dim_product": "product_key", "dim_customer": "customer_key", "dim_employee": "employee_key",
+            "dim_region": "region_key", "fact_sales": "sales_key"}
+    rules = [
+        ("dim_date", "range", "day_of_month", "day_of_month NOT BETWEEN 1 AND 31"),
+        ("dim_date", "range", "week_number", "week_number NOT BETWEEN 1 AND 53"),
+        ("dim_date", "range", "month_number", "month_number NOT BETWEEN 1 AND 12"),
+        ("dim_customer", "values", "segment", "coalesce(segment NOT IN ('Enterprise', 'Mid-Market', 'SMB', 'Startup'), true)"),
+        ("fact_sales", "values", "order_status",
+         "coalesce(order_status NOT IN ('Open', 'Confirmed', 'Shipped', 'Delivered', 'Cancelled'), true)"),
+        ("fact_sales", "values", "channel", "coalesce(channel NOT IN ('Direct', 'Partner', 'Online', 'Retail'), true)"),
+        ("dim_employee", "foreign_key", "region_key", "coalesce(region_key NOT IN (SELECT region_key FROM c_dim_region), true)"),
+    ]
+    rules += [("fact_sales", "foreign_key", key, f"coalesce({key} NOT IN (SELECT {key} FROM c_{dim}), true)")
+              for dim, key in keys.items() if dim != "fact_sales"]
+    parts = []
+    for table, schema in CLEAN_SCHEMAS.items():
+        key = keys[table]
+        found = [("column", c, "0") for c in schema.names] + [
+            ("not_null", c, f"count(*) FILTER ({c} IS NULL)") for c in schema.names if c not in optional] + [
+            (rule, c, f"count(*) FILTER ({bad})") for t, rule, c, bad in rules if t == table] + [
+            ("unique", key, f"count(*) - count(DISTINCT {key}) - CAST(count(*) > count({key}) AS INTEGER)")]
+        rows = ", ".join(f"{{'rule': '{rule}', 'check_name': '{c}', 'n': {n}}}" for rule, c, n in found)
+        parts.append(f"SELECT '{table}' AS table_name, unnest([{rows}], recursive := true) FROM c_{table}")
+    return "SELECT table_name, rule, check_name, n = 0 AS passed, n AS failing_rows FROM (\n" + "\nUNION ALL ".join(parts) + "\n)"
+
+
+DQ_CONTRACT_REPORT_SQL = with_clean_star(_contract_report())

@@ -1,5 +1,7 @@
 """SQL restatement (DuckDB dialect) of what the writing jobs report, used to test them."""
 
+import re
+
 from salesmart.operators.cleaning_sql import CLEAN_STAR_CTES, with_clean_star
 from salesmart.operators.quality_sql import VALIDATE_STAR_SELECT
 from salesmart.operators.semantic_sql import (
@@ -139,3 +141,25 @@ SELECT e.employee_key,
          AS team_revenue
 FROM c_dim_employee e
 """
+
+
+def _delta_export(since: str) -> str:
+    """The clean star twice, the second time from the rows known before ``since``, compared by key."""
+    old = re.sub(r"\b(c_dim_\w+|c_fact_sales|c_eligible|p_typed|f_cur|f_typed|f_flags|f_class)\b", r"old_\1", CLEAN_STAR_CTES)
+    for table, known in {"fact_sales": "ingested_at", "dim_date": "extracted_at", "dim_product": "extracted_at",
+                         "dim_customer": "extracted_at"}.items():
+        old = re.sub(rf"FROM {table}\b", f"FROM (SELECT * FROM {table} WHERE {known} < TIMESTAMP '{since}')", old)
+    parts = []
+    for table, key in {"dim_date": "date_key", "dim_product": "product_key", "dim_customer": "customer_key",
+                       "dim_employee": "employee_key", "dim_region": "region_key", "fact_sales": "sales_key"}.items():
+        new = f"(SELECT {key} AS k, n FROM c_{table} n)"
+        parts.append(f"""
+SELECT '{table}' AS table_name, change, count(*) FILTER (change = found) AS row_count
+FROM (SELECT CASE WHEN o.k IS NULL THEN 'added' WHEN n.k IS NULL THEN 'removed'
+                  WHEN o.o::VARCHAR <> n.n::VARCHAR THEN 'changed' END AS found
+      FROM {new} n FULL JOIN {new.replace('c_', 'old_c_').replace(', n FROM', ', o FROM').replace(' n)', ' o)')} o USING (k)),
+     (VALUES ('added'), ('changed'), ('removed')) v(change) GROUP BY change""")
+    return f"WITH {CLEAN_STAR_CTES},\n{old}\n" + "\nUNION ALL".join(parts)
+
+
+STAR_DELTA_EXPORT_SQL = _delta_export("2024-01-01 00:00:00")

@@ -1,6 +1,7 @@
 """Every job against its SQL restatement, run by DuckDB over the same tables.
 
-The comparison is exact: same column names and the same multiset of rows.
+The comparison is exact: same column names and the same multiset of rows.  Only logarithms and
+long products, which depend on the order of their terms, are compared to ten digits.
 """
 
 from __future__ import annotations
@@ -10,11 +11,16 @@ import os
 import pytest
 
 from salesmart import jobs
-from salesmart.operators import audit_sql, cleaning_sql, kpis_sql, quality_sql, reports_sql, semantic_sql
+from salesmart.operators import audit_sql, behaviour_sql, cleaning_sql, kpis_sql, quality_sql, reports_sql, semantic_sql
 from salesmart.plans import plans_sql
 from tests.conftest import data_dir
 from tests.oracle import compare
 
+BEHAVIOUR = ["fact_as_of_order_day", "customer_segment_history", "revenue_restatement", "late_revenue_forecast",
+             "products_bought_together", "price_sensitivity", "customer_cohort_retention", "customer_survival_curve",
+             "customer_rfm_scores", "category_revenue_forecast", "unusual_daily_revenue"]
+ROUNDED = {"late_revenue_forecast", "price_sensitivity", "customer_survival_curve", "category_revenue_forecast"}
+
 RESTATED = {
     "clean_dim_date": cleaning_sql.CLEAN_DIM_DATE_SQL,
     "clean_dim_product": cleaning_sql.CLEAN_DIM_PRODUCT_SQL,
@@ -61,23 +67,27 @@ RESTATED = {
         "fact_partitioned_write", "fact_sales_upsert", "dim_customer_upsert", "dim_product_upsert",
         "streaming_daily_revenue", "manager_team_revenue"]},
     "fact_stream_ingest": cleaning_sql.CLEAN_FACT_SALES_SQL,
+    "dq_contract_report": quality_sql.DQ_CONTRACT_REPORT_SQL,
+    "star_delta_export": plans_sql.STAR_DELTA_EXPORT_SQL,
+    **{name: getattr(behaviour_sql, f"{name.upper()}_SQL") for name in BEHAVIOUR},
 }
 
 # The tables with nulls, repeated rows and repeated keys exercise every cleaning rule.
 ODD_SET = ["clean_dim_date", "clean_dim_product", "clean_dim_customer", "clean_dim_employee", "clean_fact_sales",
            "quarantine_fact_rows", "load_audit", "kpi_scorecard", "validate_star", "dq_null_rate", "rollup_product",
-           "region_kpi_table", "fact_sales_upsert", "manager_team_revenue"]
+           "region_kpi_table", "fact_sales_upsert", "manager_team_revenue", "dq_contract_report", "star_delta_export",
+           *BEHAVIOUR]
 
 
 @pytest.mark.parametrize("name", sorted(RESTATED))
 def test_job_matches_its_sql_restatement(spark, name):
     folder = os.path.join(data_dir(), "sf0.001")
-    problems = compare(getattr(jobs, name)(spark, folder), RESTATED[name], folder, exact=True)
+    problems = compare(getattr(jobs, name)(spark, folder), RESTATED[name], folder, exact=name not in ROUNDED)
     assert not problems, "\n".join(problems)
 
 
 @pytest.mark.parametrize("name", ODD_SET)
 def test_job_matches_its_sql_restatement_on_odd_rows(spark, name):
     folder = os.path.join(data_dir(), "odd")
-    problems = compare(getattr(jobs, name)(spark, folder), RESTATED[name], folder, exact=True)
+    problems = compare(getattr(jobs, name)(spark, folder), RESTATED[name], folder, exact=name not in ROUNDED)
     assert not problems, "\n".join(problems)
