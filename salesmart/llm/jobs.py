@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, jaccard_join, mixing, neighbours, toxicity, url_filter, warc
+from salesmart.llm import bpe, collocations, divergence, jaccard_join, main_text, mixing, neighbours, toxicity, url_filter, warc
 from salesmart.llm.digest_index import DigestIndex
 from salesmart.llm.storage import new_folder
 from salesmart.llm.token_counts import token_count
@@ -90,3 +90,19 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     docs = _read(spark, source, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     return mixing.balanced_copies(docs).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def source_differences(spark: SparkSession, source: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that mark each."""
+    return divergence.source_divergence(_read(spark, source, "documents"))
+
+
+def common_phrases(spark: SparkSession, source: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations.collocations(_read(spark, source, "documents"))
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of every page and its length."""
+    pages = main_text.with_main_text(_read(spark, source, "pages").select("page_id", "url", "html"), name="text").drop("html")
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
