@@ -107,3 +107,32 @@ def test_neighbours_bound_the_queries_and_vectors_of_a_group(spark, monkeypatch)
     monkeypatch.setattr(neighbours, "GROUP_ROWS", 500)
     monkeypatch.setattr(neighbours, "_best", bounded)
     assert len(whole) == 6000 and sorted(map(tuple, neighbours.nearest(df, F.lit(True), k=3).collect())) == whole
+
+
+def test_neighbours_are_found_through_trees_of_many_leaves_and_repeated_rows_count_once(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", 100)
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(40, 8)) * 3
+    data = (centres[rng.integers(0, 40, 3000)] + rng.normal(size=(3000, 8))).astype(np.float32)
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(data)]
+    rows += rows[:60] + rows[:60]
+    depths = []
+    fit = neighbours.Forest.__init__
+
+    def watched(self, sample, norm, depth, trees):
+        depths.append(depth)
+        fit(self, sample, norm, depth, trees)
+
+    monkeypatch.setattr(neighbours.Forest, "__init__", watched)
+    found = {}
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    for r in neighbours.nearest(df, F.col("vec_id") % 20 == 0, k=10).collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert depths[0] >= 4 and set(found) == set(range(0, 3000, 20))
+    hits = []
+    for i, got in found.items():
+        score = data.astype(float) @ data[i].astype(float)
+        score[i] = -np.inf
+        assert len(got) == len(set(got)) == 10
+        hits.append(len(set(np.argsort(-score)[:10].tolist()) & set(got)) / 10)
+    assert np.mean(hits) >= 0.9
