@@ -30,6 +30,8 @@ LEAF_ROWS = 2_000
 LEAF_SAMPLE = 50
 #: About so many vectors and as many queries are compared in one task's group; larger leaves are split by both.
 GROUP_ROWS = 20_000
+#: Each round of the search visits so many times as many leaves as the one before.
+ROUND_GROWTH = 4
 
 
 def usable_vectors(df: DataFrame, key: str, vector: str) -> tuple[DataFrame, int]:
@@ -133,7 +135,10 @@ class Forest:
 
 
 def _best(k: int, size: int):
-    """Exact inner products of a leaf's queries and vectors: the ``k`` largest for each query."""
+    """Exact inner products of a leaf's queries and vectors: the ``k`` largest for each query.
+
+    Those below the query's ``floor``, the least of its ``k`` best so far, are left out.
+    """
 
     def run(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -144,8 +149,11 @@ def _best(k: int, size: int):
                 asked = _rows(part["data"], size)
                 rough = asked @ rows.T
                 worst = np.partition(rough, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
+                worst = np.maximum(worst, part["floor"].to_numpy())
                 at, to = np.nonzero(rough >= (worst - 1e-9 * np.abs(worst) - 1e-12)[:, None])
                 score = (asked[at] * rows[to]).sum(axis=1)  # the same for equal vectors, wherever they stand
+                above = score >= part["floor"].to_numpy()[at]
+                at, to, score = at[above], to[above], score[above]
                 order = np.lexsort([ids[to], -score, at])
                 at, to, score = at[order], to[order], score[order]
                 rank = np.arange(len(at)) - np.searchsorted(at, at)
@@ -164,15 +172,22 @@ def nearest(df: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id", v
     Returns ``query_id, rank`` (from 1), ``vec_id, score``: the inner product in double precision;
     of equal scores the smaller id comes first.  Queries without usable vector have no rows.
     Equal vectors are searched once, and since only the smallest ids of equal vectors can be
-    among the nearest, only ``k + 1`` of them are looked through.
+    among the nearest, only ``k + 1`` of them are looked through.  Repeated rows count once; an id
+    with several vectors is as near as the nearest of them.
+
+    The leaves of a query are visited in a few rounds, each with more leaves than the last.  A round
+    returns only vectors that are as near as the best ones so far, so what is passed on grows with
+    the number of rounds and not with that of leaves.
     """
     vectors, size = usable_vectors(df.filter(F.col(key).isNotNull()), key, vector)
     asked = df.filter(is_query).select(F.col(key).cast("long").alias("id"))
     vectors = stored(vectors, "vectors")
     copies = Window.partitionBy("data").orderBy("id")
-    members = stored(vectors.withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1), "vector-members")
+    fresh = F.coalesce(F.col("id") != F.lag("id").over(copies), F.lit(True))
+    members = vectors.withColumn("fresh", fresh).filter("fresh").withColumn("copy", F.row_number().over(copies))
+    members = stored(members.filter(F.col("copy") <= k + 1).drop("fresh"), "vector-members")
     queries = stored(vectors.join(asked, "id", "left_semi").withColumnRenamed("id", "query_id"), "vector-queries")
-    distinct = queries.groupBy("data").agg(F.min("query_id").alias("query"))
+    distinct = stored(queries.groupBy("data").agg(F.min("query_id").alias("query")), "vector-asked")
 
     total = members.count()
     sample = members.filter("copy = 1").orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("data").toArrow()
@@ -195,29 +210,42 @@ def nearest(df: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id", v
                         yield pd.DataFrame({"tree": tree, "leaf": leaf, "part": rows["id"] % splits, "query_part": query_part,
                                             "id": rows["id"], "data": rows["data"]})
 
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), at_once):  # each query has a copy for every leaf that it visits
-                rows = batch.iloc[start:start + at_once]
-                found = list(shared.value.visit(_rows(rows["data"], size), visits))
-                at = np.repeat(np.arange(len(rows)), [len(f) * splits for f in found])
-                where = np.array([(tree, leaf, part) for f in found for tree, leaf in f for part in range(splits)])
-                query = rows["query"].to_numpy()
-                query_part = (mix(query.astype(np.uint64)) % np.uint64(query_splits)).astype(np.int64)
-                yield pd.DataFrame({"tree": where[:, 0], "leaf": where[:, 1], "part": where[:, 2], "query_part": query_part[at],
-                                    "query": query[at], "data": rows["data"].to_numpy()[at]})
+    def ask(first: int, last: int):
+        """Sends each query to its leaves from the ``first`` up to the ``last``."""
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for start in range(0, len(batch), at_once):  # each query has a copy for every leaf that it visits
+                    rows = batch.iloc[start:start + at_once]
+                    found = [leaves[first:] for leaves in shared.value.visit(_rows(rows["data"], size), last)]
+                    at = np.repeat(np.arange(len(rows)), [len(f) * splits for f in found])
+                    where = np.array([(tree, leaf, part) for f in found for tree, leaf in f for part in range(splits)]).reshape(-1, 3)
+                    query = rows["query"].to_numpy()
+                    query_part = (mix(query.astype(np.uint64)) % np.uint64(query_splits)).astype(np.int64)
+                    yield pd.DataFrame({"tree": where[:, 0], "leaf": where[:, 1], "part": where[:, 2], "query_part": query_part[at],
+                                        "query": query[at], "data": rows["data"].to_numpy()[at], "floor": rows["floor"].to_numpy()[at]})
+
+        return run
 
     leaf = "tree long, leaf long, part long, query_part long"
     placed = members.select("id", "data").mapInPandas(place, f"{leaf}, id long, data binary")
-    reached = distinct.mapInPandas(ask, f"{leaf}, query long, data binary")
     groups = ["tree", "leaf", "part", "query_part"]
-    found = stored(
-        reached.groupBy(*groups).cogroup(placed.groupBy(*groups)).applyInPandas(_best(k + 1, size), "query long, id long, score double")
-        .groupBy("query", "id").agg(F.max("score").alias("score"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id")))
-        .filter(F.col("rank") <= k + 1), "vector-neighbours")
-    everyone = stored(queries.join(distinct, "data").select("query_id", "query"), "vector-askers")
+    best, first, last = None, 0, 1
+    while first < visits:
+        last = min(last, visits)
+        asking = distinct.withColumn("floor", F.lit(float("-inf")))
+        if best is not None:  # a query with fewer than k + 1 vectors so far takes any
+            floors = best.groupBy("query").agg(F.when(F.count("*") > k, F.min("score")).alias("found"))
+            asking = distinct.join(floors, "query", "left").withColumn("floor", F.coalesce("found", F.lit(float("-inf")))).drop("found")
+        reached = asking.select("data", "query", "floor").mapInPandas(ask(first, last), f"{leaf}, query long, data binary, floor double")
+        found = reached.groupBy(*groups).cogroup(placed.groupBy(*groups)).applyInPandas(_best(k + 1, size), "query long, id long, score double")
+        found = (found if best is None else found.unionByName(best)).groupBy("query", "id").agg(F.max("score").alias("score"))
+        nearest_first = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+        best = stored(found.withColumn("rank", F.row_number().over(nearest_first)).filter(F.col("rank") <= k + 1).drop("rank"),
+                      "vector-neighbours")
+        first, last = last, last + (last - first) * ROUND_GROWTH
+    everyone = queries.join(distinct, "data").select("query_id", "query").distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (everyone.join(found.drop("rank"), "query").filter(F.col("id") != F.col("query_id"))
-            .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-            .select("query_id", "rank", F.col("id").alias("vec_id"), "score"))
+    pairs = everyone.join(best, "query").filter(F.col("id") != F.col("query_id")).groupBy("query_id", "id").agg(F.max("score").alias("score"))
+    return pairs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
+        "query_id", "rank", F.col("id").alias("vec_id"), "score")
