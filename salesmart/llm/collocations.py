@@ -23,10 +23,12 @@ from salesmart.llm.words import blocks, mix, spans_hash, text_bytes
 MOST_WORDS = 3
 LEAST_COUNT = 10
 SHARDS = 2
-#: Counters for phrases of each length, a power of two.  All together take 80 MB in a task and on the driver.
+#: Counters for phrases of each length, a power of two.  All together take 80 MB in a task.
 SLOTS = {1: 1 << 24, 2: 1 << 25, 3: 1 << 25}
 #: Counters are summed up in blocks of this many.
 BLOCK = 1 << 16
+#: Texts are looked at in blocks of about so many bytes.
+TEXT_BYTES = 2 << 20
 #: A phrase is dropped when a longer one that holds it has at least this share of its occurrences, in percent.
 CONTAINED_PCT = 50
 TOP = 2_000
@@ -58,35 +60,44 @@ class _Phrases:
             self.keys[n] = mix(shorter[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[n - 1:])
             self.whole[n] = piece[:len(piece) - n + 1] == piece[n - 1:]
 
-    def slots(self, n: int) -> np.ndarray:
-        return (self.keys[n] & np.uint64(SLOTS[n] - 1)).astype(np.int64)
+    def slots(self, n: int, size: int) -> np.ndarray:
+        """The place of each phrase of ``n`` words in a table of ``size`` counters."""
+        return (self.keys[n] & np.uint64(size - 1)).astype(np.int64)
 
     def active(self, n: int, reached: dict[int, np.ndarray]) -> np.ndarray:
         """Phrases of ``n`` words within one piece both of whose parts have reached the threshold."""
         if n == 1:
             return self.whole[1]
-        parts = _has(reached[n - 1], self.slots(n - 1))
+        parts = self.may_reach(n - 1, reached)
         return self.whole[n] & parts[:-1] & parts[1:]
 
+    def may_reach(self, n: int, reached: dict[int, np.ndarray]) -> np.ndarray:
+        """Phrases of ``n`` words whose counter, one bit each, has reached the threshold."""
+        slots = self.slots(n, 8 * len(reached[n]))
+        return (reached[n][slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1 == 1
+
     def words_of(self, at: int, n: int) -> str:
         return b" ".join(self.data[self.starts[i]:self.ends[i]].tobytes() for i in range(at, at + n)).lower().decode("utf-8", "replace")
 
 
-def _has(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    return (bits[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1 == 1
-
-
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Phrases, pa.Array]]:
     for batch in batches:
         langs, start = batch.column(1).to_numpy().astype(np.uint64), 0
-        for texts in blocks(batch.column(2)):
+        for texts in blocks(batch.column(2), TEXT_BYTES):
             if len(texts):
                 yield _Phrases(texts, langs[start:start + len(texts)]), batch.column(0).slice(start, len(texts))
             start += len(texts)
 
 
-def _counters(docs: DataFrame, reached, before, with_words: bool, least: int) -> dict[int, np.ndarray]:
-    """Counters of one scan: phrases that are active now and were not when this shard was last scanned."""
+_COUNTERS, _TYPES = ["n", "block", "slots", "times", "reached"], [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+_SCHEMA = "n int, block int, slots binary, times binary, reached binary"
+
+
+def _scan(docs: DataFrame, totals: DataFrame | None, reached, before, with_words: bool, least: int) -> DataFrame:
+    """The counters ``totals`` after one more scan: blocks with their counts and a bit for each that has reached ``least``.
+
+    Counted are phrases that are active now and were not when this shard was last scanned.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = {n: np.zeros(size, np.uint8) for n, size in SLOTS.items()}
@@ -96,55 +107,52 @@ def _counters(docs: DataFrame, reached, before, with_words: bool, least: int) ->
                     chosen = phrases.active(n, reached.value)
                     if before is not None:
                         chosen &= ~phrases.active(n, before.value)
-                    slots, times = np.unique(phrases.slots(n)[chosen], return_counts=True)
+                    slots, times = np.unique(phrases.slots(n, len(own))[chosen], return_counts=True)
                     own[slots] = np.minimum(own[slots] + times, least)
         for n, own in counts.items():
             at = np.flatnonzero(own)
             cuts = np.searchsorted(at, np.arange(0, SLOTS[n] + 1, BLOCK))
-            rows = [(n, k, (at[a:b] % BLOCK).astype(np.uint16).tobytes(), own[at[a:b]].tobytes())
+            rows = [(n, k, (at[a:b] % BLOCK).astype(np.uint16).tobytes(), own[at[a:b]].tobytes(), None)
                     for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _BLOCK_TYPES)], _BLOCK_NAMES)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)], _COUNTERS)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
-            for n, k, at, times in zip(*(c.to_pylist() for c in batch.columns)):
-                own, slots = sums.setdefault((n, k), np.zeros(BLOCK, np.uint8)), np.frombuffer(at, np.uint16)
+            for n, k, at, times in zip(*(c.to_pylist() for c in batch.columns[:4])):
+                own = sums.setdefault((n, k), np.zeros(BLOCK, np.uint8))
+                slots = slice(None) if at is None else np.frombuffer(at, np.uint16)  # null: a count for each slot
                 own[slots] = np.minimum(own[slots] + np.frombuffer(times, np.uint8), least)
         for (n, k), own in sums.items():
-            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip((n, k, b"", own.tobytes()), _BLOCK_TYPES)], _BLOCK_NAMES)
-
-    schema = "n int, block int, slots binary, times binary"
-    found = docs.mapInArrow(count, schema).repartition("n", "block").mapInArrow(add, schema).toArrow()
-    sums = {n: np.zeros(size, np.uint8) for n, size in SLOTS.items()}
-    for n, k, times in zip(*(found.column(c).to_pylist() for c in ("n", "block", "times"))):
-        sums[n][k * BLOCK:(k + 1) * BLOCK] = np.frombuffer(times, np.uint8)
-    return sums
-
+            row = n, k, None, own.tobytes(), np.packbits(own >= least).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, _TYPES)], _COUNTERS)
 
-_BLOCK_TYPES, _BLOCK_NAMES = [pa.int32(), pa.int32(), pa.binary(), pa.binary()], ["n", "block", "slots", "times"]
+    found = docs.mapInArrow(count, _SCHEMA)
+    found = found if totals is None else found.unionByName(totals)
+    return stored(found.repartition("n", "block").mapInArrow(add, _SCHEMA), "phrase-counters")
 
 
-def _reached(docs: DataFrame, least: int, shards: int) -> dict[int, np.ndarray]:
+def _reached(docs: DataFrame, least: int, shards: int):
     """For each length a bit per slot: whether its phrases may have ``least`` occurrences.
 
     A phrase can start once its parts have, at the latest after their own full cycle, so all
-    lengths are done after as many cycles as the longest phrase has words.
+    lengths are done after as many cycles as the longest phrase has words.  Counters stay in the
+    shared folder; the driver only gets their bits, 10 MB in all.
     """
     least = min(least, 100)  # two counters of one byte can be added up to here
     context = docs.sparkSession.sparkContext
-    totals = {n: np.zeros(size, np.uint8) for n, size in SLOTS.items()}
-    history = []
+    bits = {n: np.zeros(size // 8, np.uint8) for n, size in SLOTS.items()}
+    history, totals = [context.broadcast(bits)], None
     for step in range(MOST_WORDS * shards):
-        history.append(context.broadcast({n: np.packbits(own >= least) for n, own in totals.items()}))
         before = history[step - shards] if step >= shards else None
-        if before is not None and all(np.array_equal(before.value[n], history[step].value[n]) for n in range(1, MOST_WORDS)):
-            continue  # nothing has become active since this shard was last scanned
         shard = docs.filter(F.pmod(F.xxhash64("text"), F.lit(shards)) == step % shards)
-        for n, own in _counters(shard, history[step], before, step < shards, least).items():
-            totals[n] = np.minimum(totals[n] + own, least)
-    return {n: np.packbits(own >= least) for n, own in totals.items()}
+        totals = _scan(shard, totals, history[step], before, step < shards, least)
+        found, bits = totals.select("n", "block", "reached").toArrow(), {n: own.copy() for n, own in bits.items()}
+        for n, k, own in zip(*(c.to_pylist() for c in found.columns)):
+            bits[n][k * BLOCK // 8:(k + 1) * BLOCK // 8] = np.frombuffer(own, np.uint8)
+        history.append(context.broadcast(bits))
+    return history[-1]
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, shards: int = SHARDS) -> DataFrame:
@@ -154,7 +162,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, shards: int = SHARD
     scans let through is counted again by its words.
     """
     docs = docs.select("lang", F.xxhash64("lang").alias("lang_hash"), "text")
-    reached = docs.sparkSession.sparkContext.broadcast(_reached(docs, least, shards))
+    reached = _reached(docs, least, shards)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for phrases, langs in _texts(batches):
@@ -162,7 +170,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, shards: int = SHARD
             for text, n in enumerate(np.bincount(phrases.text, minlength=len(names)).tolist()):
                 rows[0].append(names[text]), rows[1].append(""), rows[2].append(n)
             for n in SLOTS:
-                at = np.flatnonzero(phrases.active(n, reached.value) & _has(reached.value[n], phrases.slots(n)))
+                at = np.flatnonzero(phrases.active(n, reached.value) & phrases.may_reach(n, reached.value))
                 _, first, times = np.unique(phrases.keys[n][at], return_index=True, return_counts=True)
                 rows[0].extend(names[t] for t in phrases.text[at[first]].tolist())
                 rows[1].extend(phrases.words_of(i, n) for i in at[first].tolist())
