@@ -30,6 +30,8 @@ SCALE = 1_000_000_000
 #: Terms in a chunk; the rarer they are, the fewer different counts they have and the more fit.
 CHUNK_TERMS, RARE_CHUNK_TERMS = 512, 65_536
 CELL_WORDS = 1 << 22
+#: Texts are split into terms in blocks of about so many bytes.
+TEXT_BYTES = 16 << 20
 
 
 def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,8 +39,9 @@ def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         groups = pa.table({"lang": batch.column(0), "source": batch.column(1)}).append_column("at", pa.array(np.arange(len(batch))))
         start = 0
-        for texts in blocks(batch.column(2), 16 << 20):
-            words = pc.split_pattern_regex(pc.ascii_lower(texts.cast(pa.large_string())), SEPARATORS)
+        for texts in blocks(batch.column(2), TEXT_BYTES):
+            # In this order: Arrow misreads a part of a column that is cast first.
+            words = pc.split_pattern_regex(pc.ascii_lower(texts).cast(pa.large_string()), SEPARATORS)
             found = pa.table({"at": pc.add(pc.list_parent_indices(words), start), "term": pc.list_flatten(words)})
             start += len(texts)
             found = found.filter(pc.not_equal(found["term"], "")).group_by(["at", "term"]).aggregate([([], "count_all")])

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+import re
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +55,21 @@ def test_crowded_counters_and_more_shards_change_no_phrase(made_up, monkeypatch)
     assert sorted(map(tuple, collocations.phrase_counts(df.na.fill("")).collect())) == expected
 
 
+def test_terms_are_the_same_however_texts_are_cut_into_blocks(monkeypatch):
+    rng = random.Random(10)
+    texts = [" ".join(rng.choices(WORDS, k=rng.randrange(40))) for _ in range(200)]
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * 200), pa.array(["s"] * 200), pa.array(texts)], ["lang", "source", "text"])
+    terms = [re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", t.encode().lower().decode()) for t in texts]
+    for size in (10, 500, 1 << 20):
+        monkeypatch.setattr(divergence, "TEXT_BYTES", size)
+        n, docs = Counter(), Counter()
+        for rows in divergence._term_rows(iter([batch])):
+            for r in rows.to_pylist():
+                n[r["term"]] += r["n"]
+                docs[r["term"]] += r["docs"]
+        assert n == Counter(w for t in terms for w in t) and docs == Counter(w for t in terms for w in set(t))
+
+
 def test_small_chunks_change_no_divergence(made_up, monkeypatch):
     df, _ = made_up
     expected = sorted(map(tuple, divergence.source_divergence(df).collect()))
