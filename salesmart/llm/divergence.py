@@ -34,22 +34,41 @@ CELL_WORDS = 1 << 22
 TEXT_BYTES = 16 << 20
 
 
+def _runs(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    return np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+
+
 def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of each term per block of texts and group."""
+    """Occurrences and documents of each term per block of texts and group.
+
+    Terms and groups are numbered within the block, so that sorting numbers does the counting.
+    """
     for batch in batches:
-        groups = pa.table({"lang": batch.column(0), "source": batch.column(1)}).append_column("at", pa.array(np.arange(len(batch))))
         start = 0
         for texts in blocks(batch.column(2), TEXT_BYTES):
+            names = [batch.column(c).slice(start, len(texts)).dictionary_encode() for c in (0, 1)]
+            lang, source = (c.indices.to_numpy().astype(np.int64) for c in names)
+            start += len(texts)
             # In this order: Arrow misreads a part of a column that is cast first.
             words = pc.split_pattern_regex(pc.ascii_lower(texts).cast(pa.large_string()), SEPARATORS)
-            found = pa.table({"at": pc.add(pc.list_parent_indices(words), start), "term": pc.list_flatten(words)})
-            start += len(texts)
-            found = found.filter(pc.not_equal(found["term"], "")).group_by(["at", "term"]).aggregate([([], "count_all")])
-            found = found.append_column("lang", groups["lang"].take(found["at"])).append_column("source", groups["source"].take(found["at"]))
-            found = found.group_by(["lang", "source", "term"]).aggregate([("count_all", "sum"), ("count_all", "count")])
-            found = found.select(["lang", "source", "term", "count_all_sum", "count_all_count"]).rename_columns(["lang", "source", "term", "n", "docs"])
-            yield from found.cast(pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()),
-                                             ("n", pa.int64()), ("docs", pa.int64())])).combine_chunks().to_batches()
+            terms = pc.list_flatten(words).dictionary_encode()
+            size, sources = max(len(terms.dictionary), 1), max(len(names[1].dictionary), 1)
+            in_text = np.sort(pc.list_parent_indices(words).to_numpy().astype(np.int64) * size + terms.indices.to_numpy())
+            first = _runs(in_text)
+            times, text, term = np.diff(np.append(first, len(in_text))), in_text[first] // size, in_text[first] % size
+            in_group = (lang[text] * sources + source[text]) * size + term
+            order = np.argsort(in_group, kind="stable")
+            in_group, times = in_group[order], times[order]
+            first = _runs(in_group)
+            if not len(first):
+                continue
+            group, term = in_group[first] // size, in_group[first] % size
+            rows = pa.RecordBatch.from_arrays([
+                names[0].dictionary.take(pa.array(group // sources)), names[1].dictionary.take(pa.array(group % sources)),
+                terms.dictionary.take(pa.array(term)).cast(pa.string()), pa.array(np.add.reduceat(times, first)),
+                pa.array(np.diff(np.append(first, len(in_group))))], ["lang", "source", "term", "n", "docs"])
+            yield rows.filter(pc.not_equal(rows.column(2), ""))  # texts that begin or end with a separator have an empty term
 
 
 def _share(count: Column | str, words: str, terms: str) -> Column:
