@@ -36,8 +36,8 @@ MARGIN_BANDS = [
 ]
 
 
-def _conform(df: DataFrame, table: str) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CLEAN_SCHEMAS[table].fields])
+def _conform(df: DataFrame, table: str, *more: str) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CLEAN_SCHEMAS[table].fields], *more)
 
 
 def clean_dim_date(raw: DataFrame) -> DataFrame:
@@ -134,7 +134,8 @@ def type_lines(current: DataFrame, keep_raw: bool = False) -> DataFrame:
 
 
 def key_match_flags(lines: DataFrame, dims: dict[str, DataFrame], broadcastable: set[str],
-                    orphan_keys: dict[str, DataFrame] | None = None) -> DataFrame:
+                    orphan_keys: dict[str, DataFrame] | None = None,
+                    attributes: dict[str, list[str]] | None = None) -> DataFrame:
     """Add ``__ok_<key>`` per fact key: true when the key is non-null and found in its dimension.
 
     Dimension keys are unique after cleaning, so the left joins never multiply lines.
@@ -143,16 +144,21 @@ def key_match_flags(lines: DataFrame, dims: dict[str, DataFrame], broadcastable:
     ``orphan_keys`` the lines are joined to that (usually tiny) set of unmatched key
     values instead of to the dimension; the other keys are left to adaptive
     execution, which broadcasts a dimension only when its measured size is small.
+
+    ``attributes`` names columns per dimension that the lines take along, so that a job
+    which needs them does not join the dimension a second time.
     """
-    orphan_keys = orphan_keys or {}
+    orphan_keys, attributes = orphan_keys or {}, attributes or {}
     out = lines
     for key, dim in FACT_FOREIGN_KEYS:
         flag = f"__ok_{key}"
         if key in orphan_keys:
             out = out.join(orphan_keys[key].select(key, F.lit(False).alias(flag)), on=key, how="left")
             out = out.withColumn(flag, F.col(key).isNotNull() & F.coalesce(F.col(flag), F.lit(True)))
+            if dim in attributes:
+                out = out.join(dims[dim].select(key, *attributes[dim]), on=key, how="left")
             continue
-        keys = dims[dim].select(F.col(key).alias(key), F.lit(True).alias(flag))
+        keys = dims[dim].select(F.col(key).alias(key), *attributes.get(dim, []), F.lit(True).alias(flag))
         if dim in broadcastable:
             keys = F.broadcast(keys)
         out = out.join(keys, on=key, how="left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
@@ -209,15 +215,21 @@ def derive_line_metrics(lines: DataFrame) -> DataFrame:
 
 
 def classify_lines(raw_fact: DataFrame, dims: dict[str, DataFrame], broadcastable: set[str],
-                   keep_raw: bool = False, orphan_keys: dict[str, DataFrame] | None = None) -> DataFrame:
+                   keep_raw: bool = False, orphan_keys: dict[str, DataFrame] | None = None,
+                   attributes: dict[str, list[str]] | None = None) -> DataFrame:
     """Current, typed order lines with their reject reason (null when kept)."""
     typed = type_lines(latest_line_version(raw_fact), keep_raw)
-    return reject_columns(key_match_flags(typed, dims, broadcastable, orphan_keys))
+    return reject_columns(key_match_flags(typed, dims, broadcastable, orphan_keys, attributes))
 
 
 def clean_fact_sales(raw_fact: DataFrame, dims: dict[str, DataFrame], broadcastable: set[str],
-                     orphan_keys: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Current order lines that match all five cleaned dimensions and carry amount, cost and quantity."""
-    kept = classify_lines(raw_fact, dims, broadcastable, orphan_keys=orphan_keys).filter(
+                     orphan_keys: dict[str, DataFrame] | None = None,
+                     attributes: dict[str, list[str]] | None = None) -> DataFrame:
+    """Current order lines that match all five cleaned dimensions and carry amount, cost and quantity.
+
+    The columns of ``attributes`` (per dimension) follow those of the lines.
+    """
+    kept = classify_lines(raw_fact, dims, broadcastable, orphan_keys=orphan_keys, attributes=attributes).filter(
         F.col("reject_reason").isNull())
-    return _conform(derive_line_metrics(kept), "fact_sales")
+    more = [name for names in (attributes or {}).values() for name in names]
+    return _conform(derive_line_metrics(kept), "fact_sales", *more)

@@ -1,17 +1,28 @@
 """Dashboard datasets: the table behind each tile, chart, map and table widget.
 
 All widgets share one date range (the twelve calendar months ending at the
-as-of day) unless stated otherwise.  Tiles compare the range with a prior range
-in a single pass using conditional aggregates.
+as-of day) unless stated otherwise.  Sums are taken per day and label first: these few
+rows give both the as-of day and the range, so the lines are read once.  Only widgets that
+count distinct orders or list products need the lines of the range themselves.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import as_double
-from salesmart.operators.semantic import date_range, hierarchy_rollup, in_range, month_index, star_join
+from salesmart.operators.semantic import (
+    date_range,
+    eligible_lines,
+    hierarchy_rollup,
+    in_range,
+    month_index,
+    range_keys,
+    star_join,
+)
 from salesmart.operators.star import Star
 from salesmart.schemas import CHANNELS
 
@@ -42,16 +53,38 @@ class Dashboard:
     """Widgets over one set of eligible lines and one as-of day."""
 
     def __init__(self, star: Star, as_of: str | None = None, months: int = 12, lines: DataFrame | None = None):
-        self.star = star
-        if lines is None:
-            # The as-of day and the widget both read the lines: materialise them once.
-            lines = star.reusable(star.eligible.select(*WIDGET_LINE_COLUMNS))
-        self.lines = lines
-        self.bounds = date_range(star, as_of, months, self.lines)
+        self.star, self.as_of, self.months, self.given = star, as_of, months, lines
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Eligible lines, stored once because the as-of day and the widget both read them."""
+        if self.given is not None:
+            return self.given
+        return self.star.reusable(self.star.eligible.select(*WIDGET_LINE_COLUMNS))
+
+    @cached_property
+    def bounds(self) -> dict[str, Column]:
+        return date_range(self.star, self.as_of, self.months, self.lines)
 
     def in_range(self) -> DataFrame:
         return self.lines.filter(in_range(self.bounds))
 
+    def daily(self, *labels: str, **sums: str) -> DataFrame:
+        """Sums of line columns per order day and ``labels``.
+
+        ``current`` and ``prior`` tell whether a day lies in the date range and in the one a year
+        before.  The rows are days times labels, a few thousand whatever the number of lines, so
+        a single task can find the latest day among them.
+        """
+        if self.given is None:
+            lines = eligible_lines(self.star, [a for a in labels if a not in WIDGET_LINE_COLUMNS])
+        else:
+            lines = star_join(self.star, self.given, list(labels))
+        days = lines.groupBy("date_key", *labels).agg(*[F.sum(c).alias(name) for name, c in sums.items()])
+        days = days.withColumn("latest", F.max("date_key").over(Window.partitionBy()))
+        bounds = range_keys(F.col("latest"), self.as_of, self.months)
+        return days.withColumns({"current": in_range(bounds), "prior": in_range(bounds, "prior_")})
+
     # -- tiles --------------------------------------------------------------------------
 
     def _two_ranges(self, measures: dict[str, Column]) -> DataFrame:
@@ -63,8 +96,12 @@ class Dashboard:
             aggs.append(fn(prior).alias(f"pri_{name}"))
         return lines.agg(*aggs)
 
+    def _two_sums(self, **sums: str) -> DataFrame:
+        return self.daily(**sums).agg(*[F.sum(F.when(F.col(span), F.col(name))).alias(f"{short}_{name}")
+                                        for name in sums for span, short in (("current", "cur"), ("prior", "pri"))])
+
     def tile_revenue(self) -> DataFrame:
-        sums = self._two_ranges({"rev": lambda w: F.sum(F.when(w, F.col("sales_amount")))})
+        sums = self._two_sums(rev="sales_amount")
         cur = F.coalesce(as_double("cur_rev"), F.lit(0.0))
         pri = F.coalesce(as_double("pri_rev"), F.lit(0.0))
         return sums.select(cur.alias("current_value"), pri.alias("prior_value")).select(
@@ -73,10 +110,7 @@ class Dashboard:
         )
 
     def tile_gross_margin(self) -> DataFrame:
-        sums = self._two_ranges({
-            "gm": lambda w: F.sum(F.when(w, F.col("gross_margin"))),
-            "rev": lambda w: F.sum(F.when(w, F.col("sales_amount"))),
-        })
+        sums = self._two_sums(gm="gross_margin", rev="sales_amount")
         cur = F.try_divide(as_double("cur_gm"), as_double("cur_rev")) * 100.0
         pri = F.try_divide(as_double("pri_gm"), as_double("pri_rev")) * 100.0
         return sums.select(cur.alias("current_value"), pri.alias("prior_value")).select(
@@ -85,9 +119,9 @@ class Dashboard:
         )
 
     def tile_target_attainment(self) -> DataFrame:
-        sums = self.in_range().agg(
-            F.coalesce(as_double(F.sum("sales_amount")), F.lit(0.0)).alias("actual"),
-            F.coalesce(as_double(F.sum("target_amount")), F.lit(0.0)).alias("target"),
+        sums = self.daily(rev="sales_amount", tgt="target_amount").filter("current").agg(
+            F.coalesce(as_double(F.sum("rev")), F.lit(0.0)).alias("actual"),
+            F.coalesce(as_double(F.sum("tgt")), F.lit(0.0)).alias("target"),
         )
         value = F.try_divide(F.col("actual"), F.col("target")) * 100.0
         return sums.select("actual", "target", value.alias("value")).withColumn(
@@ -113,7 +147,8 @@ class Dashboard:
         )
 
     def revenue_trend_with_average(self) -> DataFrame:
-        monthly = self._monthly(self.in_range(), rev=F.sum("sales_amount"), tgt=F.sum("target_amount"))
+        days = self.daily(rev="sales_amount", tgt="target_amount").filter("current")
+        monthly = self._monthly(days, rev=F.sum("rev"), tgt=F.sum("tgt"))
         # At most ``months`` rows: the unpartitioned window is bounded by the range.
         return monthly.select(
             "year", "month_number", as_double("rev").alias("revenue"),
@@ -123,8 +158,8 @@ class Dashboard:
         )
 
     def revenue_by_category(self) -> DataFrame:
-        lines = star_join(self.star, self.in_range(), ["category"])
-        per = lines.groupBy("category").agg(as_double(F.sum("sales_amount")).alias("revenue"))
+        days = self.daily("category", rev="sales_amount").filter("current")
+        per = days.groupBy("category").agg(as_double(F.sum("rev")).alias("revenue"))
         # One row per category: a bounded set, ranked after aggregation.
         rank = F.row_number().over(Window.orderBy(F.col("revenue").desc(), F.col("category").asc_nulls_last()))
         return per.withColumn("rank", rank.cast("int"))
@@ -136,17 +171,15 @@ class Dashboard:
         )
 
     def revenue_by_segment(self) -> DataFrame:
-        lines = star_join(self.star, self.in_range(), ["segment"])
-        per = lines.groupBy("segment").agg(F.sum("sales_amount").alias("rev"))
+        per = self.daily("segment", rev="sales_amount").filter("current").groupBy("segment").agg(F.sum("rev").alias("rev"))
         total = as_double(F.sum("rev").over(Window.partitionBy()))
         return per.select("segment", as_double("rev").alias("revenue"),
                           (F.try_divide(as_double("rev"), total) * 100.0).alias("share_pct"))
 
     def revenue_mom_combo(self) -> DataFrame:
-        cur = in_range(self.bounds)
         monthly = self._monthly(
-            self.lines, rev_all=F.sum("sales_amount"), rev_in=F.sum(F.when(cur, F.col("sales_amount"))),
-            n_in=F.count_if(cur),
+            self.daily(rev="sales_amount"), rev_all=F.sum("rev"), rev_in=F.sum(F.when(F.col("current"), F.col("rev"))),
+            n_in=F.count_if("current"),
         ).withColumn("__m", month_index(F.col("year"), F.col("month_number")))
         # One row per month of the whole history: bounded by the calendar.
         prev = as_double(F.sum("rev_all").over(Window.orderBy("__m").rangeBetween(-1, -1)))
@@ -156,20 +189,21 @@ class Dashboard:
         )
 
     def revenue_yoy_waterfall(self) -> DataFrame:
-        yearly = self.lines.groupBy(_year().alias("year")).agg(F.sum("sales_amount").alias("rev"))
+        yearly = self.daily(rev="sales_amount").groupBy(_year().alias("year")).agg(F.sum("rev").alias("rev"))
         prev = F.sum("rev").over(Window.orderBy("year").rangeBetween(-1, -1))
         return yearly.select("year", as_double("rev").alias("revenue"),
                              as_double(F.col("rev") - prev).alias("change_from_prev_year"))
 
     def gross_margin_trend(self) -> DataFrame:
-        monthly = self._monthly(self.in_range(), gm=F.sum("gross_margin"), rev=F.sum("sales_amount"))
+        days = self.daily(gm="gross_margin", rev="sales_amount").filter("current")
+        monthly = self._monthly(days, gm=F.sum("gm"), rev=F.sum("rev"))
         return monthly.select("year", "month_number",
                               (F.try_divide(as_double("gm"), as_double("rev")) * 100.0).alias("gross_margin_pct"))
 
     def revenue_by_channel_monthly(self) -> DataFrame:
-        sums = {c.lower(): F.coalesce(as_double(F.sum(F.when(F.col("channel") == c, F.col("sales_amount")))),
-                                      F.lit(0.0)) for c in CHANNELS}
-        return self._monthly(self.in_range(), **sums)
+        sums = {c.lower(): F.coalesce(as_double(F.sum(F.when(F.col("channel") == c, F.col("rev")))), F.lit(0.0))
+                for c in CHANNELS}
+        return self._monthly(self.daily("channel", rev="sales_amount").filter("current"), **sums)
 
     def region_kpi_table(self) -> DataFrame:
         lines = star_join(self.star, self.in_range(), ["region"])
@@ -192,10 +226,9 @@ class Dashboard:
         )
 
     def region_vs_target(self) -> DataFrame:
-        lines = star_join(self.star, self.in_range(), ["region"])
-        return lines.groupBy("region").agg(
-            as_double(F.sum("sales_amount")).alias("actual"),
-            F.coalesce(as_double(F.sum("target_amount")), F.lit(0.0)).alias("target"),
+        days = self.daily("region", rev="sales_amount", tgt="target_amount").filter("current")
+        return days.groupBy("region").agg(
+            as_double(F.sum("rev")).alias("actual"), F.coalesce(as_double(F.sum("tgt")), F.lit(0.0)).alias("target"),
         )
 
     def top_product_names(self, n: int = 10) -> DataFrame:
@@ -217,9 +250,9 @@ class Dashboard:
                           "orders")
 
     def category_treemap(self) -> DataFrame:
-        lines = star_join(self.star, self.in_range(), ["category", "sub_category"])
-        measures = {"revenue": F.coalesce(as_double(F.sum("sales_amount")), F.lit(0.0))}
-        rows = hierarchy_rollup(lines.sparkSession, lines, ["category", "sub_category"], measures,
+        days = self.daily("category", "sub_category", rev="sales_amount").filter("current")
+        measures = {"revenue": F.coalesce(as_double(F.sum("rev")), F.lit(0.0))}
+        rows = hierarchy_rollup(days.sparkSession, days, ["category", "sub_category"], measures,
                                 {"revenue": F.lit(0.0)})
         return rows.select("level", "category", "sub_category", "revenue")
 

@@ -24,13 +24,12 @@ def price_order_lines(star: Star) -> DataFrame:
 
     Amounts too large for their type are null.
     """
-    prices = star.dim_product.select("product_key", "list_price", "unit_cost")
-    lines = star.fact_sales.select("sales_key", "product_key", "quantity", "discount_pct", "sales_amount", "cogs")
+    lines = star.lines_with({"dim_product": ["list_price", "unit_cost"]})
     d = F.col("discount_pct")
     half, one = F.lit(HALF), F.lit(ONE)
     q = F.col("quantity").cast("decimal(20,0)")
     unit = F.round(F.col("list_price") * (one - d * half), 2).try_cast("decimal(10,2)")
-    priced = lines.join(prices, "product_key", "inner").withColumn("expected_unit_price", unit)
+    priced = lines.withColumn("expected_unit_price", unit)
     amount = F.round(q * F.col("expected_unit_price") * (one - d), 2).try_cast("decimal(14,2)")
     priced = priced.withColumns(
         {"expected_sales_amount": amount, "expected_cogs": (q * F.col("unit_cost")).try_cast("decimal(14,2)")}

@@ -150,7 +150,7 @@ def run_checks(df: DataFrame, table: str, checks: list[Check]) -> DataFrame:
 
 
 def fact_with_key_flags(star: Star) -> DataFrame:
-    return key_match_flags(star.fact_sales, star.dimensions(), star.broadcastable)
+    return key_match_flags(star.fact_sales, star.dimensions(), star.broadcastable, star.orphan_keys)
 
 
 def validate_star(star: Star, checks: dict[str, list[Check]] | None = None) -> DataFrame:

@@ -41,6 +41,17 @@ def _owner(attr: str) -> str:
     raise KeyError(f"unknown attribute {attr!r}")
 
 
+def eligible_lines(star: Star, attrs: list[str]) -> DataFrame:
+    """Eligible lines with the named attributes, each dimension joined once.
+
+    Region attributes come from the line's own ``region_key``, not from the rep's.
+    """
+    needed: dict[str, list[str]] = {}
+    for a in attrs:
+        needed.setdefault(_owner(a), []).append(a)
+    return star.lines_with(needed).filter("is_revenue_eligible")
+
+
 def star_join(star: Star, lines: DataFrame, attrs: list[str]) -> DataFrame:
     """Attach the named attributes to lines with left joins, one per dimension needed.
 
@@ -108,7 +119,7 @@ def measures_by(lines: DataFrame, by: list[str], measures: list[str]) -> DataFra
 
 def measures_by_dimension(star: Star) -> DataFrame:
     """Every measure per (macro region, customer segment, product category) over eligible lines."""
-    lines = star_join(star, star.eligible, ["region", "segment", "category"])
+    lines = eligible_lines(star, ["region", "segment", "category"])
     return measures_by(
         lines,
         ["region", "segment", "category"],
@@ -124,7 +135,7 @@ def month_index(year: Column, month: Column) -> Column:
 
 def measure_mom_growth(star: Star) -> DataFrame:
     """Monthly revenue per category against the immediately preceding calendar month."""
-    lines = star_join(star, star.eligible, ["year", "month_number", "category"])
+    lines = eligible_lines(star, ["year", "month_number", "category"])
     monthly = lines.groupBy("category", "year", "month_number").agg(F.sum("sales_amount").alias("rev"))
     w = Window.partitionBy("category").orderBy("__m").rangeBetween(-1, -1)
     return (
@@ -174,15 +185,14 @@ def zero_revenue_orders() -> dict[str, Column]:
 def rollup_hierarchy(star: Star, hierarchy: str) -> DataFrame:
     """Revenue and distinct orders along a named hierarchy, with every subtotal and a grand total."""
     levels = HIERARCHIES[hierarchy]
-    lines = star_join(star, star.eligible, levels)
+    lines = eligible_lines(star, levels)
     spark = lines.sparkSession
     return hierarchy_rollup(spark, lines, levels, revenue_and_orders(), zero_revenue_orders())
 
 
 def drill_down(star: Star, category: str = "Compute") -> DataFrame:
     """Revenue and orders per sub-category of one product category (exact, case-sensitive)."""
-    products = star.dim_product.filter(F.col("category") == category).select("product_key", "sub_category")
-    lines = star.eligible.join(products, "product_key", "inner")
+    lines = eligible_lines(star, ["category", "sub_category"]).filter(F.col("category") == category)
     return lines.groupBy("sub_category").agg(
         _money("sales_amount").alias("revenue"), F.count_distinct("order_id").alias("orders")
     )
@@ -197,10 +207,12 @@ def date_range(star: Star, as_of: str | None = None, months: int = 12, lines: Da
     Spark evaluates once per plan.
     """
     src = star.eligible if lines is None else lines
-    if as_of is None:
-        as_of_date = F.to_date(src.select(F.max("date_key")).scalar().cast("string"), "yyyyMMdd")
-    else:
-        as_of_date = F.to_date(F.lit(as_of))
+    return range_keys(src.select(F.max("date_key")).scalar() if as_of is None else None, as_of, months)
+
+
+def range_keys(latest: Column | None, as_of: str | None = None, months: int = 12) -> dict[str, Column]:
+    """Bounds of the dashboard range that ends at ``as_of``, else at the day key ``latest``."""
+    as_of_date = F.to_date(latest.cast("string"), "yyyyMMdd") if as_of is None else F.to_date(F.lit(as_of))
     start = F.trunc(F.add_months(as_of_date, -(months - 1)), "month")
 
     def key(d: Column) -> Column:
@@ -236,7 +248,7 @@ def filter_multi_select(star: Star, regions: list[str] | None = None, segments:
     """
     regions = ["Europe", "Asia Pacific"] if regions is None else regions
     segments = ["Enterprise", "SMB"] if segments is None else segments
-    lines = star_join(star, star.eligible, ["region", "segment"])
+    lines = eligible_lines(star, ["region", "segment"])
     if regions:
         lines = lines.filter(F.col("region").isin(regions))
     if segments:

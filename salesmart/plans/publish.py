@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import kpis, quality, reports
-from salesmart.operators.cleaning import clean_fact_sales
-from salesmart.operators.dashboards import WIDGETS, Dashboard
-from salesmart.operators.semantic import star_join
+from salesmart.operators.dashboards import WIDGET_LINE_COLUMNS, WIDGETS, Dashboard
+from salesmart.operators.semantic import eligible_lines
 from salesmart.operators.star import Star
 from salesmart.schemas import DIMENSIONS, STAR_TABLES
 from salesmart.sources.sinks import OutputStore
@@ -40,11 +39,10 @@ def write_clean_star(star: Star, store: OutputStore, prefix: str = "") -> Star:
     """Write the five cleaned dimensions, then the fact cleaned against the written ones."""
     store.write_all({prefix + name: star.table(name) for name in DIMENSIONS})
     written_dims = {name: store.read_unpublished(prefix + name) for name in DIMENSIONS}
-    fact = clean_fact_sales(star.raw["fact_sales"], written_dims, star.broadcastable)
-    store.write(prefix + "fact_sales", fact)
+    store.write(prefix + "fact_sales", star.with_lines(star.raw["fact_sales"], written_dims).fact_sales)
     clean = Star.from_clean({**written_dims, "fact_sales": store.read_unpublished(prefix + "fact_sales")},
                             star.catalog)
-    clean.raw = star.raw
+    clean.raw, clean.large_dimensions = star.raw, set(star.large_dimensions)
     clean.materialized = True
     return clean
 
@@ -143,8 +141,8 @@ def dashboard_refresh(spark: SparkSession, star: Star, root: str | None = None,
     """Write every widget dataset from one set of eligible lines and one as-of day, published together."""
     store = OutputStore(spark, "dashboards", root)
     store.begin("dashboards")
-    lines = star_join(star, star.eligible, WIDGET_ATTRIBUTES)
-    store.write("_widget_lines", lines)
+    lines = eligible_lines(star, WIDGET_ATTRIBUTES)
+    store.write("_widget_lines", lines.select(*WIDGET_LINE_COLUMNS, *WIDGET_ATTRIBUTES))
     lines = store.read_unpublished("_widget_lines")
     if as_of is None:
         # One as-of day for every widget, from the materialised lines.

@@ -34,8 +34,12 @@ def daily_refresh(spark: SparkSession, star: Star, catalog: DataFrame, run_date:
     run_date = run_date or default_run_date(star)
     area = f"daily/{run_date}"
     status = {}
-    gate = gated_publish(spark, star, root, area=f"{area}/published")
-    status["publish"] = "ok" if gate.published else "failed"
+    try:
+        gate = gated_publish(spark, star, root, area=f"{area}/published")
+        status["publish"] = "ok" if gate.published else "failed"
+    except Exception:
+        log.exception("publish stage failed for run date %s", run_date)
+        status["publish"] = "failed"
     if status["publish"] == "ok":
         published = OutputStore(spark, f"{area}/published", root)
         clean = Star.from_clean({t: published.read(t) for t in STAR_TABLES}, catalog)

@@ -69,7 +69,7 @@ def run_ingest(spark: SparkSession, source: str, star: Star, area: str, root: st
         context = before_merge(batch, table) if before_merge is not None else None
         table.merge(batch, batch_id)
         if on_commit is not None:
-            on_commit(Star({**star.raw, "fact_sales": table.current()}, star.catalog), context, batch_id)
+            on_commit(star.with_lines(table.current()), context, batch_id)
 
     writer = landing_stream(spark, source, files_per_trigger).writeStream.foreachBatch(merge_batch).option(
         "checkpointLocation", checkpoint)
@@ -119,7 +119,7 @@ class DerivedOutput:
     def catch_up(self, table: VersionedTable, compute) -> DataFrame:
         """The dataset for all merged batches, computed whole unless the last version covers them."""
         if table.state() is not None and not self.covers(table.last_batch()):
-            self.publish(compute(Star({**self.star.raw, "fact_sales": table.current()}, self.star.catalog)), table.last_batch())
+            self.publish(compute(self.star.with_lines(table.current())), table.last_batch())
         return self.store.read(self.name)
 
 
@@ -150,13 +150,13 @@ def fact_stream_ingest(spark: SparkSession, source: str, root: str | None = None
             return
         table = current_lines_table(spark, f"{area}/current", root)
         touched = table.versions().join(keys, "sales_key", "left_semi")
-        rejected = audit.quarantined_lines(Star({**star.raw, "fact_sales": touched}, star.catalog))
+        rejected = audit.quarantined_lines(star.with_lines(touched))
         kept = quarantine.store.read("fact_sales").join(keys, "sales_key", "left_anti")
         quarantine.publish(kept.unionByName(rejected), batch_id)
 
     table = run_ingest(spark, source, star, area, root, publish_quarantine, before_merge=touched_keys)
     quarantine.catch_up(table, audit.quarantined_lines)
-    return cleaning.clean_fact_sales(table.current(), star.dimensions(), star.broadcastable)
+    return star.with_lines(table.current()).fact_sales
 
 
 def daily_revenue(star: Star) -> DataFrame:
@@ -187,7 +187,7 @@ def revenue_of_days(star: Star, table: VersionedTable, days: DataFrame) -> DataF
     versions = table.versions()
     keys = versions.join(on_days, "date_key", "left_semi").select("sales_key").distinct()
     candidates = versions.join(keys, "sales_key", "left_semi")
-    current = Star({**star.raw, "fact_sales": candidates}, star.catalog)
+    current = star.with_lines(candidates)
     return daily_revenue(current).join(on_days, "date_key", "left_semi")
 
 

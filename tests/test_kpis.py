@@ -14,40 +14,42 @@ def values(star):
 
 
 def test_total_revenue_skips_cancelled(spark):
-    star = small_star(spark, [line(1, "ORD-1", 20250110, "1000.00"), line(2, "ORD-2", 20250110, "2500.00"),
-                              line(3, "ORD-3", 20250110, "500.00", status="Cancelled")])
-    assert values(star)["KPI-001"] == 3500.0
+    star = small_star(spark, [line(1, "O1", 20250110, "740.25"), line(2, "O2", 20250110, "1310.50"),
+                              line(3, "O3", 20250110, "96.00", status="Cancelled")])
+    assert values(star)["KPI-001"] == 2050.75
 
 
 def test_margin_order_value_attainment_discount_and_reps(spark):
     star = small_star(spark, [
-        line(1, "ORD-001", 20250110, "1000.00", margin="400.00", target="1000.00", discount="0.05", employee=1),
-        line(2, "ORD-001", 20250110, "500.00", margin="100.00", target="1000.00", discount="0.20", employee=1),
-        line(3, "ORD-002", 20250110, "2000.00", margin="1000.00", target="1000.00", discount="0.00", employee=2),
+        line(1, "O1", 20250110, "860.00", margin="215.00", target="900.00", discount="0.10", employee=1),
+        line(2, "O1", 20250110, "340.00", margin="145.00", target="300.00", discount="0.15", employee=1),
+        line(3, "O2", 20250110, "1200.00", margin="360.00", target="1200.00", discount="0.02", employee=2),
+        line(4, "O3", 20250110, "600.00", margin="180.00", target="800.00", discount="0.05", employee=2),
     ], extra={"dim_employee": [{"employee_key": 2, "employee_id": "EMP-2", "full_name": "B", "department": "Sales",
                                 "job_title": "AE", "manager_id": None, "hire_date": None, "region_key": 1,
                                 "is_active": "False"}]})
     v = values(star)
-    assert v["KPI-002"] == pytest.approx(1500 / 3500 * 100)
-    assert v["KPI-004"] == 1750.0
-    assert v["KPI-005"] == pytest.approx(3500 / 3000 * 100)
-    assert v["KPI-007"] == pytest.approx(25 / 3)
-    assert v["KPI-008"] == 1750.0
-    assert (v["KPI-006"], v["KPI-009"]) == (2.0, 1.0)
+    # 3,000 of revenue with 900 of margin against targets of 3,200; four discounts add up to 0.32.
+    assert v["KPI-002"] == pytest.approx(30.0)
+    assert v["KPI-004"] == 1000.0
+    assert v["KPI-005"] == pytest.approx(93.75)
+    assert v["KPI-007"] == pytest.approx(8.0)
+    assert v["KPI-008"] == 1500.0
+    assert (v["KPI-006"], v["KPI-009"]) == (3.0, 1.0)
 
 
 def test_growth_uses_previous_observed_month(spark):
-    star = small_star(spark, [line(1, "O1", 20250115, "100000.00"), line(2, "O2", 20250215, "110000.00"),
-                              line(3, "O3", 20250315, "105000.00")])
+    star = small_star(spark, [line(1, "O1", 20250115, "48000.00"), line(2, "O2", 20250215, "60000.00"),
+                              line(3, "O3", 20250315, "51000.00")])
     trend = {r["month_number"]: r["revenue_growth_mom"] for r in reports.monthly_trend(star).collect()}
-    assert trend[1] is None and trend[2] == pytest.approx(10.0) and trend[3] == pytest.approx(-4.545454545)
-    assert values(star)["KPI-003"] == pytest.approx(-4.545454545)
+    assert trend[1] is None and trend[2] == pytest.approx(25.0) and trend[3] == pytest.approx(-15.0)
+    assert values(star)["KPI-003"] == pytest.approx(-15.0)
 
 
 def test_growth_skips_a_gap_month(spark):
-    star = small_star(spark, [line(1, "O1", 20250115, "100.00"), line(2, "O2", 20250315, "110.00")])
+    star = small_star(spark, [line(1, "O1", 20250115, "80.00"), line(2, "O2", 20250315, "92.00")])
     trend = {r["month_number"]: r["revenue_growth_mom"] for r in reports.monthly_trend(star).collect()}
-    assert trend[3] == pytest.approx(10.0)
+    assert trend[3] == pytest.approx(15.0)
 
 
 @pytest.mark.parametrize("revenue,status", [("12000000.00", "GREEN"), ("5000000.00", "AMBER"), ("2000000.00", "RED")])
