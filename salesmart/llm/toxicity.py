@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.storage import stored
+from salesmart.llm.storage import free_name, stored
 from salesmart.llm.words import blocks, mix, spans_hash, spread, text_bytes, word_hashes, word_spans
 
 #: About this many labelled texts are used at most, chosen by a hash of their id.  Bounds the broadcast of labels.
@@ -134,8 +134,10 @@ class StoredModels:
         found = (texts.mapInArrow(_text_words, "digest string, word long, share double")
                  .join(self.word_gains(texts), "word").dropDuplicates(["digest", "word"])
                  .groupBy("digest").agg(F.sum(F.col("gain") * F.col("share")).alias("evidence")))
-        return (df.withColumn("digest", F.md5(text)).join(stored(found, "toxicity-evidence"), "digest", "left")
-                .select(*df.columns, F.coalesce("evidence", F.lit(0.0)).alias(name)))
+        digest, evidence = free_name(df, "_digest"), free_name(df, "_evidence")
+        found = stored(found, "toxicity-evidence").select(F.col("digest").alias(digest), F.col("evidence").alias(evidence))
+        return (df.withColumn(digest, F.md5(text)).join(found, digest, "left")
+                .withColumn(name, F.coalesce(evidence, F.lit(0.0))).drop(digest, evidence))
 
 
 def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -301,6 +303,9 @@ def score(models: ClassModels, text: str = "text") -> Column:
 
 
 def with_score(df: DataFrame, models: ClassModels | StoredModels, text: str = "text", name: str = "score") -> DataFrame:
-    """``df`` with the toxicity of its texts as one more column, by models of any size."""
+    """``df`` with the toxicity of its texts as column ``name``, by models of any size.
+
+    A column of that name is replaced; all others stay as they are.
+    """
     scored = _with_evidence(df, models, text, name)
     return scored.withColumn(name, _curve(models, F.col(name)))

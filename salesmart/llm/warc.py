@@ -57,7 +57,7 @@ def revisits(pages: DataFrame, min_bytes: int = REVISIT_BYTES) -> DataFrame:
 
     Null html counts as empty; rows without ``page_id`` are left out.  Of pages with equal html of at least ``min_bytes`` bytes, the
     one with the largest id is stored and the others refer to it; for all else ``refers_to``
-    is null.
+    is null.  Rows that repeat a ``page_id`` each give one row, judged by their own html.
     """
     body = F.coalesce("html", F.lit(""))
     pages = pages.filter("page_id is not null").select("page_id", "url", body.alias("html"))
@@ -70,7 +70,9 @@ def revisits(pages: DataFrame, min_bytes: int = REVISIT_BYTES) -> DataFrame:
     refers = digests.join(copied, "content", "left").select(
         "page_id", "payload_bytes", "payload_digest",
         F.when(F.col("stored_id") != F.col("page_id"), F.col("stored_id")).alias("refers_to"))
-    return pages.join(refers, "page_id")
+    refers = refers.dropDuplicates(["page_id", "payload_digest"])
+    return (pages.withColumn("payload_digest", F.sha1(F.col("html").cast("binary"))).join(refers, ["page_id", "payload_digest"])
+            .select("page_id", "url", "html", "payload_bytes", "payload_digest", "refers_to"))
 
 
 def _record_id(page_id: Column) -> Column:

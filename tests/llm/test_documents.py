@@ -152,6 +152,17 @@ def test_toxicity_models_keep_rare_insults_however_few_entries_fit_memory(spark)
     assert joined[1003] >= 0.5 > joined[1000] == joined[1001]
 
 
+def test_scores_leave_other_columns_alone_whatever_the_size_of_the_models(spark):
+    """The texts are made up for the test."""
+    rows = [(i, "zugwub words there" if i % 2 else "plain words here", f"d{i}", i, -1.0) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest string, evidence long, score double")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int")
+    held, joined = (toxicity.with_score(docs, toxicity.fit(docs, labels, entries=n)) for n in (10**6, 1))
+    assert held.columns == joined.columns == docs.columns
+    for found in (held, joined):
+        assert {(r.doc_id, r.digest, r.evidence, r.score >= 0) for r in found.collect()} == {(i, d, e, True) for i, _, d, e, _ in rows}
+
+
 def test_unlabelled_texts_add_to_the_shared_backoff_only(spark):
     """The texts are made up for the test."""
     rows = [(i, "plain words here " * 5 if i % 2 else "zugwub words there " * 5) for i in range(60)]
@@ -173,6 +184,7 @@ def test_operators_take_empty_tables(spark, docs):
 
 
 def test_pipeline_stages_keep_the_columns(spark, docs, tmp_path):
+    docs = docs.withColumn("toxicity", F.lit("checked"))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(i, i % 2, 0) for i in range(50)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -66,6 +66,13 @@ def test_archives_give_back_every_page(spark):
     assert warc.read_archives(spark, folder, payload=False).filter("payload is not null").count() == 0
 
 
+def test_repeated_pages_give_one_record_each(spark):
+    long = "<p>text</p>" * 200
+    pages = spark.createDataFrame([(1, "u", long), (1, "u", long), (1, "u", "short"), (2, "u", long)], "page_id long, url string, html string")
+    found = sorted((r.page_id, r.payload_bytes, r.refers_to) for r in warc.revisits(pages).collect())
+    assert found == [(1, 5, None), (1, 2200, 2), (1, 2200, 2), (2, 2200, None)]
+
+
 def test_neighbours_find_nine_in_ten_and_exact_scores(spark):
     rng = np.random.default_rng(4)
     rows = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(3000)]
