@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from salesmart.llm import bpe, jaccard_join, mixing, toxicity
 from salesmart.llm.digest_index import DigestIndex
 from salesmart.llm.jobs import tokenizer_path
-from salesmart.llm.storage import new_folder, stored
+from salesmart.llm.storage import free_name, new_folder, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Documents that score below 0.5 by models of all labelled texts; empty texts stay."""
     models = toxicity.fit(docs, spark.read.parquet(f"{source}/labels.parquet"))
-    return toxicity.with_score(docs, models, name="toxicity").filter("toxicity < 0.5").drop("toxicity")
+    score = free_name(docs, "toxicity")
+    return toxicity.with_score(docs, models, name=score).filter(F.col(score) < 0.5).drop(score)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
