@@ -3,14 +3,17 @@
 The texts are dealt over a few shards that are scanned in turn, again and again.  The first scans
 count single words.  As soon as both parts of a longer phrase have reached the threshold, the next
 shard counts it too, so lengths overlap instead of waiting for each other; each phrase is counted
-for one full cycle of shards.  These counts live in a table of fixed size in which phrases may
-share a slot, so they can only be too high: what stays below the threshold there is surely rare.
+for one full cycle of shards.  Phrases are counted by a code of 40 bits, spread over the cluster.
+Tasks only get one bit for each place in a table of fixed size, set when a phrase of that place has
+reached the threshold: rare phrases, however many, fill no place.  Phrases may share a code or a
+place, so they can only be taken for more frequent than they are: what has no bit is surely rare.
 One last scan counts the others exactly, which are few.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +21,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.storage import stored
-from salesmart.llm.words import blocks, mix, spans_hash, text_bytes
+from salesmart.llm.words import blocks, mix, spans_hash, spread, text_bytes
 
 MOST_WORDS = 3
 LEAST_COUNT = 10
 SHARDS = 2
-#: Counters for phrases of each length, a power of two.  All together take 80 MB in a task.
-SLOTS = {1: 1 << 24, 2: 1 << 25, 3: 1 << 25}
-#: Counters are summed up in blocks of this many.
-BLOCK = 1 << 16
+#: Places for the frequent phrases of each length, a power of two.  All lengths together take 24 MB in a task.
+SLOTS = {1: 1 << 26, 2: 1 << 26, 3: 1 << 26}
+#: Phrases are summed up in groups that share a block of this many places.
+BLOCK = 1 << 18
+#: A task sums up its phrases whenever it holds this many of one length.
+MOST_HELD = 1 << 22
 #: Texts are looked at in blocks of about so many bytes.
 TEXT_BYTES = 2 << 20
 #: A phrase is dropped when a longer one that holds it has at least this share of its occurrences, in percent.
@@ -37,6 +42,8 @@ _ENDS_PIECE = np.zeros(256, bool)
 _ENDS_PIECE[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _ENDS_WORD = _ENDS_PIECE.copy()
 _ENDS_WORD[[0x20, 0x09]] = True
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A"):ord("Z") + 1] += 32
 
 
 class _Phrases:
@@ -60,10 +67,6 @@ class _Phrases:
             self.keys[n] = mix(shorter[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[n - 1:])
             self.whole[n] = piece[:len(piece) - n + 1] == piece[n - 1:]
 
-    def slots(self, n: int, size: int) -> np.ndarray:
-        """The place of each phrase of ``n`` words in a table of ``size`` counters."""
-        return (self.keys[n] & np.uint64(size - 1)).astype(np.int64)
-
     def active(self, n: int, reached: dict[int, np.ndarray]) -> np.ndarray:
         """Phrases of ``n`` words within one piece both of whose parts have reached the threshold."""
         if n == 1:
@@ -72,12 +75,26 @@ class _Phrases:
         return self.whole[n] & parts[:-1] & parts[1:]
 
     def may_reach(self, n: int, reached: dict[int, np.ndarray]) -> np.ndarray:
-        """Phrases of ``n`` words whose counter, one bit each, has reached the threshold."""
-        slots = self.slots(n, 8 * len(reached[n]))
-        return (reached[n][slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1 == 1
-
-    def words_of(self, at: int, n: int) -> str:
-        return b" ".join(self.data[self.starts[i]:self.ends[i]].tobytes() for i in range(at, at + n)).lower().decode("utf-8", "replace")
+        """Phrases of ``n`` words whose place, the first bits of their code, has its bit set."""
+        places = (self.keys[n] >> np.uint64(65 - (8 * len(reached[n])).bit_length())).astype(np.int64)
+        return (reached[n][places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1 == 1
+
+    @cached_property
+    def _spaced(self) -> tuple[np.ndarray, np.ndarray]:
+        """All words in lower case with one space after each, and where each begins (with the end last)."""
+        lengths = self.ends - self.starts + 1
+        begins = np.concatenate([[0], np.cumsum(lengths)])
+        text = _LOWER[np.append(self.data, np.uint8(0x20))[spread(self.starts, lengths)]]
+        text[begins[1:] - 1] = 0x20
+        return text, begins
+
+    def words_of(self, at: np.ndarray, n: int) -> pa.Array:
+        """The phrases of ``n`` words that start at the words ``at``."""
+        text, begins = self._spaced
+        lengths = begins[at + n] - 1 - begins[at]
+        offsets = np.concatenate([[0], np.cumsum(lengths)])
+        chosen = text[spread(begins[at], lengths)]
+        return pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(chosen)).cast(pa.string())
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Phrases, pa.Array]]:
@@ -89,69 +106,91 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Phrases, pa.Arr
             start += len(texts)
 
 
-_COUNTERS, _TYPES = ["n", "block", "slots", "times", "reached"], [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-_SCHEMA = "n int, block int, slots binary, times binary, reached binary"
+_COUNTERS = pa.schema([("n", pa.int32()), ("block", pa.int32()), ("codes", pa.binary()), ("times", pa.binary()), ("reached", pa.binary())])
+_SCHEMA = "n int, block int, codes binary, times binary, reached binary"
+
 
+def _add_up(codes: list[np.ndarray], times: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each code once, in order, with the sum of its times up to ``least``."""
+    both = np.sort(np.concatenate(codes).astype(np.uint64) << np.uint64(8) | np.concatenate(times))
+    own = both >> np.uint64(8)
+    first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+    return own[first].astype(np.uint32), np.minimum(np.add.reduceat(both & np.uint64(255), first), least).astype(np.uint8)
 
-def _scan(docs: DataFrame, totals: DataFrame | None, reached, before, with_words: bool, least: int) -> DataFrame:
-    """The counters ``totals`` after one more scan: blocks with their counts and a bit for each that has reached ``least``.
 
-    Counted are phrases that are active now and were not when this shard was last scanned.
+def _scan(docs: DataFrame, totals: DataFrame | None, reached, before, lengths: list[int], least: int) -> DataFrame:
+    """The counts ``totals`` after one more scan, with a bit for each place where a phrase has reached ``least``.
+
+    Counted are phrases of the given ``lengths`` that are active now and were not when this shard was
+    last scanned.  Phrases that have reached ``least`` are not counted on.
     """
+    size, blocks_of = BLOCK, {n: SLOTS[n] // BLOCK for n in lengths}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = {n: np.zeros(size, np.uint8) for n, size in SLOTS.items()}
+        held: dict[int, list[np.ndarray]] = {n: [] for n in lengths}
+
+        def summed(n: int) -> pa.RecordBatch:
+            codes, times = np.unique(np.concatenate(held[n]), return_counts=True)
+            held[n] = []
+            cuts = np.searchsorted(codes, np.arange(blocks_of[n] + 1, dtype=np.uint64) << np.uint64(32))
+            codes, times = codes.astype(np.uint32), np.minimum(times, least).astype(np.uint8)
+            return pa.RecordBatch.from_pylist([
+                {"n": n, "block": k, "codes": codes[a:b].tobytes(), "times": times[a:b].tobytes()}
+                for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a], _COUNTERS)
+
         for phrases, _ in _texts(batches):
-            for n, own in counts.items():
-                if n > 1 or with_words:
-                    chosen = phrases.active(n, reached.value)
-                    if before is not None:
-                        chosen &= ~phrases.active(n, before.value)
-                    slots, times = np.unique(phrases.slots(n, len(own))[chosen], return_counts=True)
-                    own[slots] = np.minimum(own[slots] + times, least)
-        for n, own in counts.items():
-            at = np.flatnonzero(own)
-            cuts = np.searchsorted(at, np.arange(0, SLOTS[n] + 1, BLOCK))
-            rows = [(n, k, (at[a:b] % BLOCK).astype(np.uint16).tobytes(), own[at[a:b]].tobytes(), None)
-                    for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)], _COUNTERS)
+            for n in lengths:
+                chosen = phrases.active(n, reached.value)
+                if before is not None:
+                    chosen &= ~phrases.active(n, before.value)
+                held[n].append(phrases.keys[n][chosen] >> np.uint64(33 - blocks_of[n].bit_length()))
+                if sum(map(len, held[n])) >= MOST_HELD:
+                    yield summed(n)
+        for n in lengths:
+            if held[n]:
+                yield summed(n)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[tuple[int, int], np.ndarray] = {}
+        sums: dict[tuple[int, int], tuple[list[np.ndarray], list[np.ndarray]]] = {}
         for batch in batches:
-            for n, k, at, times in zip(*(c.to_pylist() for c in batch.columns[:4])):
-                own = sums.setdefault((n, k), np.zeros(BLOCK, np.uint8))
-                slots = slice(None) if at is None else np.frombuffer(at, np.uint16)  # null: a count for each slot
-                own[slots] = np.minimum(own[slots] + np.frombuffer(times, np.uint8), least)
-        for (n, k), own in sums.items():
-            row = n, k, None, own.tobytes(), np.packbits(own >= least).tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, _TYPES)], _COUNTERS)
+            for n, k, codes, times in zip(*(c.to_pylist() for c in batch.columns[:4])):
+                own = sums.setdefault((n, k), ([], []))
+                own[0].append(np.frombuffer(codes, np.uint32)), own[1].append(np.frombuffer(times, np.uint8))
+        for n, k in list(sums):
+            codes, times = _add_up(*sums.pop((n, k)), least)
+            enough, bits = times >= least, np.zeros(size, bool)
+            bits[codes[enough] >> np.uint32(33 - size.bit_length())] = True
+            row = {"n": n, "block": k, "codes": codes[~enough].tobytes(), "times": times[~enough].tobytes(), "reached": np.packbits(bits).tobytes()}
+            yield pa.RecordBatch.from_pylist([row], _COUNTERS)
 
     found = docs.mapInArrow(count, _SCHEMA)
-    found = found if totals is None else found.unionByName(totals)
+    found = found if totals is None else found.unionByName(totals.filter(F.col("n").isin(lengths) & (F.length("codes") > 0)))
     return stored(found.repartition("n", "block").mapInArrow(add, _SCHEMA), "phrase-counters")
 
 
 def _reached(docs: DataFrame, least: int, shards: int):
-    """For each length a bit per slot: whether its phrases may have ``least`` occurrences.
+    """For each length a bit per place: whether its phrases may have ``least`` occurrences.
 
-    A phrase can start once its parts have, at the latest after their own full cycle, so all
-    lengths are done after as many cycles as the longest phrase has words.  Counters stay in the
-    shared folder; the driver only gets their bits, 10 MB in all.
+    A phrase can start once its parts have, at the latest after their own full cycle, so phrases of
+    ``n`` words are done after ``n`` cycles.  Counts stay in the shared folder; the driver only gets
+    the bits, 24 MB in all.
     """
-    least = min(least, 100)  # two counters of one byte can be added up to here
+    least = min(least, 255)  # counts are kept in one byte
     context = docs.sparkSession.sparkContext
     bits = {n: np.zeros(size // 8, np.uint8) for n, size in SLOTS.items()}
     history, totals = [context.broadcast(bits)], None
     for step in range(MOST_WORDS * shards):
         before = history[step - shards] if step >= shards else None
         shard = docs.filter(F.pmod(F.xxhash64("text"), F.lit(shards)) == step % shards)
-        totals = _scan(shard, totals, history[step], before, step < shards, least)
-        found, bits = totals.select("n", "block", "reached").toArrow(), {n: own.copy() for n, own in bits.items()}
-        for n, k, own in zip(*(c.to_pylist() for c in found.columns)):
-            bits[n][k * BLOCK // 8:(k + 1) * BLOCK // 8] = np.frombuffer(own, np.uint8)
+        # No phrase can start before a scan has found frequent parts of it.
+        lengths = [n for n in bits if n - 1 <= step < n * shards]
+        totals = _scan(shard, totals, history[step], before, lengths, least)
+        for batch in totals.select("n", "block", "reached").toArrow().to_batches():
+            for n, k, own in zip(*(c.to_pylist() for c in batch.columns)):
+                bits[n][k * BLOCK // 8:(k + 1) * BLOCK // 8] |= np.frombuffer(own, np.uint8)
         history.append(context.broadcast(bits))
+        if before is not None:
+            before.unpersist()
     return history[-1]
 
 
@@ -166,17 +205,14 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, shards: int = SHARD
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for phrases, langs in _texts(batches):
-            names, rows = langs.to_pylist(), ([], [], [])
-            for text, n in enumerate(np.bincount(phrases.text, minlength=len(names)).tolist()):
-                rows[0].append(names[text]), rows[1].append(""), rows[2].append(n)
+            words = np.bincount(phrases.text, minlength=len(langs))
+            yield pa.RecordBatch.from_arrays([langs, pa.array([""] * len(langs)), pa.array(words)], ["lang", "phrase", "n"])
             for n in SLOTS:
                 at = np.flatnonzero(phrases.active(n, reached.value) & phrases.may_reach(n, reached.value))
                 _, first, times = np.unique(phrases.keys[n][at], return_index=True, return_counts=True)
-                rows[0].extend(names[t] for t in phrases.text[at[first]].tolist())
-                rows[1].extend(phrases.words_of(i, n) for i in at[first].tolist())
-                rows[2].extend(times.tolist())
-            yield pa.RecordBatch.from_arrays([pa.array(rows[0], pa.string()), pa.array(rows[1], pa.string()), pa.array(rows[2], pa.int64())],
-                                             ["lang", "phrase", "n"])
+                at = at[first]
+                yield pa.RecordBatch.from_arrays([langs.take(pa.array(phrases.text[at])), phrases.words_of(at, n), pa.array(times)],
+                                                 ["lang", "phrase", "n"])
 
     counts = docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return counts.filter((F.col("n") >= least) | (F.col("phrase") == ""))

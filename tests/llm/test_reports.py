@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -113,3 +114,15 @@ def test_main_text_of_the_shipped_pages_is_everything_in_the_article(spark):
     plain = F.trim(F.regexp_replace(F.regexp_replace(plain, "&[a-z]+;|&#[0-9]+;", "?"), r"\s+", " "))
     found = main_text.with_main_text(pages).filter(~F.col("html").rlike("&(?!amp;|copy;|middot;)"))
     assert found.count() > 0 and found.filter(F.col("main_text") != plain).count() == 0
+
+
+def test_rare_phrases_do_not_pass_for_frequent_ones_however_many_there_are(spark, monkeypatch):
+    """Made-up words: far more rare phrases than places, and one frequent phrase."""
+    monkeypatch.setattr(collocations, "SLOTS", {1: 1 << 12, 2: 1 << 12, 3: 1 << 12})
+    monkeypatch.setattr(collocations, "BLOCK", 1 << 8)
+    rows = [("en", " ".join(f"w{i}x{k}" for k in range(2000)) + ". Often  seen\twords") for i in range(40)]
+    docs = spark.createDataFrame(rows, "lang string, text string").withColumn("lang_hash", F.xxhash64("lang"))
+    reached = collocations._reached(docs.select("lang", "lang_hash", "text"), 10, 2).value
+    assert [int(np.unpackbits(reached[n]).sum()) for n in (1, 2, 3)] == [3, 2, 1]
+    found = {r["phrase"]: r["n"] for r in collocations.phrase_counts(docs.select("lang", "text")).collect()}
+    assert found == {"": 40 * 2003, "often": 40, "seen": 40, "words": 40, "often seen": 40, "seen words": 40, "often seen words": 40}
