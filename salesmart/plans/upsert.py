@@ -65,19 +65,25 @@ class VersionedTable:
         state = self.state()
         return None if state is None else self._read(state.get("base"), state.get("deltas", []))
 
-    def merge(self, updates: DataFrame, last_batch, applied: dict[str, int] | None = None) -> None:
+    def merge(self, updates: DataFrame | list[str], last_batch, applied: dict[str, int] | None = None) -> None:
         """Merge ``updates`` and commit them as containing batches up to ``last_batch``.
 
+        ``updates`` may also name Parquet folders that hold the rows and stay in place: these become
+        deltas as they are, without writing them again.
         ``applied`` is stored with the commit: the number of rows of each batch merged so far.
         """
         state = self.state() or {}
         base, deltas = state.get("base"), list(state.get("deltas", []))
         run = self.store.begin("merge")
-        if base is None or len(deltas) + 1 >= self.compact_every:
+        stored = updates if isinstance(updates, list) else []
+        if (base is None and not stored) or len(deltas) + max(len(stored), 1) >= self.compact_every:
             current = self._read(base, deltas)
-            combined = updates if current is None else current.unionByName(updates)
+            new = self.spark.read.parquet(*stored) if stored else updates
+            combined = new if current is None else current.unionByName(new)
             self.store.write("base", first_per_key(combined, [self.key], self.order()))
             base, deltas = f"{run}/base", []
+        elif stored:
+            deltas += stored
         else:
             self.store.write("delta", first_per_key(updates, [self.key], self.order()))
             deltas.append(f"{run}/delta")

@@ -218,3 +218,26 @@ def test_a_long_backlog_is_merged_in_few_steps_and_later_files_in_part(spark, tm
     raw(spark, "fact_sales", files[9]).coalesce(1).write.mode("append").parquet(str(landing / "fact_sales"))
     spark.catalog.refreshByPath(str(landing))
     check(files, [9])
+
+
+def test_many_landed_files_share_micro_batches_and_are_classified_once(spark, tmp_path, monkeypatch):
+    landing, root = tmp_path / "landing", tempfile.mkdtemp(prefix="run-")
+    rows = [line(i % 70, f"O{i % 70}", 20250115 + i % 3, f"{i}.00", product=i % 9 or -1, updated=day(i), ingested=day(i))
+            for i in range(100)]
+    star = small_star(spark, rows)
+    for name in ["dim_date", "dim_product", "dim_customer", "dim_employee", "dim_region"]:
+        star.raw[name].write.parquet(str(landing / f"{name}.parquet"))
+    star.raw["fact_sales"].repartitionByRange(40, "ingested_at").write.parquet(str(landing / "fact_sales"))
+    assert len(list((landing / "fact_sales").glob("*.parquet"))) > 2 * 16
+    written, write = [], OutputStore.write
+
+    def noted(store, name, *args, **kwargs):
+        written.append(name)
+        return write(store, name, *args, **kwargs)
+
+    monkeypatch.setattr(OutputStore, "write", noted)
+    got = ingest.fact_stream_ingest(spark, str(landing), root)
+    assert sorted(map(str, got.collect())) == sorted(map(str, star.fact_sales.collect()))
+    assert written.count("lines") <= 16 and [name for name in written if name != "lines"] == ["fact_sales"]
+    store = OutputStore(spark, f"stream_ingest/{source_tag(str(landing))}/quarantine", root)
+    assert sorted(map(str, store.read("fact_sales").collect())) == sorted(map(str, audit.quarantined_lines(star).collect()))
