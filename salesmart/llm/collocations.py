@@ -32,8 +32,8 @@ SLOTS = {1: 1 << 26, 2: 1 << 26, 3: 1 << 26}
 BLOCK = 1 << 18
 #: A task sums up its phrases whenever it holds this many of one length.
 MOST_HELD = 1 << 22
-#: Texts are looked at in blocks of about so many bytes.
-TEXT_BYTES = 2 << 20
+#: Texts are looked at in blocks of about so many bytes; a task takes some 50 times as much memory for one.
+TEXT_BYTES = 1 << 19
 #: A phrase is dropped when a longer one that holds it has at least this share of its occurrences, in percent.
 CONTAINED_PCT = 50
 TOP = 2_000
@@ -118,20 +118,26 @@ def _add_up(codes: list[np.ndarray], times: list[np.ndarray], least: int) -> tup
     return own[first].astype(np.uint32), np.minimum(np.add.reduceat(both & np.uint64(255), first), least).astype(np.uint8)
 
 
-def _scan(docs: DataFrame, totals: DataFrame | None, reached, before, lengths: list[int], least: int) -> DataFrame:
+def _scan(docs: DataFrame, totals: DataFrame | None, reached: dict, before: dict, lengths: list[int], least: int) -> DataFrame:
     """The counts ``totals`` after one more scan, with a bit for each place where a phrase has reached ``least``.
 
     Counted are phrases of the given ``lengths`` that are active now and were not when this shard was
-    last scanned.  Phrases that have reached ``least`` are not counted on.
+    last scanned.  Phrases that have reached ``least`` are not counted on.  ``reached`` and ``before``
+    (empty in the first cycle) hold a broadcast for each length; tasks only load those they look up.
     """
     size, blocks_of = BLOCK, {n: SLOTS[n] // BLOCK for n in lengths}
+    reached, before = ({n: own for n, own in bits.items() if n + 1 in lengths} for bits in (reached, before))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[np.ndarray]] = {n: [] for n in lengths}
+        now, then = ({n: own.value for n, own in bits.items()} for bits in (reached, before))
 
         def summed(n: int) -> pa.RecordBatch:
-            codes, times = np.unique(np.concatenate(held[n]), return_counts=True)
+            codes = np.concatenate(held[n])
             held[n] = []
+            codes.sort()
+            first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])[:len(codes)])
+            codes, times = codes[first], np.diff(first, append=len(codes))
             cuts = np.searchsorted(codes, np.arange(blocks_of[n] + 1, dtype=np.uint64) << np.uint64(32))
             codes, times = codes.astype(np.uint32), np.minimum(times, least).astype(np.uint8)
             return pa.RecordBatch.from_pylist([
@@ -140,9 +146,9 @@ def _scan(docs: DataFrame, totals: DataFrame | None, reached, before, lengths: l
 
         for phrases, _ in _texts(batches):
             for n in lengths:
-                chosen = phrases.active(n, reached.value)
-                if before is not None:
-                    chosen &= ~phrases.active(n, before.value)
+                chosen = phrases.active(n, now)
+                if then:
+                    chosen &= ~phrases.active(n, then)
                 held[n].append(phrases.keys[n][chosen] >> np.uint64(33 - blocks_of[n].bit_length()))
                 if sum(map(len, held[n])) >= MOST_HELD:
                     yield summed(n)
@@ -178,20 +184,22 @@ def _reached(docs: DataFrame, least: int, shards: int):
     least = min(least, 255)  # counts are kept in one byte
     context = docs.sparkSession.sparkContext
     bits = {n: np.zeros(size // 8, np.uint8) for n, size in SLOTS.items()}
-    history, totals = [context.broadcast(bits)], None
+    history, changed, totals = [{}], list(bits), None
     for step in range(MOST_WORDS * shards):
-        before = history[step - shards] if step >= shards else None
+        history.append(history[-1] | {n: context.broadcast(bits[n]) for n in changed if n < MOST_WORDS})
+        before = history[-1 - shards] if step >= shards else {}
         shard = docs.filter(F.pmod(F.xxhash64("text"), F.lit(shards)) == step % shards)
         # No phrase can start before a scan has found frequent parts of it.
         lengths = [n for n in bits if n - 1 <= step < n * shards]
-        totals = _scan(shard, totals, history[step], before, lengths, least)
+        totals = _scan(shard, totals, history[-1], before, lengths, least)
         for batch in totals.select("n", "block", "reached").toArrow().to_batches():
             for n, k, own in zip(*(c.to_pylist() for c in batch.columns)):
                 bits[n][k * BLOCK // 8:(k + 1) * BLOCK // 8] |= np.frombuffer(own, np.uint8)
-        history.append(context.broadcast(bits))
-        if before is not None:
-            before.unpersist()
-    return history[-1]
+        changed = lengths
+        for n, own in before.items():
+            if own is not history[-shards][n]:
+                own.unpersist()
+    return context.broadcast(bits)
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, shards: int = SHARDS) -> DataFrame:

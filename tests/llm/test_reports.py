@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -126,3 +127,16 @@ def test_rare_phrases_do_not_pass_for_frequent_ones_however_many_there_are(spark
     assert [int(np.unpackbits(reached[n]).sum()) for n in (1, 2, 3)] == [3, 2, 1]
     found = {r["phrase"]: r["n"] for r in collocations.phrase_counts(docs.select("lang", "text")).collect()}
     assert found == {"": 40 * 2003, "often": 40, "seen": 40, "words": 40, "often seen": 40, "seen words": 40, "often seen words": 40}
+
+
+def test_a_task_needs_little_memory_for_many_texts():
+    """Made-up words: 8 MB of text in one batch."""
+    rng = random.Random(12)
+    texts = [" ".join(f"w{rng.randrange(9999)}" for _ in range(1400)) for _ in range(1000)]
+    batch = pa.record_batch([pa.array(["en"] * 1000), pa.array([7] * 1000), pa.array(texts)], ["lang", "lang_hash", "text"])
+    tracemalloc.start()
+    words = sum(len(phrases.words_of(np.arange(len(phrases.starts)), 1)) for phrases, _ in collocations._texts(iter([batch])))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert words == 1_400_000
+    assert most < 48 << 20
